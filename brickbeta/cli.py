@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from brickbeta import schemas
@@ -145,7 +146,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             values.pop("command")(spark, **values)
-    except JobError as error:
+    except (JobError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"brickbeta: {error}", file=sys.stderr)
         return 1
     return 0

@@ -20,11 +20,12 @@ DAY_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 CLOCK_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-# The usual spellings of a price and a volume. Both fit a double, so they need no range check.
-_SHORT_DECIMAL = r"-?+\d{1,15}+\.?+\d{0,20}+"
+_ZERO = r"[+-]?(?:0++\.?+0*+|\.0++)(?:[eE][+-]?\d++)?"
+# The usual spelling of a volume, which a double holds exactly.
 _SHORT_WHOLE = r"-?+\d{1,15}+(?:\.0*+)?+"
 
 _FIELD_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+")*+)'
+_ENCLOSED = r'(?s)^\s*+"(.*)"\s*+\z'
 
 
 def trimmed(text: Column) -> Column:
@@ -59,19 +60,20 @@ def split_fields(line: Column, sep: str = ",", limit: int = -1) -> Column:
 
 def has_balanced_quotes(line: Column) -> Column:
     """Whether the line holds an even number of double quotes."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 0
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return ~line.contains('"') | (n_quotes % 2 == 0)
 
 
 def split_quoted_fields(line: Column) -> Column:
-    """The fields of a CSV line with balanced quotes. Inside quotes a comma is text and a doubled quote is one quote."""
+    """The fields of a CSV line with balanced quotes, still quoted. A comma inside quotes is text."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+    return F.when(line.contains('"'), fields).otherwise(split_fields(line))
 
-    def unquoted(field: Column) -> Column:
-        inside = F.substring(field, 2, F.length(field) - 2)
-        enclosed = field.startswith('"') & field.endswith('"')
-        return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(F.transform(fields, trimmed), unquoted)).otherwise(split_fields(line))
+def unquoted(field: Column) -> Column:
+    """A field without the double quotes that enclose it, if any do. Inside them a doubled quote is one quote."""
+    inside = F.replace(F.regexp_extract(field, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.contains('"') & field.rlike(_ENCLOSED), inside).otherwise(field)
 
 
 def parse_date(text: Column, fmt: str | None = None) -> Column:
@@ -81,33 +83,37 @@ def parse_date(text: Column, fmt: str | None = None) -> Column:
     """
     if fmt is not None:
         return F.try_to_date(trimmed(text), fmt)
-    day = F.substring(F.ltrim(text, F.lit(_WHITE_SPACE)), 1, 10)
-    return F.when(day.rlike(f"^{DAY_PATTERN}"), day.try_cast("date"))
+    padded = F.regexp_substr(trimmed(text), F.lit(f"^{DAY_PATTERN}"))
+    return F.when(_is_bare_day(text), text).otherwise(padded).try_cast("date")
+
+
+def _is_bare_day(text: Column) -> Column:
+    """A test without regular expressions that the usual date passes, and under which a cast accepts nothing else."""
+    has_hyphens = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
+    return (F.octet_length(text) == 10) & (text >= "0001") & has_hyphens & text.substr(10, 1).between("0", "9")
 
 
 def parse_timestamp(text: Column) -> Column:
     """The day that the text starts with, at the ``HH:mm:ss`` after it or else at midnight. Offsets are ignored."""
-    moment = F.regexp_extract(text, rf"^\s*+({DAY_PATTERN}(?: {CLOCK_PATTERN})?)", 1)
-    return F.nullif(moment, F.lit("")).try_cast("timestamp_ntz")
+    moment = F.regexp_substr(trimmed(text), F.lit(f"^{DAY_PATTERN}(?: {CLOCK_PATTERN})?"))
+    return F.when(_is_bare_day(text), text).otherwise(moment).try_cast("timestamp_ntz")
 
 
 def parse_double(text: Column) -> Column:
     """A finite decimal number in ASCII digits, with optional sign, point and exponent."""
-    value = text.try_cast("double")
-    return F.when(has_shape(text, _SHORT_DECIMAL), value).when(has_shape(text, _NUMBER), finite(value))
+    return F.when(has_shape(text, _NUMBER), finite(text.try_cast("double")))
 
 
 def parse_volume(text: Column) -> Column:
     """A number that is whole, as ``100.0`` and ``1e3`` are, and fits 64 bits."""
     significant_digits = F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
-    nearest = trimmed(text).try_cast("decimal(38,0)").try_cast("bigint")
+    nearest = text.try_cast("decimal(38,0)").try_cast("bigint")
     # A number is whole exactly when rounding leaves its significant digits as they are.
     is_whole = F.btrim(nearest.cast("string"), F.lit("-0")) == significant_digits
     return (
         F.when(has_shape(text, _SHORT_WHOLE), text.try_cast("double").try_cast("bigint"))
-        .when(~has_shape(text, _NUMBER), None)
-        .when(significant_digits == "", 0)
-        .when(F.abs(text.try_cast("double")).between(1, 1e19), F.when(is_whole, nearest))
+        .when(F.abs(parse_double(text)) >= 1, F.when(is_whole, nearest))
+        .when(has_shape(text, _ZERO), 0)
     )
 
 

@@ -42,7 +42,7 @@ def with_index(
 
 def value_at(series: DataFrame, value: str, month: str = BASE_MONTH) -> float:
     """The value of a series in its base month. Raises if it is absent or zero, since nothing can be rebased to it."""
-    found = series.where(F.col("month") == parse_month(F.lit(month))).agg(F.max(value)).first()[0]
-    if not found:
+    row = series.where(F.col("month") == parse_month(F.lit(month))).first()
+    if row is None or not row[value]:
         raise MissingBaseMonthError(f"Cannot rebase {value}: the base month {month} is missing or zero")
-    return found
+    return row[value]

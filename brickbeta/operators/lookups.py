@@ -5,20 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickbeta.storage.paths import SharedPath
-from brickbeta.storage.scratch import checkpoint, scratch_folder
+from brickbeta.storage.scratch import Checkpoint
 
-MAX_BROADCAST_ROWS = 1_000_000
+# A lookup is broadcast if it is tiny on disk, or within both of the larger limits.
+TINY_BYTES = 256 << 10
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_ROWS = 1_000_000
 SALTS = 16
 
 
 def _store_and_measure(df: DataFrame) -> tuple[DataFrame, bool]:
     """A stored copy of a DataFrame, and whether it is small enough to broadcast."""
-    folder = scratch_folder(df.sparkSession, "lookup")
-    stored = checkpoint(df, folder)
-    size = SharedPath(df.sparkSession, folder).size_in_bytes()
-    return stored, size <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
+    stored = Checkpoint.of(df)
+    size = stored.size_in_bytes()
+    is_small = size <= MAX_BROADCAST_BYTES and (size <= TINY_BYTES or stored.rows.count() <= MAX_BROADCAST_ROWS)
+    return stored.rows, is_small
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickbeta.operators.lookups import join_lookup
-from brickbeta.storage.scratch import checkpoint
+from brickbeta.storage.scratch import Checkpoint, checkpoint
+
+# A table of at most this size on disk is one block, as adaptive execution would make it anyway.
+SINGLE_BLOCK_BYTES = 1 << 20
 
 # Spark documents that the low 33 bits of an increasing id count the rows of a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -18,10 +21,13 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 
 def sorted_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, from 1 in a total order, and the number of the ``block`` that holds the row."""
-    # Storing the input keeps the sampling of range bounds from computing it twice, and fixes it against retries.
-    ordered = checkpoint(df).orderBy(*order)
     row_in_block = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    blocks = checkpoint(ordered.withColumns({"block": F.spark_partition_id(), "position": row_in_block + 1}))
+    numbering = {"block": F.spark_partition_id(), "position": row_in_block + 1}
+    # Storing the input keeps the sampling of range bounds from computing it twice, and fixes it against retries.
+    stored = Checkpoint.of(df)
+    if stored.size_in_bytes() <= SINGLE_BLOCK_BYTES:
+        return stored.rows.coalesce(1).sortWithinPartitions(*order).withColumns(numbering)
+    blocks = checkpoint(stored.rows.orderBy(*order).withColumns(numbering))
     rows_before = _carried(blocks, F.count("*"), F.sum, F.col("block"))
     return rows_before.withColumn("position", F.col("position") + F.zeroifnull("carried")).drop("carried")
 
@@ -64,8 +70,6 @@ def with_group_position(df: DataFrame, group: str, order: Sequence[Column | str]
 
 def with_rank(df: DataFrame, score: Column, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher score, so ties share a rank. A null score has a null rank."""
-    scored = checkpoint(df.withColumn("score", score))
-    levels = scored.where(F.col("score").isNotNull()).groupBy("score").agg(F.count("*").alias("n_equal"))
-    counted = with_running_sum(sorted_blocks(levels, [F.desc("score")]), "n_equal", "n_at_least")
-    ranks = counted.select("score", (F.col("n_at_least") - F.col("n_equal") + 1).alias(name))
-    return scored.join(ranks, "score", "left").drop("score")
+    rows = sorted_blocks(df.withColumn("score", score), [F.desc_nulls_last("score"), *df.columns])
+    ranks = rows.groupBy("score").agg(F.min("position").alias(name))
+    return rows.join(ranks, "score", "left").select(*df.columns, name)

@@ -19,10 +19,10 @@ from brickbeta.sources.file_names import ESCAPED_NAMES_MARKER, escape_name
 from brickbeta.storage.paths import OwnFolder, SharedPath
 from brickbeta.storage.scratch import scratch_folder
 
-LINES_PER_PIECE = 1_000_000
+FIRST_PIECE_LINES = 20_000
 
 
-def unpack_archive(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> str:
+def unpack_archive(lines: DataFrame, first_piece_lines: int = FIRST_PIECE_LINES) -> str:
     """Write one file per ``file_name``, in ``line_no`` order, into a new shared folder and return its path.
 
     Spark's writers cannot name their files, so the tasks write them. A large file is sorted and written in pieces
@@ -32,8 +32,10 @@ def unpack_archive(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) ->
     spark = lines.sparkSession
     folder = SharedPath(spark, scratch_folder(spark, "files"))
     drafts = OwnFolder(spark, str(folder), "_drafts")
+    # Later pieces are longer, so that both their number and their size grow only with the root of a file's length.
+    piece_no = F.floor(F.sqrt(F.greatest("line_no", F.lit(0)) / first_piece_lines))
     pieces = (
-        lines.withColumn("piece_no", F.expr(f"line_no div {lines_per_piece}"))
+        lines.withColumn("piece_no", piece_no)
         .repartition("file_name", "piece_no")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "piece_no", F.concat("line_text", F.lit("\n")).alias("line"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickbeta.functions.text import has_balanced_quotes, parse_timestamp, split_quoted_fields, trimmed
-from brickbeta.operators.relational import project_columns
-from brickbeta.schemas import COMBINED_FILE_HEADER, COMBINED_FILE_SCHEMA, QUOTE_VALUES
+from brickbeta.functions.text import has_balanced_quotes, parse_timestamp, split_quoted_fields, trimmed, unquoted
+from brickbeta.operators.relational import evaluate_once, project_columns
+from brickbeta.schemas import COMBINED_FILE_HEADER, COMBINED_FILE_SCHEMA, QUOTE_KEY, QUOTE_VALUES
 from brickbeta.sources.deliveries import Delivery
 from brickbeta.sources.lines import field
 from brickbeta.sources.price_files import PARSERS
@@ -30,9 +30,12 @@ def parse_exports(delivery: Delivery) -> DataFrame:
     after it, and an empty or invalid field gives null.
     """
     line = F.col("line_text")
-    fields = delivery.data_lines().where(has_balanced_quotes(line)).select(split_quoted_fields(line).alias("fields"))
-    return fields.select(
-        F.nullif(trimmed(field(0)), F.lit("")).alias("ticker"),
-        parse_timestamp(field(1)).alias("quoted_at"),
-        *(PARSERS[column](field(position)).alias(column) for position, column in enumerate(QUOTE_VALUES, start=2)),
-    )
+    split = delivery.data_lines().where(has_balanced_quotes(line)).select(split_quoted_fields(line).alias("fields"))
+    columns = (*QUOTE_KEY, *QUOTE_VALUES)
+    texts = split.select(*(unquoted(field(position)).alias(column) for position, column in enumerate(columns)))
+    parsed = {
+        "ticker": F.nullif(trimmed(F.col("ticker")), F.lit("")),
+        "quoted_at": parse_timestamp(F.col("quoted_at")),
+        **{column: PARSERS[column](F.col(column)) for column in QUOTE_VALUES},
+    }
+    return evaluate_once(texts, [], parsed)

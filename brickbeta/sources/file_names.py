@@ -11,8 +11,10 @@ from brickbeta.storage.paths import SharedPath
 # A folder with this marker file holds its names as ``escape_name`` writes them.
 ESCAPED_NAMES_MARKER = "_ESCAPED_NAMES"
 
-# What would make Hadoop hide a file, refuse its name or try to decompress it.
-_UNSAFE = re.compile(r"^[_.]|[%/:\\\x00-\x1f]|\.(?=(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)$)", re.I)
+# What would make Hadoop hide a file, refuse its name, take the name for a glob or try to decompress the file.
+_UNSAFE = re.compile(
+    r"^[_.]|[%/:\x00-\x1f]|[*?\[\]{}\\]|\.(?=(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)$)", re.IGNORECASE
+)
 
 
 def escape_name(name: str) -> str:

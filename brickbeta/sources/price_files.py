@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickbeta.functions.text import file_stem, parse_date, parse_double, parse_volume, split_fields, trimmed
-from brickbeta.operators.relational import evaluate_once, project_columns
+from brickbeta.operators.relational import evaluate_once
 from brickbeta.schemas import PRICE_COLUMNS, PRICE_FILE_HEADER
 from brickbeta.sources.deliveries import Delivery, FolderDelivery
 from brickbeta.sources.file_names import has_escaped_names, with_source_key
@@ -41,8 +41,8 @@ def read_named_columns(
         for column in columns
     }
     lines = with_fields(delivery.select_files(is_csv_file()).data_lines(ticker=ticker, **positions))
-    parsed = {column: PARSERS[column](field(F.col(position))) for column, position in zip(columns, positions)}
-    return evaluate_once(lines, ["ticker"], parsed)
+    texts = lines.select("ticker", *(field(F.col(at)).alias(column) for column, at in zip(columns, positions)))
+    return evaluate_once(texts, ["ticker"], {column: PARSERS[column](F.col(column)) for column in columns})
 
 
 def parse_closes(lines: DataFrame, date_pos: int = 0, price_pos: int = 2) -> DataFrame:
@@ -52,9 +52,12 @@ def parse_closes(lines: DataFrame, date_pos: int = 0, price_pos: int = 2) -> Dat
     """
     n_fields = max(date_pos, price_pos) + 1
     origin = [column for column in lines.columns if column != "line_text"]
-    parsed = {"trade_date": parse_date(field(date_pos)), "close_price": parse_double(field(price_pos))}
-    closes = drop_malformed(with_fields(lines, n_fields + 1), parsed, origin, n_fields)
-    return closes.select(*origin, file_stem(F.col("file_name")).alias("ticker"), *parsed)
+    parsed = {
+        "ticker": file_stem(F.col("file_name")),
+        "trade_date": parse_date(field(date_pos)),
+        "close_price": parse_double(field(price_pos)),
+    }
+    return drop_malformed(with_fields(lines, n_fields + 1), parsed, origin, n_fields)
 
 
 def read_price_lines(spark: SparkSession, path: str, date_pos: int = 0, price_pos: int = 2) -> DataFrame:
@@ -64,13 +67,16 @@ def read_price_lines(spark: SparkSession, path: str, date_pos: int = 0, price_po
 
 def scan_price_files(spark: SparkSession, path: str, rule: str = "stem") -> DataFrame:
     """Read ``.csv`` files that must all have the standard header. The scan fails on any other file and names it."""
-    schema = ", ".join(f"`{name}` string" for name in PRICE_FILE_HEADER.values())
-    options = {"header": True, "enforceSchema": False, "columnPruning": False, "pathGlobFilter": "*.csv", "quote": ""}
-    raw = with_source_key(spark.read.schema(schema).options(**options).csv(path), rule, has_escaped_names(spark, path))
-    named = project_columns(raw, {"ticker": "ticker", **{name: column for column, name in PRICE_FILE_HEADER.items()}})
-    return named.withColumns({column: parse(F.col(column)) for column, parse in PARSERS.items()})
+    is_standard = header_names() == F.lit(list(PRICE_FILE_HEADER.values()))
+    refusal = F.raise_error(F.format_string("%s does not have the standard header: %s", "file_name", "header"))
+    ticker = F.when(is_standard, file_stem(F.col("file_name"), rule)).otherwise(refusal)
+    return read_named_columns(FolderDelivery(spark, path), ticker)
+
 
+def scan_csv_inferred(spark: SparkSession, path: str, rule: str | None = None) -> DataFrame:
+    """Read CSV files of one unknown layout, taking names from the header and types from an extra pass.
 
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of one unknown layout, taking names from the header and types from an extra pass."""
-    return spark.read.options(header=True, inferSchema=True, enforceSchema=False, escape='"').csv(path)
+    With a ``rule``, a ticker from each file's name or path comes first.
+    """
+    scan = spark.read.options(header=True, inferSchema=True, enforceSchema=False, escape='"').csv(path)
+    return with_source_key(scan, rule, has_escaped_names(spark, path)) if rule else scan

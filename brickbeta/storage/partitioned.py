@@ -105,7 +105,7 @@ class PartitionedTable:
 
     def _publish(self, pending: SharedPath) -> None:
         column = self.partitioning.column
-        rows = self._scan(str(pending)).sortWithinPartitions(column, *self.key)
+        rows = self._scan(str(pending))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path)
         # A dynamic overwrite passes over partitions that got no rows, so those are emptied separately.
         replaced = {f"{column}={value}" for value in json.loads((pending / _PARTITION_LIST).read_text())}

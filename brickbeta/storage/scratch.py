@@ -1,14 +1,17 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+from __future__ import annotations
+
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brickbeta.errors import JobError
-from brickbeta.storage.paths import OwnFolder
+from brickbeta.storage.paths import OwnFolder, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,11 +48,27 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def checkpoint(df: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute a DataFrame once and go on from a Parquet copy in a new or empty folder.
+@dataclass(frozen=True)
+class Checkpoint:
+    """A DataFrame that was computed once and saved as Parquet in scratch space."""
+
+    rows: DataFrame
+    folder: str
+
+    @classmethod
+    def of(cls, df: DataFrame, reader: SparkSession | None = None) -> Checkpoint:
+        """Save a DataFrame, to be read by its own session or another."""
+        folder = scratch_folder(df.sparkSession, "checkpoint")
+        df.write.mode("append").parquet(folder)
+        return cls((reader or df.sparkSession).read.schema(df.schema).parquet(folder), folder)
+
+    def size_in_bytes(self) -> int:
+        return SharedPath(self.rows.sparkSession, self.folder).size_in_bytes()
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and go on from the saved copy.
 
-    Besides cutting the lineage, the copy lets later scans prune columns and lets the planner see the true size.
+    Besides cutting the lineage, a Parquet copy lets later scans prune columns and lets the planner see its size.
     """
-    folder = folder or scratch_folder(df.sparkSession, "checkpoint")
-    df.write.mode("append").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return Checkpoint.of(df).rows

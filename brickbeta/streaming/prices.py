@@ -23,7 +23,11 @@ def watch_price_folder(spark: SparkSession, folder: str, max_files_per_batch: in
     """The lines of the price files that land in a folder. A file must be moved in whole, and is read once."""
     # Spark would pass over a file whose modification time is a week behind the newest, as that of a backfill is.
     reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-    file_name = source_file_name(has_escaped_names(spark, folder))
+    # Given one name with a glob character, Spark's file source reads all other files of the batch twice.
+    encoded = F.col("_metadata.file_name")
+    is_glob = encoded.contains("*") | (encoded.contains("%") & encoded.rlike("%(3F|5B|5C|5D|7B|7D)"))
+    refusal = F.raise_error(F.concat(F.lit("A streamed file must not have any of *?[]{}\\ in its name: "), encoded))
+    file_name = F.when(is_glob, refusal).otherwise(source_file_name(has_escaped_names(spark, folder)))
     return reader.text(folder, lineSep="\n").select(file_name.alias("file_name"), F.col("value").alias("line_text"))
 
 

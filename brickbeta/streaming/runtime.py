@@ -1,6 +1,7 @@
 """Starting streams, and replaying stored data as one."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from brickbeta.operators.relational import empty_frame
 from brickbeta.storage.partitioned import PartitionedTable
 from brickbeta.storage.paths import SharedPath
-from brickbeta.storage.scratch import checkpoint, scratch_folder, scratch_scope
+from brickbeta.storage.scratch import Checkpoint, scratch_folder, scratch_scope
 
 REPLAY_BATCHES = 3
 
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -61,16 +63,14 @@ class StreamJob:
 
         def store_and_apply(batch: DataFrame, batch_no: int) -> None:
             with scratch_scope():
-                folder = scratch_folder(self.spark, "batch")
-                stored = checkpoint(reduce(batch) if reduce else batch, folder)
                 # The batch's own session has adaptive execution turned off, so the work goes on in the main one.
-                apply(self.spark.read.schema(stored.schema).parquet(folder), batch_no)
+                apply(Checkpoint.of(reduce(batch) if reduce else batch, reader=self.spark).rows, batch_no)
 
         return self._start(changes.writeStream.outputMode("update").foreachBatch(store_and_apply))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_defaults(self.spark):
+        with _STARTING, _state_defaults(self.spark):
             return writer.option("checkpointLocation", self.path("progress")).trigger(**trigger).start()
 
 

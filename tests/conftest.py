@@ -1,10 +1,10 @@
 import os
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import write_tables
+from tests.support import large_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +28,27 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample tables at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_tables():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_tables():
+    """Enough assets for a model's accuracy to be measured."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory):
+    return write_tables(spark, str(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory):
+    return write_tables(spark, str(tmp_path_factory.mktemp("empty")), empty=True)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield

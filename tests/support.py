@@ -1,16 +1,20 @@
 """Builders and comparisons that the tests share."""
 
 import datetime
+import io
+import itertools
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.sql.types import StructType
 
 from brickbeta import schemas
+from brickbeta.operators import lookups, ordering, quantiles
 from brickbeta.operators.relational import local_frame
-from pyspark.sql.types import StructType
 
 NAN, INF = math.nan, math.inf
 HEADER = "Date,Adj Close,Close,High,Low,Open,Volume"
@@ -100,6 +104,45 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def large_data_paths(spark):
+    """Make small data take the paths meant for large data: no broadcasts by size, many blocks, several passes."""
+    shuffled = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, shuffled):
+        patch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+        patch.setattr(ordering, "SINGLE_BLOCK_BYTES", 0)
+        patch.setattr(quantiles, "MAX_EXACT_VALUES", 5)
+        yield
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_call(owner, name, call_no=1, afterwards=False):
+    """Stop a job just before, or just after, its ``call_no``-th call of a function."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) != call_no:
+            return original(*arguments, **options)
+        if afterwards:
+            original(*arguments, **options)
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, stopping)
+        yield
+
+
+def plan_of(df, mode="simple"):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(folder, statement):
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
@@ -134,4 +177,4 @@ def assert_rows(actual, expected, tolerance=1e-9):
     for got, wanted in zip(actual, expected):
         if len(got) != len(wanted) or not all(_same(a, b, tolerance) for a, b in zip(got, wanted)):
             raise AssertionError(f"got {got}, wanted {wanted} ({len(actual)} and {len(expected)} rows)")
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"

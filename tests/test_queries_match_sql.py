@@ -1,26 +1,47 @@
-"""Every query that plain SQL can state returns exactly what that statement does."""
+"""Every query runs on sample, awkward and empty tables, and returns what its plain SQL statement does."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from brickbeta.queries import all_queries
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, large_data_paths, rows_of, run_sql
+
+QUERIES = all_queries()
 
 
 def statement_of(query):
     return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
+@pytest.fixture(scope="module", params=["sample", "awkward", "awkward as if large", "empty"])
+def scenario(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def folder(request, scenario):
+    return request.getfixturevalue(f"{scenario.split()[0]}_tables")
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder, scenario):
+    """The queries run side by side, since on small tables each one mostly waits for Spark to plan."""
 
+    def run(query):
+        result = query(spark, folder)
+        return result.columns, rows_of(result)
 
-def check(spark, folder, name):
-    result, expected = STATED[name](spark, str(folder)), run_sql(folder, statement_of(STATED[name]))
-    assert result.columns == expected.column_names
-    assert_rows(result, expected)
+    with large_data_paths(spark) if scenario.endswith("large") else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, query) for name, query in QUERIES.items()}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_root, name):
-    check(spark, data_root / __import__("os").environ.get("SF", "sf0.01"), name)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(folder, results, name):
+    columns, rows = results[name].result()
+    if statement := statement_of(QUERIES[name]):
+        expected = run_sql(folder, statement)
+        assert columns == expected.column_names
+        assert_rows(rows, expected)
