@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickbeta.storage.scratch import Checkpoint
+from brickbeta.storage.scratch import Checkpoint, checkpoint
 
 # A lookup is broadcast if it is tiny on disk, or within both of the larger limits.
 TINY_BYTES = 256 << 10
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_BROADCAST_ROWS = 1_000_000
-SALTS = 16
+
+ROWS_PER_SALT = 500_000
+HOT_KEY_SAMPLE = 0.001
+MAX_HOT_KEYS = 10_000
 
 
 def _store_and_measure(df: DataFrame) -> tuple[DataFrame, bool]:
@@ -35,16 +38,25 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows in which one key may be very hot to a lookup that has few rows per key.
 
-    A small lookup is broadcast. A large one is joined on salted keys, which spreads a hot key over several
-    partitions and leaves adaptive execution free to split those further. ``how`` is inner or any left join.
+    A small lookup is broadcast. Otherwise the join shuffles, and each hot key is split over as many salts as its
+    size calls for; only the lookup rows of those keys are copied. ``how`` is inner or any left join.
     """
+    keys = list(keys)
     stored, is_small = _store_and_measure(lookup)
     if is_small:
-        return rows.join(F.broadcast(stored), list(keys), how)
+        return rows.join(F.broadcast(stored), keys, how)
+    hot, n_salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("n_salts", F.lit(1))
     # The salt comes from the row's content, so a retried task sends each row where the first attempt did.
-    salted_rows = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    salted_lookup = stored.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted_rows.join(salted_lookup, [*keys, "salt"], how).drop("salt")
+    salted_rows = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
+    salted_lookup = stored.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted_rows.drop("n_salts").join(salted_lookup.drop("n_salts"), [*keys, "salt"], how).drop("salt")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that need more than one salt. The sample behind it decides where rows go, not which rows match."""
+    sampled = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    salts = sampled.select(*keys, F.ceil(F.col("count") / HOT_KEY_SAMPLE / ROWS_PER_SALT).alias("n_salts"))
+    return checkpoint(salts.where(F.col("n_salts") > 1).orderBy(F.desc("n_salts")).limit(MAX_HOT_KEYS))
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

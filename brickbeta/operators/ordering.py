@@ -72,4 +72,4 @@ def with_rank(df: DataFrame, score: Column, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher score, so ties share a rank. A null score has a null rank."""
     rows = sorted_blocks(df.withColumn("score", score), [F.desc_nulls_last("score"), *df.columns])
     ranks = rows.groupBy("score").agg(F.min("position").alias(name))
-    return rows.join(ranks, "score", "left").select(*df.columns, name)
+    return join_lookup(rows, ranks, ["score"], "left").select(*df.columns, name)

@@ -129,7 +129,7 @@ def ticker_keys(delivery: Delivery) -> DataFrame:
     files = checkpoint(files.withColumns(tickers))
     sharing = files.groupBy("first_dot_ticker").agg(F.count("*").alias("n_sharing"))
     too_long = F.length("first_dot_ticker") > MAX_TICKER_LENGTH
-    return files.join(sharing, "first_dot_ticker").select(
+    return join_lookup(files, sharing, ["first_dot_ticker"]).select(
         "file_name", *tickers, "n_sharing", too_long.alias("too_long"), "n_lines"
     )
 

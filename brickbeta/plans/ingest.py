@@ -33,7 +33,7 @@ def combine_price_files(spark: SparkSession, price_folder: str, output: str, rul
     """Write a folder of per-asset files as combined CSV and return the written rows."""
     delivery = FolderDelivery(spark, price_folder)
     write_combined_csv(consolidate_prices(delivery, rule), output)
-    log.info("Combined %d files into %s", delivery.select_files(is_csv_file()).count_files(), output)
+    log.info("Combined %d files into %s", delivery.select_files(is_csv_file()).listing().count(), output)
     return read_combined_csv(spark, output)
 
 

@@ -1,6 +1,7 @@
 """The two studies from raw files to results, each under one entry point that resumes after a stop.
 
-Call one again with the same arguments to go on: finished stages are kept, and an unfinished one is replaced.
+Call one again with the same arguments to go on: finished stages are kept, and an unfinished one is replaced. If the
+input or a parameter has changed since, the study starts over.
 """
 
 import logging
@@ -19,7 +20,7 @@ from brickbeta.plans.ingest import combine_price_files
 from brickbeta.plans.market_index import file_prices, write_comparison, write_market_index, write_returns
 from brickbeta.sources.deliveries import FolderDelivery
 from brickbeta.storage.catalog import Database, create_price_table, materialize
-from brickbeta.storage.stages import StageChain
+from brickbeta.storage.stages import StageChain, fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ def relational_study(
 
     builds = {"prices": load_prices}
     builds |= {table: partial(derive, source, table) for source, table in zip(["prices", *steps], steps)}
-    chain = StageChain(spark, price_folder=str(price_folder), min_obs=min_obs)
+    chain = StageChain(spark, prices=_files_at(spark, price_folder), index=fingerprint(index), min_obs=min_obs)
     entries = []
     for step_no, (stage, build) in enumerate(builds.items()):
         entries.append({"step_no": step_no, "stage": stage, **chain.run(stage, database.path(stage), build)})
@@ -55,7 +56,7 @@ def relational_study(
 def index_study(
     spark: SparkSession,
     price_folder: str,
-    housing_file: str,
+    index_file: str,
     output: str,
     base: str = BASE_MONTH,
     k: float = FENCE_FACTOR,
@@ -68,10 +69,10 @@ def index_study(
     builds = {
         "returns": lambda: _extent(write_returns(file_prices(FolderDelivery(spark, price_folder)), returns, k)),
         "market_index": lambda: _extent(write_market_index(spark, returns, market, base)),
-        "comparison": lambda: _extent(write_comparison(spark, market, housing_file, comparison, base)),
+        "comparison": lambda: _extent(write_comparison(spark, market, index_file, comparison, base)),
     }
     entries = {stage: {"step_no": step_no, "stage": stage, "n_rows": 0} for step_no, stage in enumerate(builds, 1)}
-    chain = StageChain(spark, price_folder=str(price_folder), housing_file=str(housing_file), base=base, k=k)
+    chain = StageChain(spark, prices=_files_at(spark, price_folder), index=_files_at(spark, index_file), base=base, k=k)
     for stage, build in builds.items():
         try:
             entries[stage] |= chain.run(stage, f"{output}/{stage}", build)
@@ -81,6 +82,10 @@ def index_study(
     return local_frame(spark, list(entries.values()), _INDEX_LOG)
 
 
+def _files_at(spark: SparkSession, path: str) -> str:
+    return fingerprint(FolderDelivery(spark, path).listing())
+
+
 def _extent(stage: DataFrame) -> dict[str, Any]:
     first, last = month_label(F.min("month")).alias("first_month"), month_label(F.max("month")).alias("last_month")
     return stage.agg(F.count("*").alias("n_rows"), first, last).first().asDict()

@@ -14,7 +14,7 @@ from brickbeta.streaming.runtime import files_per_batch, replay
 def stream_ingest_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load price files into a table as they land in a folder, each exactly once, and summarise that table."""
     folder = unpack_archive(Tables(spark, data_dir).price_file_lines)
-    batch_size = files_per_batch(FolderDelivery(spark, folder).count_files())
+    batch_size = files_per_batch(FolderDelivery(spark, folder).listing().count())
     job = prices.PriceFileIngest(spark, scratch_folder(spark, "stream"))
     job.start(prices.watch_price_folder(spark, folder, batch_size)).awaitTermination()
     return job.yearly_summary()

@@ -6,8 +6,8 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,12 +81,13 @@ class FolderDelivery:
         lines = self._small_file_lines(per_file)
         large = self._scan().where(F.col("file_size") > self.whole_file_bytes)
         if not large.isEmpty():
-            lines = lines.unionByName(self._large_file_lines(large, per_file))
+            lines = lines.unionByName(_large_file_lines(large, per_file))
         return lines.where(~is_blank(F.col("line_text")))
 
-    def count_files(self) -> int:
-        """The number of files that are not empty, from the listing alone."""
-        return self._named(self.spark.read.format("binaryFile").load(self.path)).count()
+    def listing(self) -> DataFrame:
+        """The name, size and modification time of each file that is not empty. No file is opened."""
+        files = self._named(self.spark.read.format("binaryFile").load(self.path))
+        return files.select("file_name", "length", "modificationTime")
 
     def _named(self, scan: DataFrame) -> DataFrame:
         named = scan.withColumn("file_name", source_file_name(has_escaped_names(self.spark, self.path)))
@@ -95,7 +96,8 @@ class FolderDelivery:
     def _scan(self, whole_files: bool = False) -> DataFrame:
         return self._named(self.spark.read.text(self.path, wholetext=whole_files, lineSep="\n")).select(
             "file_name",
-            F.col("_metadata.file_size"),
+            "_metadata.file_path",
+            "_metadata.file_size",
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value").alias("line_text"),
         )
@@ -106,26 +108,28 @@ class FolderDelivery:
         lines = files.select(*per_file, F.posexplode(F.split("line_text", "\n")).alias("position", "line_text"))
         return lines.where(F.col("position") > 0).drop("position")
 
-    @staticmethod
-    def _large_file_lines(scan: DataFrame, per_file: dict[str, Column]) -> DataFrame:
-        def flagged(lines: DataFrame) -> DataFrame:
-            return lines.mapInArrow(_flag_first_lines, "file_name string, is_first boolean, line_text string")
-
-        scan = scan.select("file_name", (F.col("split_start") == 0).alias("in_first_split"), "line_text")
-        lines = flagged(scan).where(~F.col("is_first"))
-        if per_file:
-            headers = flagged(scan.where("in_first_split")).where("is_first").withColumnRenamed("line_text", "header")
-            lines = join_lookup(lines, headers.withColumns(per_file).select("file_name", *per_file), ["file_name"])
-        return lines.select(*per_file, "line_text")
-
-
-def _flag_first_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark the row at which a scan enters the first split of a file. SQL cannot see that without a shuffle."""
-    carried = ""
-    for batch in batches:
-        names, in_first_split, lines = batch.columns
-        opening = pc.if_else(in_first_split, names, pa.scalar("", names.type))
-        before = pa.concat_arrays([pa.array([carried], names.type), opening[:-1]])
-        carried = opening[-1].as_py()
-        is_first = pc.and_(in_first_split, pc.not_equal(opening, before))
-        yield pa.record_batch({"file_name": names, "is_first": is_first, "line_text": lines})
+
+def _large_file_lines(scan: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+    if not per_file:
+        return _with_first_line_flag(scan, "line_text").where(~F.col("is_first")).select("line_text")
+    lines = _with_first_line_flag(scan, "file_path", "line_text").where(~F.col("is_first"))
+    first_splits = scan.where(F.col("split_start") == 0).withColumnRenamed("line_text", "header")
+    headers = _with_first_line_flag(first_splits, "file_path", "file_name", "header").where("is_first")
+    files = headers.withColumns(per_file).select("file_path", *per_file)
+    return join_lookup(lines, files, ["file_path"]).select(*per_file, "line_text")
+
+
+def _with_first_line_flag(scan: DataFrame, *columns: str) -> DataFrame:
+    """Mark the row at which a task enters the first split of a file. SQL cannot see that without a shuffle."""
+
+    def flag(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = 0
+        for batch in batches:
+            opened = batch["opened_file"].to_numpy()
+            is_first = (opened != 0) & (opened != np.append(carried, opened[:-1]))
+            carried = opened[-1]
+            yield batch.select(columns).append_column("is_first", pa.array(is_first))
+
+    opened_file = F.when(F.col("split_start") == 0, F.xxhash64("file_path")).otherwise(0).alias("opened_file")
+    schema = ", ".join([*(f"{column} string" for column in columns), "is_first boolean"])
+    return scan.select(*columns, opened_file).mapInArrow(flag, schema)

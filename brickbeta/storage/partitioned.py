@@ -115,7 +115,7 @@ class PartitionedTable:
 
     def _recover(self) -> None:
         waiting = SharedPath(self.spark, f"{self.path}/{_PENDING}")
-        for name in list(waiting.child_names()):
+        for name in waiting.child_names():
             pending = waiting / name
             if (pending / _PARTITION_LIST).exists() and not (pending / _PUBLISHED).exists():
                 self._publish(pending)

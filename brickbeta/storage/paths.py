@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -38,12 +37,15 @@ class SharedPath:
         """Whether a Spark job wrote this folder to the end."""
         return (self / "_SUCCESS").exists()
 
-    def child_names(self) -> Iterator[str]:
-        """The names in this folder, fetched as they are asked for; none if it does not exist."""
-        if self.exists():
-            entries = self._file_system.listStatusIterator(self._path)
-            while entries.hasNext():
-                yield entries.next().getPath().getName()
+    def child_names(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def count_children(self, glob: str = "*") -> int:
+        """How many names in this folder match a glob, in one call however many there are."""
+        matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(glob)
+        return len(self._file_system.listStatus(self._path, matching)) if self.exists() else 0
 
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._path).getLength()

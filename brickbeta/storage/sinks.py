@@ -10,18 +10,16 @@ from brickbeta.storage.paths import SharedPath
 # Standard CSV that keeps text exactly: quotes are doubled and padding is data.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# How the entries that a Spark job leaves in its output folder begin.
-_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_RECEIPT", "._RECEIPT", "_temporary", ".spark-staging")
+# How the names begin that Spark and this library leave in an output folder.
+_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".spark-staging", "_RECEIPT", "_pending")
 
 
 def check_replaceable(spark: SparkSession, path: str, partition_column: str | None = None) -> None:
     """Refuse an output path that holds anything but earlier output, such as an input folder given by mistake."""
     folder = SharedPath(spark, path)
-    if folder.is_complete():
-        return
     expected = (*_OUTPUT_PREFIXES, f"{partition_column}=") if partition_column else _OUTPUT_PREFIXES
-    stranger = next((name for name in folder.child_names() if not name.startswith(expected)), None)
-    if stranger is not None:
+    if folder.count_children() > folder.count_children(f"{{{','.join(expected)}}}*"):
+        stranger = next(name for name in folder.child_names() if not name.startswith(expected))
         raise ForeignOutputError(f"Will not replace {path}: {stranger!r} is not the output of an earlier run")
 
 
@@ -52,7 +50,7 @@ def write_parquet(df: DataFrame, path: str, partition_column: str | None = None)
 def read_stage(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read all CSV files of an earlier stage under a declared schema, so that month labels stay text."""
     folder = SharedPath(spark, path)
-    if not any(name.endswith(".csv") for name in folder.child_names()):
+    if not folder.count_children("*.csv"):
         raise MissingInputError(f"No CSV files in {path}; run the stage that writes this folder first")
     if not folder.is_complete():
         raise MissingInputError(f"{path} was not written to the end; run the stage that writes it again")

@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brickbeta.storage.paths import SharedPath
 
@@ -16,11 +17,17 @@ log = logging.getLogger(__name__)
 RECEIPT = "_RECEIPT"
 
 
+def fingerprint(df: DataFrame) -> str:
+    """A short text that changes when the rows do, whatever their order."""
+    return str(df.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+
+
 class StageChain:
     """Runs stages in turn and skips those that an earlier run finished.
 
     A stage is finished when its folder is complete and holds a receipt that names the very run of the stage before
-    it. Redoing one stage, or changing the settings, thus redoes everything downstream.
+    it. Redoing one stage thus redoes everything downstream. The first stage names the ``settings`` instead, which
+    should include a fingerprint of every input.
     """
 
     def __init__(self, spark: SparkSession, **settings: Any):

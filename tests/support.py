@@ -110,6 +110,8 @@ def large_data_paths(spark):
     shuffled = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with pytest.MonkeyPatch.context() as patch, settings(spark, shuffled):
         patch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+        patch.setattr(lookups, "HOT_KEY_SAMPLE", 0.5)
+        patch.setattr(lookups, "ROWS_PER_SALT", 3)
         patch.setattr(ordering, "SINGLE_BLOCK_BYTES", 0)
         patch.setattr(quantiles, "MAX_EXACT_VALUES", 5)
         yield

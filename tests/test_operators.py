@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 import statistics
 
 import pytest
@@ -110,7 +111,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, scored, as_if_large, how):
     _, df = scored
     lookup = frame(spark, [("a", 1), ("a", 2), ("z", 3), (None, 4)], "team string, value int")
     joined = join_lookup(df, lookup, ["team"], how)
-    assert "Broadcast" not in plan_of(joined)
+    assert re.search(r"SortMergeJoin \[team#\d+, salt#", plan_of(joined))
     assert_rows(joined, df.join(lookup, ["team"], how))
 
 

@@ -47,7 +47,7 @@ def test_the_report_is_tab_separated_and_in_ticker_order(spark, tmp_path, as_if_
 
 
 def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
-    folder = write_files(tmp_path, {"AAA.csv": ["precious"]})
+    folder = write_files(tmp_path, {"AAA.csv": ["precious"], "_SUCCESS": []})
     for path in (folder, f"{folder}/AAA.csv"):
         with pytest.raises(ForeignOutputError, match="AAA.csv"):
             write_csv(spark.range(1), path)

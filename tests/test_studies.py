@@ -1,5 +1,7 @@
 """The resumable studies and the command line, on a folder of made-up price files."""
 
+import shutil
+
 import pytest
 
 from brickbeta import cli
@@ -69,6 +71,14 @@ def test_other_settings_redo_a_study_and_a_missing_base_is_reported(spark, price
     assert "base month 1980-01 is missing" in caplog.text
 
 
+def test_a_new_price_file_makes_a_study_start_over(spark, price_folder, index_file, tmp_path):
+    folder, output = shutil.copytree(price_folder, str(tmp_path / "prices")), str(tmp_path / "study")
+    index = read_macro_index(spark, index_file)
+    before = relational_study(spark, folder, index, output).first().n_rows
+    write_files(tmp_path / "prices", {"NEW.csv": [HEADER, "2000-01-03,1,1,1,1,1,1"]})
+    assert relational_study(spark, folder, index, output).first().n_rows == before + 1
+
+
 def run(*arguments):
     return cli.main([str(argument) for argument in arguments])
 
