@@ -38,14 +38,19 @@ def correlate_table(spark: SparkSession, database: str, index_file: str, *, min_
     correlation.store_table_stages(tables.read(PRICE_TABLE), read_macro_index(spark, index_file), tables, min_pairs)
 
 
-def correlate_files(spark: SparkSession, price_folder: str, output: str, *, index_file: str | None = None) -> None:
+def correlate_files(
+    spark: SparkSession, price_folder: str, output: str, *, index_file: str | None = None, min_pairs: int = MIN_PAIRS
+) -> None:
     """Correlate per-asset files with the index file among them, into a tab-separated report."""
-    correlation.report_file_correlations(spark, price_folder, output, index_file)
+    correlation.report_file_correlations(spark, price_folder, output, index_file, min_pairs)
 
 
-def correlate_feed(spark: SparkSession, feed: str, output: str, *, price_position: int = CLOSE_POSITION) -> None:
+def correlate_feed(
+    spark: SparkSession, feed: str, output: str, *, price_position: int = CLOSE_POSITION, min_pairs: int = MIN_PAIRS
+) -> None:
     """Correlate the prices of a mixed feed with its index lines, into a tab-separated report."""
-    correlation.publish_correlations(correlation.correlate_mixed_feed(read_feed(spark, feed), price_position), output)
+    correlations = correlation.correlate_mixed_feed(read_feed(spark, feed), price_position, min_pairs)
+    correlation.publish_correlations(correlations, output)
 
 
 def clean_returns(

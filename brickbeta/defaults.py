@@ -1,4 +1,4 @@
-"""The thresholds that define the study. Every job takes them as parameters."""
+"""The thresholds that define the study. The main jobs take them as parameters."""
 
 # A correlation needs this many pairs of changes; a history with LONG_HISTORY pairs counts as long.
 MIN_PAIRS = 12

@@ -4,11 +4,12 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from brickbeta.defaults import MIN_DEVIATION
+from brickbeta.functions.numeric import finite
 
 
 def varies(value: Column | str) -> Column:
-    """Whether a group's values differ by more than floating-point noise."""
-    return F.stddev_pop(value) >= MIN_DEVIATION
+    """Whether a group's values differ by more than floating-point noise; null if their spread overflows."""
+    return finite(F.stddev_pop(value)) >= MIN_DEVIATION
 
 
 def pearson(x: Column | str, y: Column | str, over: WindowSpec | None = None) -> Column:
@@ -19,7 +20,7 @@ def pearson(x: Column | str, y: Column | str, over: WindowSpec | None = None) ->
     """
     moments = (F.covar_pop(x, y), F.stddev_pop(x), F.stddev_pop(y))
     covariance, sd_x, sd_y = moments if over is None else (moment.over(over) for moment in moments)
-    return F.when(F.least(sd_x, sd_y) >= MIN_DEVIATION, covariance / sd_x / sd_y)
+    return F.when((finite(sd_x) >= MIN_DEVIATION) & (finite(sd_y) >= MIN_DEVIATION), covariance / sd_x / sd_y)
 
 
 def latest(time: str, value: str) -> Column:

@@ -107,8 +107,10 @@ def _far_apart(values: np.ndarray, k: int, random: np.random.Generator) -> np.nd
 
 def _tally(values: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, the number of rows nearest to it, followed by their sum."""
-    membership = closeness(values, centres).argmax(axis=1) == np.arange(len(centres))[:, None]
-    return np.column_stack([membership.sum(axis=1), membership @ values])
+    nearest = closeness(values, centres).argmax(axis=1)
+    sizes, sums = np.bincount(nearest, minlength=len(centres)), np.zeros_like(centres)
+    sums[sizes > 0] = np.add.reduceat(values[nearest.argsort(kind="stable")], (sizes.cumsum() - sizes)[sizes > 0])
+    return np.column_stack([sizes, sums])
 
 
 def _lloyd(centres: np.ndarray, tally: Callable[[np.ndarray], np.ndarray], tolerance: float) -> Clustering:

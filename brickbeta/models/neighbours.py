@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from brickbeta.defaults import TIE_DECIMALS
 from brickbeta.functions.numeric import comparable
 from brickbeta.models.clusters import Clustering, closeness, fit_kmeans
-from brickbeta.operators.histories import HistoryMatrix, Rows, to_matrix
+from brickbeta.operators.histories import HistoryMatrix, Rows, tickers, to_matrix
 from brickbeta.operators.relational import empty_frame, spread
 from brickbeta.storage.scratch import checkpoint
 
@@ -64,7 +64,7 @@ def _top_matches(seekers: Rows, members: Rows, months: np.ndarray, k: int) -> tu
         rows.append(found)
         columns.append(best[found])
     row, column = np.concatenate(rows), np.concatenate(columns)
-    matches = {"ticker": seekers["ticker"].take(row), "neighbour": members["ticker"].take(column)}
+    matches = {"ticker": tickers(seekers).take(row), "neighbour": tickers(members).take(column)}
     return {**matches, "similarity": pa.array(similarity[row, column])}, member_vectors[column]
 
 
@@ -78,7 +78,7 @@ def _probes_needed(vectors: HistoryMatrix, centres: np.ndarray, k: int, recall:
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matches, neighbours = _top_matches(trials, batch, months, k)
-            trial = pc.index_in(matches["ticker"], trials["ticker"]).to_numpy()
+            trial = pc.index_in(matches["ticker"], tickers(trials)).to_numpy()
             cell = closeness(neighbours, centres).argmax(axis=1)
             yield pa.record_batch({**matches, "probe_no": probe_no[trial, cell]})
 

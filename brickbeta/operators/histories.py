@@ -33,6 +33,11 @@ def pack_histories(monthly: DataFrame, columns: Mapping[str, str], *alongside: C
     return packed.withColumns(arrays).drop("points")
 
 
+def tickers(rows: Rows) -> pa.Array | pa.ChunkedArray:
+    """The tickers as plain strings, the only kind that a grouped function may return."""
+    return rows["ticker"].cast(pa.string())
+
+
 def flat(rows: Rows, column: str) -> np.ndarray:
     """The elements of an array column, row after row."""
     return pc.list_flatten(rows[column]).to_numpy()

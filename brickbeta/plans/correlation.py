@@ -113,7 +113,9 @@ def publish_correlations(correlations: DataFrame, output: str) -> DataFrame:
     return stored
 
 
-def report_file_correlations(spark: SparkSession, folder: str, output: str, index_file: str | None = None) -> DataFrame:
+def report_file_correlations(
+    spark: SparkSession, folder: str, output: str, index_file: str | None = None, min_obs: int = MIN_PAIRS
+) -> DataFrame:
     """Run the file route and publish it. By default the index file lies among the price files."""
     index_file = index_file or f"{folder}/{UNADJUSTED_INDEX_FILE}"
-    return publish_correlations(correlate_files(spark, folder, index_file), output)
+    return publish_correlations(correlate_files(spark, folder, index_file, min_obs), output)

@@ -91,13 +91,19 @@ def _type_mask(*types: str) -> int:
 
 
 def _fitting_types(value: Column) -> Column:
-    is_integer = has_shape(value, r"[+-]?\d++") & trimmed(value).try_cast("bigint").isNotNull()
-    numeric = F.when(is_integer, _type_mask("bigint", "double", "string")).otherwise(_type_mask("double", "string"))
-    dated = F.when(has_shape(value, DAY_PATTERN), _type_mask("date", "timestamp", "string")).when(
-        has_shape(value, rf"{DAY_PATTERN} {CLOCK_PATTERN}(?:[+-]\d\d:\d\d)?"), _type_mask("timestamp", "string")
+    """The types that can hold a value. The first two cases settle ordinary numbers by their shape alone."""
+    integer, decimal = _type_mask("bigint", "double", "string"), _type_mask("double", "string")
+    day, moment = _type_mask("date", "timestamp", "string"), _type_mask("timestamp", "string")
+    is_real_day = parse_date(value).isNotNull()
+    return (
+        F.when(has_shape(value, r"-?\d{1,18}+\.\d*+"), decimal)
+        .when(has_shape(value, r"-?\d{1,18}+"), integer)
+        .when(has_shape(value, DAY_PATTERN) & is_real_day, day)
+        .when(has_shape(value, rf"{DAY_PATTERN} {CLOCK_PATTERN}(?:[+-]\d\d:\d\d)?") & is_real_day, moment)
+        .when(has_shape(value, r"[+-]?\d++") & trimmed(value).try_cast("bigint").isNotNull(), integer)
+        .when(parse_double(value).isNotNull(), decimal)
+        .otherwise(_type_mask("string"))
     )
-    typed = F.when(parse_double(value).isNotNull(), numeric).when(parse_date(value).isNotNull(), dated)
-    return F.coalesce(typed, F.lit(_type_mask("string")))
 
 
 def inferred_schemas(delivery: ArchivedDelivery) -> DataFrame:

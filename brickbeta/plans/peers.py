@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from brickbeta.defaults import MIN_DEVIATION, MIN_PAIRS, TIE_DECIMALS
 from brickbeta.operators.components import connected_components
 from brickbeta.operators.correlation import min_observations
-from brickbeta.operators.histories import flat, pack_histories, to_matrix
+from brickbeta.operators.histories import flat, pack_histories, tickers, to_matrix
 from brickbeta.operators.lookups import join_lookup
 from brickbeta.operators.relational import drop_incomplete, spread
 from brickbeta.operators.returns import RETURN, one_month_returns
@@ -33,7 +33,7 @@ def peer_correlations(
 
     def correlate(tile: pa.Table) -> pa.Table:
         a, b, n_months, r = _correlate_tile(tile, min_months)
-        peers = {"a": tile["ticker"].take(a), "b": tile["ticker"].take(b), "industry_id": tile["industry_id"].take(a)}
+        peers = {"a": tickers(tile).take(a), "b": tickers(tile).take(b), "industry_id": tile["industry_id"].take(a)}
         return pa.table({**peers, "n_months": n_months, "pearson_r": pa.array(r, mask=np.isnan(r))})
 
     tiles = _tiles(_histories(prices), listings, min_months, block_size)
@@ -57,7 +57,7 @@ def comovement_groups(
         tile = tile.sort_by("ticker")
         a, b, _, r = _correlate_tile(tile, min_months)
         strong = np.round(r, TIE_DECIMALS) >= threshold
-        return pa.table({"a": tile["ticker"], "b": tile["ticker"].take(_first_linked(len(tile), a[strong], b[strong]))})
+        return pa.table({"a": tickers(tile), "b": tickers(tile).take(_first_linked(len(tile), a[strong], b[strong]))})
 
     histories = checkpoint(_histories(prices))
     links = _tiles(histories, listings, min_months, block_size).applyInArrow(link, "a string, b string")

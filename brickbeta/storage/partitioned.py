@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brickbeta.operators.relational import empty_frame
 from brickbeta.storage.paths import OwnFolder, SharedPath
@@ -39,8 +40,8 @@ class PartitionedTable:
     """A partitioned Parquet folder with one writer at a time.
 
     Spark replaces a partition by dropping it and then moving the new files in, so a job that dies in between would
-    lose rows. The new partitions are therefore first saved whole under ``_pending``. Whoever opens the table next
-    publishes what a stopped job left there.
+    lose rows. The new partitions are therefore first saved whole under ``_pending``. If the job then stops,
+    readers take them from there until the next writer publishes them.
     """
 
     spark: SparkSession
@@ -56,10 +57,11 @@ class PartitionedTable:
         """The rows of the whole table or of some partitions; none if it was never written."""
         if not self.exists():
             return empty_frame(self.spark, self.schema)
-        self._recover()
-        rows = self._scan(self.path)
+        column, rows = F.col(self.partitioning.column), self._scan(self.path)
+        for pending in self._unpublished():
+            rows = rows.where(~column.isin(_partitions_in(pending))).unionByName(self._scan(str(pending)))
         if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.column).isin(*partitions))
+            rows = rows.where(column.isin(*partitions))
         return rows.drop(self.partitioning.column)
 
     def create(self, rows: DataFrame) -> None:
@@ -75,7 +77,8 @@ class PartitionedTable:
         if not self.exists():
             self.create(rows)
         elif partitions:
-            self._recover()
+            for left_over in self._unpublished():
+                self._publish(left_over)
             pending = OwnFolder(self.spark, f"{self.path}/{_PENDING}", "change")
             self._write(rows, str(pending))
             (pending / _PARTITION_LIST).write_text(json.dumps(list(partitions)))
@@ -98,7 +101,7 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, path: str) -> None:
         column = self.partitioning.column
-        stored = rows.to(empty_frame(self.spark, self.schema).schema)
+        stored = rows.to(StructType.fromDDL(self.schema))
         # Rebalancing merges small partitions into few files and splits a large one over many tasks.
         balanced = stored.withColumn(column, F.expr(self.partitioning.expression)).hint("rebalance", column)
         write_parquet(balanced.sortWithinPartitions(column, *self.key), path, column)
@@ -108,14 +111,17 @@ class PartitionedTable:
         rows = self._scan(str(pending))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path)
         # A dynamic overwrite passes over partitions that got no rows, so those are emptied separately.
-        replaced = {f"{column}={value}" for value in json.loads((pending / _PARTITION_LIST).read_text())}
+        replaced = {f"{column}={value}" for value in _partitions_in(pending)}
         for name in replaced.difference(pending.child_names()):
             empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/{name}")
         (pending / _PUBLISHED).write_text("")
 
-    def _recover(self) -> None:
+    def _unpublished(self) -> list[SharedPath]:
+        """The changes that were saved whole but not published to the end; there is at most one."""
         waiting = SharedPath(self.spark, f"{self.path}/{_PENDING}")
-        for name in waiting.child_names():
-            pending = waiting / name
-            if (pending / _PARTITION_LIST).exists() and not (pending / _PUBLISHED).exists():
-                self._publish(pending)
+        saved = [waiting / name for name in waiting.child_names() if (waiting / name / _PARTITION_LIST).exists()]
+        return [pending for pending in saved if not (pending / _PUBLISHED).exists()]
+
+
+def _partitions_in(pending: SharedPath) -> list[int]:
+    return json.loads((pending / _PARTITION_LIST).read_text())

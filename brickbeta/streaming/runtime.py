@@ -70,15 +70,21 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _STARTING, _state_defaults(self.spark):
+        with _STARTING, _stream_defaults(self.spark):
             return writer.option("checkpointLocation", self.path("progress")).trigger(**trigger).start()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a starting query takes its copy of them."""
-    # State partitions are never coalesced, so Spark's default of 200 would swamp a small cluster.
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a starting query takes its copy of them."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {
+        **_STATE_SETTINGS,
+        # State partitions are never coalesced, so Spark's default of 200 would swamp a small cluster.
+        "spark.sql.shuffle.partitions": cores,
+        # Spark would otherwise start one task per file of a batch, just to list it.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
     left_open = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in left_open.items():
         spark.conf.set(name, value)

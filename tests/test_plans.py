@@ -50,6 +50,13 @@ def test_quotes_are_pruned_filtered_and_combined_before_the_first_shuffle(spark,
     assert "TakeOrderedAndProject" in plan
 
 
+def test_a_large_file_is_never_read_whole(spark, tmp_path):
+    folder = write_files(tmp_path, {"A.csv": ["x" * 99] * 40})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = FolderDelivery(spark, folder, whole_file_bytes=1000).data_lines()
+        assert lines.rdd.getNumPartitions() == 4
+
+
 def test_each_line_is_split_once_in_compiled_code(spark, tmp_path):
     folder = write_files(tmp_path, {"A.csv": [HEADER]})
     delivery = FolderDelivery(spark, folder)
