@@ -1,12 +1,13 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Each step is an aggregate and a join on edges, so no task gathers the neighbours of a node, and a chain of ``n``
+Each step is an aggregate and a lookup on edges, so no task gathers the neighbours of a node, and a chain of ``n``
 links collapses in about ``log n`` steps.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brickbeta.operators.lookups import join_lookup
 from brickbeta.storage.scratch import checkpoint
 
 
@@ -33,11 +34,12 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest neighbour."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    moved = join_lookup(edges, onward, ["root"], "left")
+    return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at its smallest neighbour."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_smallest_neighbours(edges), "node")
+    joined = join_lookup(edges, _smallest_neighbours(edges), ["node"])
     return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()

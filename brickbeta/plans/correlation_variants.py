@@ -25,27 +25,43 @@ from brickbeta.storage.scratch import checkpoint
 SLUMP_YEARS = (2007, 2012)
 
 
-def by_lag(prices: DataFrame, index: DataFrame, max_lag: int = 12) -> DataFrame:
-    """Correlate each asset's changes with the index's ``lag_months`` later; ``is_best`` marks the strongest shift."""
+def _at_every_lag(changes: DataFrame, key: str, index: DataFrame, max_lag: int) -> DataFrame:
+    """Correlate each key's changes with the index's ``lag_months`` later; ``is_best`` marks the strongest shift."""
     shifts = index_changes(index).withColumn("lag_months", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))))
     shifted = shifts.withColumn("month", F.add_months("month", -F.col("lag_months")))
-    pairs = join_on_month(one_month_changes(prices), shifted)
-    correlations = min_observations(pearson_by_key(pairs, key=["ticker", "lag_months"]))
-    strongest_first = Window.partitionBy("ticker").orderBy(comparable(F.abs("pearson_r")).desc(), "lag_months")
+    correlations = min_observations(pearson_by_key(join_on_month(changes, shifted), key=[key, "lag_months"]))
+    strongest_first = Window.partitionBy(key).orderBy(comparable(F.abs("pearson_r")).desc(), "lag_months")
     is_best = (F.row_number().over(strongest_first) == 1) & F.col("pearson_r").isNotNull()
     return correlations.withColumn("is_best", is_best)
 
 
+def by_lag(prices: DataFrame, index: DataFrame, max_lag: int = 12) -> DataFrame:
+    """Correlate each asset with the index at every shift. A positive lag means that the asset leads."""
+    return _at_every_lag(one_month_changes(prices), "ticker", index, max_lag)
+
+
+def _with_sector(changes: DataFrame, listings: DataFrame) -> DataFrame:
+    return changes.join(drop_incomplete(listings, ["sector"]).select("ticker", "sector"), "ticker")
+
+
+def _sector_medians(stored_changes: DataFrame) -> DataFrame:
+    return exact_median(stored_changes, "asset_change", ["sector", "month"], "asset_change")
+
+
 def by_sector(prices: DataFrame, index: DataFrame, listings: DataFrame) -> DataFrame:
     """Correlate the median monthly change of each sector's assets with the index."""
-    sectors = drop_incomplete(listings, ["sector"]).select("ticker", "sector")
     housing = index_changes(index)
-    changes = checkpoint(join_on_month(one_month_changes(prices), housing, "left_semi").join(sectors, "ticker"))
-    medians = exact_median(changes, "asset_change", ["sector", "month"], "sector_change")
-    correlations = min_observations(pearson_by_key(join_on_month(medians, housing), "sector_change", key=["sector"]))
+    changes = checkpoint(_with_sector(join_on_month(one_month_changes(prices), housing, "left_semi"), listings))
+    correlations = min_observations(pearson_by_key(join_on_month(_sector_medians(changes), housing), key=["sector"]))
     return changes.groupBy("sector").agg(F.count_distinct("ticker").alias("n_assets")).join(correlations, "sector")
 
 
+def by_sector_and_lag(prices: DataFrame, index: DataFrame, listings: DataFrame, max_lag: int = 24) -> DataFrame:
+    """Correlate each sector's median change with the index at every shift, where single assets are too noisy."""
+    medians = _sector_medians(checkpoint(_with_sector(one_month_changes(prices), listings).drop("ticker")))
+    return _at_every_lag(medians, "sector", index, max_lag)
+
+
 def by_period(pairs: DataFrame, slump_years: tuple[int, int] = SLUMP_YEARS) -> DataFrame:
     """Correlate the pairs before, during and after a span of years. A pair belongs to its later month."""
     first, last = slump_years

@@ -72,6 +72,29 @@ def quality_audit(prices: DataFrame) -> DataFrame:
     return times.groupBy("ticker").agg(*totals, F.count_if("has_conflict").alias("n_conflicts"))
 
 
+def delivery_agreement(pooled: DataFrame, prices: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Per raw ``source`` and ticker, its days with a close: all, those new to the price table, and those at odds.
+
+    A day is at odds when its lowest or highest close differs from the table's by more than ``tolerance`` of it.
+    """
+    stored = timed_quotes(prices).withColumn("trade_date", F.to_date("quoted_at"))
+    day = ["ticker", "trade_date"]
+
+    def daily_range(quotes: DataFrame, key: list[str], name: str) -> DataFrame:
+        extremes = F.struct(F.min("close_price").alias("low"), F.max("close_price").alias("high"))
+        return quotes.where(is_finite(F.col("close_price"))).groupBy(*key).agg(extremes.alias(name))
+
+    def differs(end: str) -> Column:
+        return F.abs(F.col("delivered")[end] - F.col("stored")[end]) > tolerance * F.abs(F.col("stored")[end])
+
+    days = daily_range(pooled, ["source", *day], "delivered").join(daily_range(stored, day, "stored"), day, "left")
+    return days.groupBy("source", "ticker").agg(
+        F.count("*").alias("n_days"),
+        F.count_if(F.col("stored").isNull()).alias("n_new_days"),
+        F.count_if(differs("low") | differs("high")).alias("n_conflicting_days"),
+    )
+
+
 def stale_runs(prices: DataFrame, min_days: int = MIN_STALE_DAYS) -> DataFrame:
     """The stretches of successive observed days on which a ticker closed at exactly the same price."""
     days = day_end_value(timed_quotes(prices).where(is_finite(F.col("close_price"))), "close_price")

@@ -18,7 +18,7 @@ from brickbeta.sources.deliveries import ArchivedDelivery
 from brickbeta.sources.housing import index_in_file
 from brickbeta.sources.price_files import parse_closes
 from brickbeta.sources.tables import Tables
-from brickbeta.storage.catalog import Database
+from brickbeta.storage.catalog import scratch_database
 from brickbeta.storage.scratch import scratch_folder
 
 
@@ -33,8 +33,7 @@ def _correlations(tables: Tables) -> DataFrame:
 def correlate_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank assets by how closely their monthly changes track house prices, storing all four stages as tables."""
     tables = Tables(spark, data_dir)
-    database = Database.open(spark, scratch_folder(spark, "database"))
-    return routes.store_table_stages(tables.prices, tables.index, database)
+    return routes.store_table_stages(tables.prices, tables.index, scratch_database(spark))
 
 
 def correlate_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +118,12 @@ def sector_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.by_sector(tables.prices, tables.index, tables.listings)
 
 
+def sector_lagged_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find whether each sector as a whole leads or trails house prices, at shifts of up to two years either way."""
+    tables = Tables(spark, data_dir)
+    return variants.by_sector_and_lag(tables.prices, tables.index, tables.listings)
+
+
 def period_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each asset's correlation before, during and after the housing slump."""
     return variants.by_period(_pairs(Tables(spark, data_dir)))

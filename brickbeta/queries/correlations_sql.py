@@ -90,16 +90,28 @@ FROM correlations LEFT JOIN asset_listings USING (ticker)
 WHERE n_months >= 100 AND pearson_r IS NOT NULL AND NOT ends_with(ticker, '-X')
   AND (asset_class IS NULL OR asset_class = 'equity')"""
 
-LAGGED_CORRELATIONS = f"""
-WITH {ONE_MONTH_CHANGES},
+
+def _at_every_lag(changes: str, key: str, max_lag: int) -> str:
+    return f"""
 by_lag AS (
-    SELECT ticker, date_diff('month', a.month, h.month)::INT AS lag_months, count(*) AS n_months,
+    SELECT {key}, date_diff('month', a.month, h.month)::INT AS lag_months, count(*) AS n_months,
            {pearson("x", "y")} AS pearson_r
-    FROM asset_changes a JOIN housing_changes h ON abs(date_diff('month', a.month, h.month)) <= 12
+    FROM {changes} a JOIN housing_changes h ON abs(date_diff('month', a.month, h.month)) <= {max_lag}
     GROUP BY 1, 2 HAVING n_months >= 12
 )
 SELECT *, pearson_r IS NOT NULL AND row_number() OVER strongest_first = 1 AS is_best FROM by_lag
-WINDOW strongest_first AS (PARTITION BY ticker ORDER BY round(abs(pearson_r), 9) DESC NULLS LAST, lag_months)"""
+WINDOW strongest_first AS (PARTITION BY {key} ORDER BY round(abs(pearson_r), 9) DESC NULLS LAST, lag_months)"""
+
+
+LAGGED_CORRELATIONS = f"WITH {ONE_MONTH_CHANGES}, {_at_every_lag('asset_changes', 'ticker', 12)}"
+
+SECTOR_LAGGED_CORRELATIONS = f"""
+WITH {ONE_MONTH_CHANGES},
+medians AS (
+    SELECT sector, month, median(x) AS x FROM asset_changes JOIN asset_listings USING (ticker)
+    WHERE sector IS NOT NULL GROUP BY ALL
+),
+{_at_every_lag("medians", "sector", 24)}"""
 
 SECTOR_CORRELATIONS = f"""
 WITH {ONE_MONTH_CHANGES},

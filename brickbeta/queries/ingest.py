@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brickbeta.plans import file_audits, ingest
+from brickbeta.plans import file_audits, ingest, price_audits
 from brickbeta.sources.archive import unpack_archive
 from brickbeta.sources.deliveries import ArchivedDelivery, FolderDelivery
 from brickbeta.sources.price_files import parse_closes, scan_price_files
 from brickbeta.sources.tables import Tables
-from brickbeta.storage.catalog import Database
+from brickbeta.storage.catalog import scratch_database
 from brickbeta.storage.scratch import scratch_folder
 from brickbeta.storage.sinks import write_parquet
 
@@ -21,7 +21,7 @@ def consolidate_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the typed price table and bulk-load the combined exports into it."""
     folder = unpack_archive(Tables(spark, data_dir).combined_csv_lines)
-    return ingest.load_combined_csv(Database.open(spark, scratch_folder(spark, "database")), folder)
+    return ingest.load_combined_csv(scratch_database(spark), folder)
 
 
 def parse_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +38,12 @@ def quarantine_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_housing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the two-column index files into a typed table with one value per file and month."""
     delivery = ArchivedDelivery(Tables(spark, data_dir).housing_file_lines)
-    return ingest.load_index_files(Database.open(spark, scratch_folder(spark, "database")), delivery)
+    return ingest.load_index_files(scratch_database(spark), delivery)
 
 
 def split_mixed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the mixed feed into a table of price records and a table of index records."""
-    return ingest.load_feed(Database.open(spark, scratch_folder(spark, "database")), Tables(spark, data_dir).feed_lines)
+    return ingest.load_feed(scratch_database(spark), Tables(spark, data_dir).feed_lines)
 
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,11 @@ def pool_price_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.pool_deliveries(price_files, exports, tables.feed_lines)
 
 
+def check_deliveries_against_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per raw source and asset the days that loading it would add to the price table, or contradict there."""
+    return price_audits.delivery_agreement(pool_price_deliveries(spark, data_dir), Tables(spark, data_dir).prices)
+
+
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column names and types of every price file from its header and all its values."""
     return file_audits.inferred_schemas(ArchivedDelivery(Tables(spark, data_dir).price_file_lines))

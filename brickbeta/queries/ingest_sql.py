@@ -89,6 +89,20 @@ SELECT * FROM (
 )
 WHERE ticker IS NOT NULL AND trade_date IS NOT NULL"""
 
+CHECK_DELIVERIES_AGAINST_TABLE = f"""
+WITH delivered AS (
+    SELECT source, ticker, trade_date, min(close_price) AS low, max(close_price) AS high
+    FROM ({POOL_PRICE_DELIVERIES}) WHERE close_price IS NOT NULL GROUP BY ALL
+),
+stored AS (
+    SELECT ticker, quoted_at::DATE AS trade_date, min(close_price) AS low, max(close_price) AS high
+    FROM stock_prices WHERE isfinite(close_price) GROUP BY ALL
+)
+SELECT source, ticker, count(*) AS n_days, count(*) - count(s.low) AS n_new_days,
+       count(*) FILTER (abs(d.low - s.low) > 1e-6 * abs(s.low) OR abs(d.high - s.high) > 1e-6 * abs(s.high))
+           AS n_conflicting_days
+FROM delivered d LEFT JOIN stored s USING (ticker, trade_date) GROUP BY source, ticker"""
+
 INFER_FILE_SCHEMAS = f"""
 WITH {PRICE_LINES},
 cells AS (

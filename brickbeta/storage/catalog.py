@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brickbeta import schemas
 from brickbeta.storage.paths import SharedPath
+from brickbeta.storage.scratch import at_scope_end, scratch_folder
 from brickbeta.storage.sinks import check_replaceable
 
 PRICE_TABLE = "stock_prices"
@@ -66,6 +67,13 @@ class Database:
         return self.spark.table(self.qualified(table))
 
 
+def scratch_database(spark: SparkSession) -> Database:
+    """A new database in scratch space. Inside a ``scratch_scope`` it leaves the catalog when the scope ends."""
+    database = Database.open(spark, scratch_folder(spark, "database"))
+    at_scope_end(lambda: spark.sql(f"DROP DATABASE {_identifier(database.name)} CASCADE"))
+    return database
+
+
 def create_price_table(database: Database, table: str = PRICE_TABLE) -> None:
     """Create the typed eight-column price table unless it exists. Tickers have no length limit."""
     database.declare(table, schemas.PRICES)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -33,13 +33,18 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts to the end of the current ``scratch_scope``, or of the application."""
     folder = OwnFolder(spark, shared_root(spark), f"brickbeta-{purpose}")
-    if (scope := _scope.get()) is None:
+    if not at_scope_end(folder.remove):
         folder.remove_at_exit()
-    else:
-        scope.callback(folder.remove)
     return str(folder)
 
 
+def at_scope_end(release: Callable[[], object]) -> bool:
+    """Have the current ``scratch_scope`` call a function when it ends. False if there is no scope."""
+    if (scope := _scope.get()) is not None:
+        scope.callback(release)
+    return scope is not None
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, so that a long-lived job does not pile them up."""

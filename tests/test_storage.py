@@ -16,6 +16,7 @@ from brickbeta.plans.releases import merge_releases
 from brickbeta.queries.upkeep import merge_price_updates
 from brickbeta.queries.upkeep_sql import INDEX_REVISION_HISTORY, MERGE_PRICE_UPDATES
 from brickbeta.sources.tables import Tables
+from brickbeta.storage.catalog import materialize, scratch_database
 from brickbeta.storage.partitioned import PartitionedTable, by_year
 from brickbeta.storage.scratch import scratch_folder, scratch_scope, shared_root
 from brickbeta.storage.sinks import read_stage, write_correlation_tsv, write_csv
@@ -57,9 +58,10 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
 def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
     lasting = Path(scratch_folder(spark, "test"))
     with scratch_scope():
-        brief = Path(scratch_folder(spark, "test"))
+        brief, database = Path(scratch_folder(spark, "test")), scratch_database(spark)
+        materialize(spark.range(1), database, "numbers")
         assert brief.exists() and brief.parent == Path(spark.conf.get("spark.checkpoint.dir"))
-    assert lasting.exists() and not brief.exists()
+    assert lasting.exists() and not brief.exists() and not spark.catalog.databaseExists(database.name)
 
 
 def test_a_cluster_must_name_its_shared_folder():
