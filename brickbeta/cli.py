@@ -14,6 +14,7 @@ from brickbeta.defaults import BASE_MONTH, FENCE_FACTOR, MIN_PAIRS, QUARTILE_ERR
 from brickbeta.errors import JobError
 from brickbeta.plans import correlation, ingest, market_index, studies
 from brickbeta.queries import all_queries
+from brickbeta.sources.archive import archive_folder
 from brickbeta.sources.deliveries import FolderDelivery
 from brickbeta.sources.feed import CLOSE_POSITION, read_feed
 from brickbeta.sources.housing import read_macro_index
@@ -96,6 +97,11 @@ def index_study(
     studies.index_study(spark, price_folder, index_file, output, base_month).show()
 
 
+def archive(spark: SparkSession, folder: str, output: str) -> None:
+    """Store a folder of raw files as a Parquet table of lines, for the named queries to read."""
+    write_parquet(archive_folder(spark, folder), output)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> None:
     """Run a named query over a folder of tables; show its first rows, or write all as Parquet."""
     queries = all_queries()
@@ -120,6 +126,7 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     chart_series,
     relational_study,
     index_study,
+    archive,
     query,
 )
 

@@ -30,83 +30,86 @@ def score_quotes(prices: DataFrame, threshold: float = 8.0) -> DataFrame:
     * ``normal``: everything else.
     """
     close, adjusted = F.col("close_price"), F.col("adj_close")
-    quotes = timed_quotes(prices).select(
+    is_valid = F.coalesce(is_positive(close), F.lit(False))
+    adjustment = F.when(is_valid & is_positive(adjusted), F.log(close / adjusted))
+    quotes = timed_quotes(prices).withColumns({"day": F.to_date("quoted_at"), "adjustment": adjustment})
+    days = _with_trusted_neighbours(_with_spikes(_daily_closes(quotes.where(is_valid)), threshold))
+    # The day is part of the join key, so the quotes of a busy ticker spread over many tasks.
+    judged = quotes.join(days, ["ticker", "day"], "left")
+
+    score = F.abs(F.coalesce(_surprise("before"), _surprise("after"), F.lit(0.0)))
+    return judged.select(
         "ticker",
         "quoted_at",
         "close_price",
-        F.to_date("quoted_at").alias("day"),
-        F.when(is_positive(close), F.log(close)).alias("level"),
-        F.when(is_positive(close) & is_positive(adjusted), F.log(close) - F.log(adjusted)).alias("adjustment"),
+        F.col("before.close_price").alias("previous_close"),
+        F.when(is_valid, score).alias("anomaly_score"),
+        F.when(is_valid, _verdict(score, threshold)).otherwise("invalid").alias("verdict"),
     )
-    # The day is part of the join key, so the quotes of a busy ticker spread over many tasks.
-    judged = quotes.join(_trusted_neighbours(quotes, threshold), ["ticker", "day"], "left")
 
-    before, after = F.col("before"), F.col("after")
-    score = F.when(F.col("level").isNotNull(), F.abs(F.coalesce(_surprise(before), _surprise(after), F.lit(0.0))))
-    is_spike = F.when(before.isNull(), F.col("is_spike") & (score > threshold)).otherwise(
-        _stands_out(before, after, threshold)
-    )
-    is_jump = before.isNotNull() & (score > threshold)
-    step = F.col("adjustment") - before["adjustment"]
-    is_split = (F.abs(step) > _MIN_SPLIT) & (F.abs(F.col("level") - before["level"] - step) < F.abs(step))
-    verdict = (
-        F.when(F.col("level").isNull(), "invalid")
-        .when(is_spike, "bad_tick")
-        .when(is_split, "split")
-        .when(is_jump & after.isNull(), "unconfirmed")
+
+def _verdict(score: Column, threshold: float) -> Column:
+    is_jump = score > threshold
+    step = F.col("adjustment") - F.col("before.adjustment")
+    step_explains_move = F.abs(_log_move("before") - step) < F.abs(step)
+    return (
+        F.when(F.col("before").isNull(), F.when(is_jump & F.col("is_spike"), "bad_tick").otherwise("normal"))
+        .when(_stands_out(threshold), "bad_tick")
+        .when((F.abs(step) > _MIN_SPLIT) & step_explains_move, "split")
+        .when(is_jump & F.col("after").isNull(), "unconfirmed")
         .when(is_jump, "real_move")
         .otherwise("normal")
     )
-    return judged.select(
-        "ticker",
-        "quoted_at",
-        "close_price",
-        before["close_price"].alias("previous_close"),
-        score.alias("anomaly_score"),
-        verdict.alias("verdict"),
-    )
 
 
-def _daily_move(other: Column) -> Column:
-    """The log move from another day's close, scaled to one day."""
-    return (F.col("level") - other["level"]) / F.sqrt(F.abs(F.datediff("day", other["day"])))
+def _log_move(side: str) -> Column:
+    """The log of a row's close over the one ``before`` or ``after`` it."""
+    return F.log(F.col("close_price") / F.col(f"{side}.close_price"))
+
 
+def _daily_move(side: str) -> Column:
+    return _log_move(side) / F.sqrt(F.abs(F.datediff("day", f"{side}.day")))
 
-def _surprise(other: Column) -> Column:
-    return _daily_move(other) / F.col("volatility")
 
+def _surprise(side: str) -> Column:
+    return _daily_move(side) / F.col("volatility")
 
-def _stands_out(one: Column, other: Column, threshold: float) -> Column:
-    """Whether a close lies far above two others, or far below both."""
-    a, b = _surprise(one), _surprise(other)
+
+def _stands_out(threshold: float) -> Column:
+    """Whether a close lies far above those on both sides, or far below both."""
+    a, b = _surprise("before"), _surprise("after")
     return F.coalesce(((a > threshold) & (b > threshold)) | ((a < -threshold) & (b < -threshold)), F.lit(False))
 
 
-def _trusted_neighbours(quotes: DataFrame, threshold: float) -> DataFrame:
-    """Per ticker and day: its ``volatility``, and the nearest closes ``before`` and ``after`` that are no spike."""
-    last = F.max(F.struct("quoted_at", "level", "adjustment", "close_price", "day"))
-    days = quotes.where(F.col("level").isNotNull()).groupBy("ticker", "day").agg(last.alias("point"))
-    days = days.withColumn("level", F.col("point.level"))
+def _daily_closes(quotes: DataFrame) -> DataFrame:
+    """Each ticker's last close per day, also packed as the ``point`` that other days compare themselves with."""
+    last = F.max(F.struct("quoted_at", "close_price", "adjustment"))
+    days = quotes.groupBy("ticker", "day").agg(last.alias("last")).select("ticker", "day", "last.*")
+    return days.withColumn("point", F.struct("day", "close_price", "adjustment"))
+
 
+def _with_spikes(days: DataFrame, threshold: float) -> DataFrame:
+    """Add each ticker's daily ``volatility``, and whether a day ``is_spike`` against the days beside it."""
     history = Window.partitionBy("ticker").orderBy("day")
+    whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # A first day has no day before it, and is held against the two after it instead.
-    sides = {
-        "before": F.coalesce(F.lag("point").over(history), F.lead("point", 2).over(history)),
-        "after": F.lead("point").over(history),
-    }
+    before = F.coalesce(F.lag("point").over(history), F.lead("point", 2).over(history))
+    days = days.withColumns({"before": before, "after": F.lead("point").over(history)})
     # Unchanged closes are left out, or a stale stretch would make every later move look huge.
-    usual_move = F.percentile(F.nullifzero(F.abs(_daily_move(F.col("after")))), 0.5).over(Window.partitionBy("ticker"))
+    usual_move = F.percentile(F.nullifzero(F.abs(_daily_move("after"))), 0.5).over(whole_history)
     volatility = F.coalesce(usual_move * _MEDIAN_TO_DEVIATION, F.lit(_DEFAULT_VOLATILITY))
-    days = days.withColumns(sides).withColumn("volatility", F.greatest(volatility, F.lit(_MIN_VOLATILITY)))
-    days = days.withColumn("is_spike", _stands_out(F.col("before"), F.col("after"), threshold))
+    days = days.withColumn("volatility", F.greatest(volatility, F.lit(_MIN_VOLATILITY)))
+    return days.withColumn("is_spike", _stands_out(threshold))
+
 
-    days = days.withColumn("trusted", F.when(~F.col("is_spike"), F.col("point")))
-    nearest = "OVER (PARTITION BY ticker ORDER BY day)"
-    return days.selectExpr(
+def _with_trusted_neighbours(days: DataFrame) -> DataFrame:
+    """Per ticker and day, the nearest points ``before`` and ``after`` it that are no spike."""
+    nearest = "IGNORE NULLS OVER (PARTITION BY ticker ORDER BY day)"
+    return days.withColumn("trusted", F.when(~F.col("is_spike"), F.col("point"))).selectExpr(
         "ticker",
         "day",
         "volatility",
         "is_spike",
-        f"lag(trusted) IGNORE NULLS {nearest} AS before",
-        f"lead(trusted) IGNORE NULLS {nearest} AS after",
+        f"lag(trusted) {nearest} AS before",
+        f"lead(trusted) {nearest} AS after",
     )

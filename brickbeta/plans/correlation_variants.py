@@ -11,12 +11,19 @@ from brickbeta.defaults import MIN_DEVIATION
 from brickbeta.functions.aggregates import pearson
 from brickbeta.functions.months import month_number, month_start
 from brickbeta.functions.numeric import comparable, is_finite, safe_ratio
-from brickbeta.operators.correlation import CHANGES, complete_pairs, drop_undefined, min_observations, pearson_by_key
+from brickbeta.operators.correlation import (
+    CHANGES,
+    bridged_pairs,
+    complete_pairs,
+    drop_undefined,
+    min_observations,
+    pearson_by_key,
+)
 from brickbeta.operators.joins import join_on_month
 from brickbeta.operators.lookups import broadcast_if_small
 from brickbeta.operators.ordering import with_group_position
 from brickbeta.operators.quantiles import exact_median
-from brickbeta.operators.relational import drop_incomplete
+from brickbeta.operators.relational import drop_incomplete, spread
 from brickbeta.operators.returns import index_changes, one_month_changes
 from brickbeta.operators.series import monthly_average, pct_change, timed_quotes
 from brickbeta.storage.scratch import checkpoint
@@ -87,8 +94,9 @@ def levels_beside_changes(pairs: DataFrame) -> DataFrame:
     return min_observations(correlations)
 
 
-def rolling(pairs: DataFrame, window_months: int = 36) -> DataFrame:
+def rolling(prices: DataFrame, index: DataFrame, window_months: int = 36) -> DataFrame:
     """For each pair, the correlation over the trailing calendar months that end with it."""
+    pairs = bridged_pairs(spread(monthly_average(prices), "ticker"), index)
     trailing = Window.partitionBy("ticker").orderBy("month_no").rangeBetween(1 - window_months, Window.currentRow)
     correlations = pairs.withColumn("month_no", month_number("month")).select(
         "ticker",
@@ -161,7 +169,7 @@ def by_series_and_vintage(prices: DataFrame, releases: DataFrame) -> DataFrame:
         .groupBy("series_name", month_start("record_date").alias("month"))
         .agg(F.min_by("index_value", publication).alias("first"), F.max_by("index_value", publication).alias("latest"))
     )
-    monthly = drop_incomplete(monthly_average(prices), ["avg_close"]).repartition("ticker")
+    monthly = spread(drop_incomplete(monthly_average(prices), ["avg_close"]), "ticker")
     aligned = monthly.join(broadcast_if_small(vintages), "month")
     # Both vintages cover the same months, so they share one window and part only afterwards.
     names = {"avg_close": "asset_change", "first": "first_change", "latest": "latest_change"}

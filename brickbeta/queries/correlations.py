@@ -136,7 +136,8 @@ def level_versus_change_correlations(spark: SparkSession, data_dir: str) -> Data
 
 def rolling_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how each asset's correlation drifts over trailing three-year windows."""
-    return label_months(variants.rolling(_pairs(Tables(spark, data_dir))))
+    tables = Tables(spark, data_dir)
+    return label_months(variants.rolling(tables.prices, tables.index))
 
 
 def horizon_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Restoring a folder of text files from a table of archived lines."""
+"""Archiving a folder of text files as a table of lines, and restoring it.
+
+An archive keeps a delivery exactly as it came, in a few compressed files that the audits can query.
+"""
 
 import posixpath
 import shutil
@@ -12,16 +15,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brickbeta.operators.lookups import join_lookup
+from brickbeta.sources.deliveries import FolderDelivery
 from brickbeta.sources.file_names import ESCAPED_NAMES_MARKER, escape_name
 from brickbeta.storage.paths import OwnFolder, SharedPath
-from brickbeta.storage.scratch import scratch_folder
+from brickbeta.storage.scratch import checkpoint, scratch_folder
 
 FIRST_PIECE_LINES = 20_000
 
 
+def archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a folder's files as ``file_name``, ``line_no`` from 1, and ``line_text``.
+
+    A large file is read in many splits. Its lines are numbered from the sizes of those, not by sorting the file.
+    """
+    lines = checkpoint(FolderDelivery(spark, folder).lines().select("file_name", "line_no.*", "line_text"))
+    split = ["file_name", "split_start"]
+    splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id"))
+    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = splits.select(*split, (last_line_no - F.col("last_row_id")).alias("shift"))
+    line_no = F.col("row_id") + F.col("shift")
+    return join_lookup(lines, shifts, split).select("file_name", line_no.alias("line_no"), "line_text")
+
+
 def unpack_archive(lines: DataFrame, first_piece_lines: int = FIRST_PIECE_LINES) -> str:
     """Write one file per ``file_name``, in ``line_no`` order, into a new shared folder and return its path.
 

@@ -9,14 +9,14 @@ import pytest
 from brickbeta.errors import MissingInputError
 from brickbeta.plans.file_audits import admit_standard_files, rejected_lines
 from brickbeta.plans.ingest import combine_price_files, consolidate_prices, load_combined_csv, load_feed
-from brickbeta.sources.archive import unpack_archive
+from brickbeta.sources.archive import archive_folder, unpack_archive
 from brickbeta.sources.deliveries import ArchivedDelivery, FolderDelivery
 from brickbeta.sources.feed import read_feed, split_mixed_feed
 from brickbeta.sources.housing import read_macro_index
 from brickbeta.sources.price_files import parse_closes, read_price_lines, scan_csv_inferred, scan_price_files
 from brickbeta.sources.tables import Tables
 from brickbeta.storage.catalog import Database
-from tests.support import HEADER, archive_of, assert_rows, day, lines_in, settings, write_files
+from tests.support import HEADER, archive_of, archived_lines, assert_rows, day, lines_in, settings, write_files
 
 ROW = "2000-01-03,9,10,11,8,9.5,100"
 TYPED_ROW = (day("2000-01-03"), 9.0, 10.0, 11.0, 8.0, 9.5, 100)
@@ -35,6 +35,12 @@ def test_unpacking_restores_every_file_byte_for_byte(spark, awkward_tables):
     assert restored == expected
 
 
+def test_archiving_numbers_lines_across_splits(spark, tmp_path):
+    files = {"long.csv": [f"line {n % 7}\r" for n in range(1000)], "^short .txt": ["", "b"]}
+    with settings(spark, TINY_SPLITS):
+        assert_rows(archive_folder(spark, write_files(tmp_path, files)), archived_lines(files))
+
+
 @pytest.mark.parametrize("whole_file_bytes", [0, 2100])
 def test_split_files_give_the_same_rows_as_the_archive(spark, awkward_tables, whole_file_bytes):
     lines = Tables(spark, awkward_tables).price_file_lines

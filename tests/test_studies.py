@@ -114,9 +114,11 @@ def test_the_index_commands_chain(spark, price_folder, index_file, tmp_path):
     assert "2000-01-01,Housing Index,36,100.0" in lines_in(tmp_path / "chart")
 
 
-def test_a_named_query_writes_parquet(spark, awkward_tables, tmp_path):
-    assert run("query", "delivery_counts", awkward_tables, "--output", tmp_path) == 0
-    assert spark.read.parquet(str(tmp_path)).count() == 3
+def test_a_folder_can_be_archived_and_audited(spark, price_folder, tmp_path):
+    assert run("archive", price_folder, tmp_path / "price_file_lines.parquet") == 0
+    assert run("query", "check_file_headers", tmp_path, "--output", tmp_path / "report") == 0
+    report = spark.read.parquet(str(tmp_path / "report")).select("file_name", "status")
+    assert_rows(report, [(f"{ticker}.csv", "standard") for ticker in TICKERS])
 
 
 def test_bad_input_is_a_message_and_an_exit_status(spark, tmp_path, capsys):
