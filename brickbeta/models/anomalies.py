@@ -35,10 +35,10 @@ def score_quotes(prices: DataFrame, threshold: float = 8.0) -> DataFrame:
     quotes = timed_quotes(prices).withColumns({"day": F.to_date("quoted_at"), "adjustment": adjustment})
     days = _with_trusted_neighbours(_with_spikes(_daily_closes(quotes.where(is_valid)), threshold))
     # The day is part of the join key, so the quotes of a busy ticker spread over many tasks.
-    judged = quotes.join(days, ["ticker", "day"], "left")
+    compared = quotes.join(days, ["ticker", "day"], "left")
 
     score = F.abs(F.coalesce(_surprise("before"), _surprise("after"), F.lit(0.0)))
-    return judged.select(
+    return compared.select(
         "ticker",
         "quoted_at",
         "close_price",

@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickbeta.frames import empty_frame
 from brickbeta.functions.numeric import comparable
 from brickbeta.operators.histories import HistoryMatrix, to_matrix
-from brickbeta.operators.relational import empty_frame, spread
+from brickbeta.operators.relational import spread
 from brickbeta.storage.scratch import checkpoint
 
 SEED_VECTORS = 4096

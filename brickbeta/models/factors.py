@@ -5,13 +5,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brickbeta.frames import empty_frame, local_frame
 from brickbeta.functions.months import month_number
 from brickbeta.functions.numeric import clipped, finite
 from brickbeta.functions.text import code_point_sum
 from brickbeta.operators.histories import HistoryMatrix, pack_histories
 from brickbeta.operators.joins import join_on_month
 from brickbeta.operators.quantiles import exact_median
-from brickbeta.operators.relational import drop_incomplete, empty_frame, local_frame
+from brickbeta.operators.relational import drop_incomplete
 from brickbeta.operators.returns import RETURN, month_ends, with_returns
 from brickbeta.storage.scratch import checkpoint
 

@@ -7,10 +7,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickbeta.frames import empty_frame
 from brickbeta.functions.months import month_number, parse_month
 from brickbeta.functions.numeric import is_finite
 from brickbeta.models.climate import monthly_climate
-from brickbeta.operators.relational import empty_frame
 from brickbeta.storage.scratch import checkpoint
 
 FIRST_FORECAST_MONTH = "2010-01"

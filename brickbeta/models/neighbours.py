@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickbeta.defaults import TIE_DECIMALS
+from brickbeta.frames import empty_frame
 from brickbeta.functions.numeric import comparable
 from brickbeta.models.clusters import Clustering, closeness, fit_kmeans
 from brickbeta.operators.histories import HistoryMatrix, Rows, tickers, to_matrix
-from brickbeta.operators.relational import empty_frame, spread
+from brickbeta.operators.relational import spread
 from brickbeta.storage.scratch import checkpoint
 
 BLOCK_SIZE = 2048

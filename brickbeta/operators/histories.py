@@ -65,6 +65,7 @@ class HistoryMatrix:
 
     @classmethod
     def store(cls, histories: DataFrame) -> HistoryMatrix:
+        """Save packed histories, and find the months in which any has a value."""
         rows = checkpoint(histories)
         return cls(rows, np.sort(rows.select(F.explode("months")).distinct().toArrow()[0].to_numpy()))
 

@@ -47,8 +47,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .when(parse_double(field(2)).isNull(), "bad_price")
         .when(parse_date(field(0)).isNull(), "bad_date")
     )
-    judged = evaluate_once(with_fields(lines, limit=4), lines.columns, {"reason": reason})
-    return drop_incomplete(judged, ["reason"]).select("file_name", "line_no", "reason", "line_text")
+    checked = evaluate_once(with_fields(lines, limit=4), lines.columns, {"reason": reason})
+    return drop_incomplete(checked, ["reason"]).select("file_name", "line_no", "reason", "line_text")
 
 
 def header_report(delivery: ArchivedDelivery) -> DataFrame:

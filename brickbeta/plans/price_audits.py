@@ -113,41 +113,35 @@ def stale_runs(prices: DataFrame, min_days: int = MIN_STALE_DAYS) -> DataFrame:
     return runs.where(F.col("n_days") >= min_days).drop("run_no")
 
 
+def _monthly_sketches(prices: DataFrame) -> DataFrame:
+    traded = F.when(F.col("volume") > 0, F.col("volume"))
+    months = timed_quotes(prices).groupBy(month_start("quoted_at").alias("month"))
+    return months.agg(
+        F.count("*").alias("n_rows"),
+        F.count(traded).alias("n_volumes"),
+        # Hashing first makes an empty ticker count, which the sketch would skip as text.
+        F.hll_sketch_agg(F.xxhash64("ticker"), _DISTINCT_SKETCH_BITS).alias("assets"),
+        F.kll_sketch_agg_bigint(traded, _QUANTILE_SKETCH_SIZE).alias("volumes"),
+    )
+
+
 def market_activity(prices: DataFrame) -> DataFrame:
     """Rows, distinct assets and volume percentiles per month, per year and overall.
 
     The quotes are sketched once, by month. Years and the total merge those sketches.
     """
-    traded = F.when(F.col("volume") > 0, F.col("volume"))
-    months = (
-        timed_quotes(prices)
-        .groupBy(month_start("quoted_at").alias("month"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count(traded).alias("n_volumes"),
-            # Hashing first makes an empty ticker count, which the sketch would skip as text.
-            F.hll_sketch_agg(F.xxhash64("ticker"), _DISTINCT_SKETCH_BITS).alias("assets"),
-            F.kll_sketch_agg_bigint(traded, _QUANTILE_SKETCH_SIZE).alias("volumes"),
-        )
-    )
-    periods = (
-        months.withColumn("year", F.date_format("month", "yyyy"))
-        .rollup("year", "month")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_volumes").alias("n_volumes"),
-            F.hll_union_agg("assets").alias("assets"),
-            F.kll_merge_agg_bigint("volumes", _QUANTILE_SKETCH_SIZE).alias("volumes"),
-        )
-    )
 
     def volume_at(share: float) -> Column:
-        return F.when(F.col("n_volumes") > 0, F.kll_sketch_get_quantile_bigint("volumes", F.lit(share)))
-
-    return periods.where(F.col("n_rows") > 0).select(
-        F.coalesce(month_label("month"), "year", F.lit("all")).alias("period_name"),
-        "n_rows",
-        F.hll_sketch_estimate("assets").alias("approx_assets"),
-        volume_at(0.5).alias("volume_p50"),
-        volume_at(0.99).alias("volume_p99"),
-    )
+        volumes = F.kll_merge_agg_bigint("volumes", _QUANTILE_SKETCH_SIZE)
+        return F.when(F.sum("n_volumes") > 0, F.kll_sketch_get_quantile_bigint(volumes, F.lit(share)))
+
+    figures = {
+        "n_rows": F.sum("n_rows"),
+        "approx_assets": F.hll_sketch_estimate(F.hll_union_agg("assets")),
+        "volume_p50": volume_at(0.5),
+        "volume_p99": volume_at(0.99),
+    }
+    months = _monthly_sketches(prices).withColumn("year", F.date_format("month", "yyyy"))
+    periods = months.rollup("year", "month").agg(*(figure.alias(name) for name, figure in figures.items()))
+    period_name = F.coalesce(month_label("month"), "year", F.lit("all"))
+    return periods.where(F.col("n_rows") > 0).select(period_name.alias("period_name"), *figures)

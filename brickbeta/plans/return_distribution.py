@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickbeta.defaults import FENCE_FACTOR, QUARTILE_ERROR
+from brickbeta.frames import local_frame
 from brickbeta.functions.numeric import comparable
 from brickbeta.operators.ordering import sorted_blocks, with_running_sum
 from brickbeta.operators.outliers import estimated_quartiles, iqr_fences, with_fences
 from brickbeta.operators.quantiles import exact_quantiles
-from brickbeta.operators.relational import local_frame
 from brickbeta.operators.returns import RETURN
 from brickbeta.storage.scratch import checkpoint
 

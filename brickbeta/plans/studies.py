@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from brickbeta.defaults import BASE_MONTH, FENCE_FACTOR, MIN_PAIRS
 from brickbeta.errors import MissingBaseMonthError
+from brickbeta.frames import local_frame
 from brickbeta.functions.months import month_label
-from brickbeta.operators.relational import local_frame
 from brickbeta.plans.correlation import table_stages
 from brickbeta.plans.ingest import combine_price_files
 from brickbeta.plans.market_index import file_prices, write_comparison, write_market_index, write_returns

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brickbeta import schemas
 from brickbeta.defaults import ADJUSTED_INDEX_FILE, QUARTILE_ERROR
 from brickbeta.errors import MissingBaseMonthError
-from brickbeta.operators.relational import empty_frame
+from brickbeta.frames import empty_frame
 from brickbeta.operators.returns import monthly_returns
 from brickbeta.operators.series import label_months
 from brickbeta.plans import index_variants, market_index, return_distribution

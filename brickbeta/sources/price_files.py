@@ -20,6 +20,7 @@ PARSERS: dict[str, Callable[[Column], Column]] = {
 
 
 def is_csv_file() -> Column:
+    """The condition that leaves backups and notes out of a delivery."""
     return F.col("file_name").endswith(".csv")
 
 

@@ -43,9 +43,11 @@ class Database:
         return cls(spark, name, location)
 
     def qualified(self, table: str) -> str:
+        """A table's full name, quoted for SQL."""
         return f"{_identifier(self.name)}.{_identifier(table)}"
 
     def path(self, table: str) -> str:
+        """The folder of a table."""
         return f"{self.location}/{table}"
 
     def declare(self, table: str, schema: str | None = None, path: str | None = None) -> None:
@@ -56,6 +58,7 @@ class Database:
         self.spark.catalog.refreshTable(name)
 
     def read(self, table: str) -> DataFrame:
+        """The rows of a table, which this or an earlier session may have written."""
         self.declare(table)
         return self.spark.table(self.qualified(table))
 

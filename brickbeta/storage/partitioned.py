@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brickbeta.operators.relational import empty_frame
+from brickbeta.frames import empty_frame
 from brickbeta.storage.paths import OwnFolder, SharedPath
 from brickbeta.storage.sinks import write_parquet
 

@@ -2,6 +2,7 @@
 
 import math
 import threading
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from brickbeta.operators.relational import empty_frame
+from brickbeta.frames import empty_frame
 from brickbeta.storage.partitioned import PartitionedTable
 from brickbeta.storage.paths import SharedPath
 from brickbeta.storage.scratch import Checkpoint, scratch_folder, scratch_scope
@@ -26,7 +27,7 @@ _STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
-class StreamJob:
+class StreamJob(ABC):
     """A streaming job that keeps its tables and its progress in one folder. Start it on the same folder to resume.
 
     With an ``interval`` such as ``"1 minute"`` the job runs until stopped; without, until it has caught up.
@@ -36,7 +37,16 @@ class StreamJob:
     folder: str
     interval: str | None = None
 
+    @abstractmethod
+    def start(self, *inputs: DataFrame) -> StreamingQuery:
+        """Start or resume the job on its input streams."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has stored so far."""
+
     def path(self, table: str) -> str:
+        """Where one of the job's tables lies."""
         return f"{self.folder}/{table}"
 
     def append(self, rows: DataFrame, table: str) -> StreamingQuery:
@@ -96,8 +106,9 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
 
 
 def files_per_batch(n_files: int, n_batches: int = REPLAY_BATCHES) -> int:
-    """How many files a batch takes so that all are read in the given number of batches."""
-    return max(math.ceil(n_files / n_batches), 1)
+    """How many files a batch takes, so that there are about ``n_batches`` and no fewer."""
+    size = math.ceil(n_files / n_batches)
+    return max(size if size * (n_batches - 1) < n_files else size - 1, 1)
 
 
 def replay(table: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:

@@ -76,7 +76,7 @@ class UpdateLateness(StreamJob):
 class OutlierAlerts(StreamJob):
     """Appends an alert for each update whose move since the last stored month-end breaks the historical fences.
 
-    The month-ends and fences are saved at the first start, so a resumed job judges by the same ones.
+    The month-ends and fences are saved at the first start, so a resumed job uses the same ones.
     """
 
     def start(self, updates: DataFrame, history: DataFrame, k: float = FENCE_FACTOR) -> StreamingQuery:

@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql.types import StructType
 
 from brickbeta import schemas
+from brickbeta.frames import local_frame
 from brickbeta.operators import lookups, ordering, quantiles
-from brickbeta.operators.relational import local_frame
 
 NAN, INF = math.nan, math.inf
 HEADER = "Date,Adj Close,Close,High,Low,Open,Volume"

@@ -126,6 +126,6 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark,
     job = prices.MonthlyMeans(spark, str(tmp_path))
     query = job.start(replay(quotes))
     query.awaitTermination()
-    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) > 1
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) >= 3
     assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.getAll == before
