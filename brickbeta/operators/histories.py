@@ -83,10 +83,10 @@ class HistoryMatrix:
                 yield pa.record_batch({"i": i, "j": j, "amount": subtotal.ravel()})
 
         cells = self.rows.select("months", "values").mapInArrow(partial_sum, "i bigint, j bigint, amount double")
-        i, j, amount = (column.to_numpy() for column in cells.groupBy("i", "j").sum("amount").toArrow().columns)
-        result = np.zeros((i.max() + 1, j.max() + 1))
-        result[i, j] = amount
-        return result
+        sums = cells.repartition("i").groupBy("i", "j").agg(F.sum("amount").alias("amount"))
+        in_order = F.sort_array(F.collect_list(F.struct("j", "amount")))
+        matrix = sums.groupBy("i").agg(in_order["amount"].alias("row")).toArrow().sort_by("i")
+        return flat(matrix, "row").reshape(len(matrix), -1)
 
     def derive(
         self,

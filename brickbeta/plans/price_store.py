@@ -1,4 +1,8 @@
-"""Keeping stored prices, and the results derived from them, up to date."""
+"""Keeping stored prices, and the results derived from them, up to date.
+
+The ``refresh_`` jobs take one batch of updates and prices that hold all earlier batches. Whether the prices already
+hold this batch too makes no difference, so a refresh may run before or after the merge.
+"""
 
 from collections.abc import Sequence
 
@@ -88,7 +92,7 @@ def _updated_closes(prices: DataFrame, updates: DataFrame, scope: Sequence[str])
         return quotes.select(*QUOTE_KEY, month_start("quoted_at").alias("month"), "close_price", *extra)
 
     winners = checkpoint(closes(winning_updates(updates), "is_delete"))
-    touched = winners.select(*scope).distinct()
+    touched = checkpoint(winners.select(*scope).distinct())
     old = join_lookup(closes(timed_quotes(prices)), touched, scope, "left_semi")
     kept = join_lookup(old, winners.select(*QUOTE_KEY), QUOTE_KEY, "left_anti")
     return touched, kept.unionByName(winners.where(~F.col("is_delete")).drop("is_delete"))
@@ -99,7 +103,8 @@ def refresh_monthly_means(prices: DataFrame, updates: DataFrame, table: Partitio
     key = list(table.key)
     touched, closes = _updated_closes(prices, updates, key)
     fresh = touched.join(monthly_average(closes), key, "left").withColumn("is_gone", F.col("n_prices").isNull())
-    old = table.read().select(*key, F.col("avg_close").alias("old_avg_close"), F.lit(True).alias("was_stored"))
+    old = join_lookup(table.read(), touched, key, "left_semi")
+    old = old.select(*key, F.col("avg_close").alias("old_avg_close"), F.lit(True).alias("was_stored"))
     changes = checkpoint(fresh.join(old, key, "left").where(F.col("was_stored") | ~F.col("is_gone")))
     table.merge(changes, delete_flag="is_gone")
     kind = F.when(F.col("is_gone"), "deleted").when(F.col("was_stored"), "updated").otherwise("inserted")

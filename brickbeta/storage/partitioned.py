@@ -101,10 +101,11 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, path: str) -> None:
         column = self.partitioning.column
-        stored = rows.to(StructType.fromDDL(self.schema))
-        # Rebalancing merges small partitions into few files and splits a large one over many tasks.
-        balanced = stored.withColumn(column, F.expr(self.partitioning.expression)).hint("rebalance", column)
-        write_parquet(balanced.sortWithinPartitions(column, *self.key), path, column)
+        stored = rows.to(StructType.fromDDL(self.schema)).withColumn(column, F.expr(self.partitioning.expression))
+        # A range sort splits a crowded partition evenly, writes few files, and keeps each asset's rows together.
+        # Ordering equal keys by the task that they come from lets it split a flood of copies too.
+        ordered = stored.withColumn("origin", F.spark_partition_id()).orderBy(column, *self.key, "origin")
+        write_parquet(ordered.drop("origin"), path, column)
 
     def _publish(self, pending: SharedPath) -> None:
         column = self.partitioning.column

@@ -72,6 +72,11 @@ class MonthlyMeans(StreamJob):
         return self.table.read()
 
 
+def _two_newest_month_ends(quotes: DataFrame) -> DataFrame:
+    recency = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("month")))
+    return month_end_value(quotes).withColumn("recency", recency).where(F.col("recency") <= 2)
+
+
 class LatestReturns(StreamJob):
     """Keeps a board of each ticker's newest price and its return since the month-end before.
 
@@ -88,7 +93,7 @@ class LatestReturns(StreamJob):
         return PartitionedTable(self.spark, self.path("latest_returns"), schema, ("ticker",), by_hash("ticker"))
 
     def start(self, quotes: DataFrame) -> StreamingQuery:
-        return self.for_each_batch(clean_prices(quotes), self._fold_in, reduce=month_end_value)
+        return self.for_each_batch(clean_prices(quotes), self._fold_in, reduce=_two_newest_month_ends)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("prev_last_quoted_at")
@@ -100,9 +105,8 @@ class LatestReturns(StreamJob):
             .union(stored.select("ticker", "last_quoted_at", "price"))
             .union(drop_incomplete(stored, ["prev_price"]).select("ticker", "prev_last_quoted_at", "prev_price"))
         )
-        months = with_previous(with_returns(month_end_value(points.repartition("ticker"))), ["last_quoted_at"])
-        is_newest = F.lead("month").over(Window.partitionBy("ticker").orderBy("month")).isNull()
-        self.table.merge(checkpoint(months.withColumn("is_newest", is_newest).where("is_newest")))
+        months = with_previous(with_returns(_two_newest_month_ends(points.repartition("ticker"))), ["last_quoted_at"])
+        self.table.merge(checkpoint(months.where(F.col("recency") == 1)))
 
 
 class FeedCorrelations(StreamJob):

@@ -115,7 +115,9 @@ def replay(table: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of a stored table as a stream of several batches, to backfill a streaming job."""
     spark = table.sparkSession
     landing = scratch_folder(spark, "landing")
-    table.write.mode("append").option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(landing)
+    # With two or more files to a batch, the batches come out about even.
+    rows_per_file = math.ceil(table.count() / (2 * n_batches))
+    table.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(landing)
     n_files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch(n_files, n_batches))
     return reader.parquet(landing)
