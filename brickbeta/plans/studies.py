@@ -1,12 +1,10 @@
 """The two studies from raw files to results, each under one entry point that resumes after a stop.
 
-Call one again with the same arguments to go on: finished stages are kept, and an unfinished one is replaced. If the
-input or a parameter has changed since, the study starts over.
+Call one again with the same arguments to go on: finished stages are kept, and an unfinished one is replaced. If an
+input or a parameter has changed since, the study goes back to the first stage that uses it.
 """
 
 import logging
-from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ from brickbeta.plans.ingest import combine_price_files
 from brickbeta.plans.market_index import file_prices, write_comparison, write_market_index, write_returns
 from brickbeta.sources.deliveries import FolderDelivery
 from brickbeta.storage.catalog import Database, create_price_table, materialize
-from brickbeta.storage.stages import StageChain, fingerprint
+from brickbeta.storage.stages import Figures, Stage, fingerprint, run_stages
 
 log = logging.getLogger(__name__)
 
@@ -35,21 +33,28 @@ def relational_study(
     database = Database.open(spark, output)
     steps = table_stages(index, min_obs)
 
-    def load_prices() -> dict[str, Any]:
+    def load_prices() -> Figures:
         combined = combine_price_files(spark, price_folder, f"{output}/combined_csv")
         create_price_table(database, "prices")
         return {"n_rows": database.insert(combined, "prices", replace=True).count()}
 
-    def derive(source: str, table: str) -> dict[str, Any]:
-        return {"n_rows": materialize(steps[table](database.read(source)), database, table).count()}
+    def derived(table: str, source: str, depends_on: object = None) -> Stage:
+        def build() -> Figures:
+            return {"n_rows": materialize(steps[table](database.read(source)), database, table).count()}
 
-    builds = {"prices": load_prices}
-    builds |= {table: partial(derive, source, table) for source, table in zip(["prices", *steps], steps)}
-    chain = StageChain(spark, prices=_files_at(spark, price_folder), index=fingerprint(index), min_obs=min_obs)
+        return Stage(table, build, depends_on)
+
+    stages = [
+        Stage("prices", load_prices, depends_on=_files_at(spark, price_folder)),
+        derived("monthly_means", source="prices"),
+        derived("joined", source="monthly_means", depends_on=fingerprint(index)),
+        derived("changes", source="joined"),
+        derived("correlations", source="changes", depends_on=min_obs),
+    ]
     entries = []
-    for step_no, (stage, build) in enumerate(builds.items()):
-        entries.append({"step_no": step_no, "stage": stage, **chain.run(stage, database.path(stage), build)})
-        database.declare(stage)
+    for stage, figures in zip(stages, run_stages(spark, output, stages)):
+        database.declare(stage.name)
+        entries.append({"step_no": len(entries), "stage": stage.name, **figures})
     return local_frame(spark, entries, _RELATIONAL_LOG)
 
 
@@ -66,26 +71,34 @@ def index_study(
     A stage that lacks the base month is reported and left unwritten, as are those after it.
     """
     returns, market, comparison = (f"{output}/{stage}" for stage in ("returns", "market_index", "comparison"))
-    builds = {
-        "returns": lambda: _extent(write_returns(file_prices(FolderDelivery(spark, price_folder)), returns, k)),
-        "market_index": lambda: _extent(write_market_index(spark, returns, market, base)),
-        "comparison": lambda: _extent(write_comparison(spark, market, index_file, comparison, base)),
-    }
-    entries = {stage: {"step_no": step_no, "stage": stage, "n_rows": 0} for step_no, stage in enumerate(builds, 1)}
-    chain = StageChain(spark, prices=_files_at(spark, price_folder), index=_files_at(spark, index_file), base=base, k=k)
-    for stage, build in builds.items():
-        try:
-            entries[stage] |= chain.run(stage, f"{output}/{stage}", build)
-        except MissingBaseMonthError as error:
-            log.warning("Stage %s was not written. %s", stage, error)
-            break
-    return local_frame(spark, list(entries.values()), _INDEX_LOG)
+
+    def clean_returns() -> Figures:
+        return _extent(write_returns(file_prices(FolderDelivery(spark, price_folder)), returns, k))
+
+    def build_index() -> Figures:
+        return _extent(write_market_index(spark, returns, market, base))
+
+    def compare() -> Figures:
+        return _extent(write_comparison(spark, market, index_file, comparison, base))
+
+    stages = [
+        Stage("returns", clean_returns, depends_on=[_files_at(spark, price_folder), k]),
+        Stage("market_index", build_index, depends_on=base),
+        Stage("comparison", compare, depends_on=_files_at(spark, index_file)),
+    ]
+    entries = [{"step_no": step_no, "stage": stage.name, "n_rows": 0} for step_no, stage in enumerate(stages, 1)]
+    try:
+        for entry, figures in zip(entries, run_stages(spark, output, stages)):
+            entry.update(figures)
+    except MissingBaseMonthError as error:
+        log.warning("The study ends early. %s", error)
+    return local_frame(spark, entries, _INDEX_LOG)
 
 
 def _files_at(spark: SparkSession, path: str) -> str:
     return fingerprint(FolderDelivery(spark, path).listing())
 
 
-def _extent(stage: DataFrame) -> dict[str, Any]:
+def _extent(stage: DataFrame) -> Figures:
     first, last = month_label(F.min("month")).alias("first_month"), month_label(F.max("month")).alias("last_month")
     return stage.agg(F.count("*").alias("n_rows"), first, last).first().asDict()

@@ -29,7 +29,8 @@ def _unescaped(name: Column) -> Column:
 
 def has_escaped_names(spark: SparkSession, folder: str) -> bool:
     """Whether a folder was restored from an archive, and so holds escaped names."""
-    return (SharedPath(spark, folder) / ESCAPED_NAMES_MARKER).exists()
+    path = SharedPath(spark, folder)
+    return path.is_folder() and (path / ESCAPED_NAMES_MARKER).exists()
 
 
 def source_file_name(escaped: bool = False) -> Column:

@@ -33,6 +33,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._file_system.isDirectory(self._path)
+
     def is_complete(self) -> bool:
         """Whether a Spark job wrote this folder to the end."""
         return (self / "_SUCCESS").exists()

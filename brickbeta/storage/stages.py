@@ -4,7 +4,8 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,42 +17,51 @@ log = logging.getLogger(__name__)
 
 RECEIPT = "_RECEIPT"
 
+Figures = dict[str, Any]
+
+
+@dataclass(frozen=True)
+class Stage:
+    """One step of a chain.
+
+    ``build`` replaces the folder of this name and returns figures about it. ``depends_on`` holds the parameters and
+    the fingerprints of the inputs that the stage uses besides the stage before it.
+    """
+
+    name: str
+    build: Callable[[], Figures]
+    depends_on: Any = None
+
 
 def fingerprint(df: DataFrame) -> str:
     """A short text that changes when the rows do, whatever their order."""
     return str(df.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
 
 
-class StageChain:
-    """Runs stages in turn and skips those that an earlier run finished.
+def run_stages(spark: SparkSession, output: str, stages: Iterable[Stage]) -> Iterator[Figures]:
+    """Run stages in turn under an output folder and yield their figures, skipping those that are finished.
 
-    A stage is finished when its folder is complete and holds a receipt that names the very run of the stage before
-    it. Redoing one stage thus redoes everything downstream. The first stage names the ``settings`` instead, which
-    should include a fingerprint of every input.
+    A stage is finished when its folder is complete and holds a receipt that names the same dependencies and the very
+    same run of the stage before it. Redoing one stage thus redoes everything after it.
     """
-
-    def __init__(self, spark: SparkSession, **settings: Any):
-        self._spark = spark
-        self._upstream = json.dumps(settings, sort_keys=True)
-
-    def run(self, stage: str, path: str, build: Callable[[], dict[str, Any]]) -> dict[str, Any]:
-        """Return the figures of a stage. ``build`` replaces the stage's folder and returns them."""
-        folder = SharedPath(self._spark, path)
-        receipt = self._valid_receipt(folder)
-        if receipt:
-            log.info("Stage %s is kept from an earlier run, where it took %.2f s", stage, receipt["seconds"])
+    previous_run = None
+    for stage in stages:
+        folder = SharedPath(spark, output) / stage.name
+        inputs = json.dumps([previous_run, stage.depends_on])
+        receipt = _read_receipt(folder)
+        if receipt and receipt["inputs"] == inputs:
+            log.info("Stage %s is kept from an earlier run, where it took %.2f s", stage.name, receipt["seconds"])
         else:
             started = time.perf_counter()
-            figures = build()
+            figures = stage.build()
             seconds = time.perf_counter() - started
-            receipt = {"upstream": self._upstream, "run": uuid.uuid4().hex, "seconds": seconds, "figures": figures}
+            receipt = {"inputs": inputs, "run": uuid.uuid4().hex, "seconds": seconds, "figures": figures}
             (folder / RECEIPT).write_text(json.dumps(receipt))
-            log.info("Stage %s took %.2f s: %s", stage, seconds, figures)
-        self._upstream = receipt["run"]
-        return receipt["figures"]
-
-    def _valid_receipt(self, folder: SharedPath) -> dict[str, Any] | None:
-        if not (folder.is_complete() and (folder / RECEIPT).exists()):
-            return None
-        receipt = json.loads((folder / RECEIPT).read_text())
-        return receipt if receipt["upstream"] == self._upstream else None
+            log.info("Stage %s took %.2f s: %s", stage.name, seconds, figures)
+        previous_run = receipt["run"]
+        yield receipt["figures"]
+
+
+def _read_receipt(folder: SharedPath) -> dict[str, Any] | None:
+    is_vouched_for = folder.is_complete() and (folder / RECEIPT).exists()
+    return json.loads((folder / RECEIPT).read_text()) if is_vouched_for else None

@@ -1,5 +1,7 @@
 """Streaming jobs end up with the batch result, however rows are ordered and wherever the job is stopped."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +13,7 @@ from brickbeta.storage.partitioned import PartitionedTable
 from brickbeta.streaming import prices, updates
 from brickbeta.streaming.runtime import replay
 from tests.awkward_tables import MONTHS, walk
-from tests.support import HEADER, assert_rows, day, frame, run_sql, settings, stop_at_call, update, write_files
+from tests.support import HEADER, assert_rows, day, frame, quote, run_sql, settings, stop_at_call, update, write_files
 
 
 @pytest.fixture(autouse=True)
@@ -74,6 +76,22 @@ def test_a_deleted_quote_comes_back_only_with_a_newer_update(spark, tmp_path):
         assert_rows(job.result().select("update_id"), alive)
 
 
+def test_a_job_with_an_interval_keeps_running_and_piles_up_no_scratch(spark, tmp_path):
+    landing = Landing(frame(spark, [], schemas.PRICES), tmp_path / "landing")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("brickbeta-checkpoint-*"))
+    job = prices.MonthlyMeans(spark, str(tmp_path / "job"), interval="100 milliseconds")
+    query = job.start(landing.stream)
+    try:
+        for price, mean in [(1, 1.0), (3, 2.0)]:
+            landing.deliver(frame(spark, [quote("A", "2000-01-03", price)], schemas.PRICES))
+            query.processAllAvailable()
+            assert_rows(job.result().select("avg_close"), [(mean,)])
+    finally:
+        query.stop()
+    assert set(scratch.glob("brickbeta-checkpoint-*")) == before
+
+
 def test_late_prices_and_restated_index_values_revise_correlations(spark, tmp_path):
     landing = Landing(frame(spark, [], schemas.FEED_LINES), tmp_path / "landing")
     job = prices.FeedCorrelations(spark, str(tmp_path / "job"))

@@ -71,12 +71,19 @@ def test_other_settings_redo_a_study_and_a_missing_base_is_reported(spark, price
     assert "base month 1980-01 is missing" in caplog.text
 
 
-def test_a_new_price_file_makes_a_study_start_over(spark, price_folder, index_file, tmp_path):
-    folder, output = shutil.copytree(price_folder, str(tmp_path / "prices")), str(tmp_path / "study")
+def test_changed_input_redoes_just_the_stages_that_use_it(spark, price_folder, index_file, tmp_path):
+    folder, output = shutil.copytree(price_folder, str(tmp_path / "prices")), tmp_path / "study"
     index = read_macro_index(spark, index_file)
-    before = relational_study(spark, folder, index, output).first().n_rows
+
+    def sizes(index):
+        return [row.n_rows for row in relational_study(spark, folder, index, str(output)).collect()]
+
+    assert sizes(index) == [600, 600, 600, 600, 3]
+    means = sorted((output / "monthly_means").iterdir())
+    assert sizes(index.where("year(month) = 2000")) == [600, 600, 36, 36, 0]
+    assert sorted((output / "monthly_means").iterdir()) == means
     write_files(tmp_path / "prices", {"NEW.csv": [HEADER, "2000-01-03,1,1,1,1,1,1"]})
-    assert relational_study(spark, folder, index, output).first().n_rows == before + 1
+    assert sizes(index) == [601, 601, 601, 601, 3]
 
 
 def run(*arguments):
@@ -125,7 +132,8 @@ def test_bad_input_is_a_message_and_an_exit_status(spark, tmp_path, capsys):
     assert run("build-index", tmp_path / "absent", tmp_path / "market") == 1
     assert run("correlate-feed", tmp_path / "absent", tmp_path / "report") == 1
     assert run("query", "absent", tmp_path) == 1
-    assert capsys.readouterr().err.count("absent") == 3
+    assert run("correlate-table", tmp_path / "absent", tmp_path / "index.csv") == 1
+    assert capsys.readouterr().err.count("absent") == 4
 
 
 @pytest.mark.parametrize("paths", [[], ["in"], ["in", "out", "more"]])
