@@ -1,6 +1,6 @@
 """Aggregate expressions. All have partial forms, so Spark combines rows before it shuffles them."""
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from brickbeta.defaults import MIN_DEVIATION
@@ -12,14 +12,22 @@ def varies(value: Column | str) -> Column:
     return finite(F.stddev_pop(value)) >= MIN_DEVIATION
 
 
-def pearson(x: Column | str, y: Column | str, over: WindowSpec | None = None) -> Column:
+def pearson(x: Column | str, y: Column | str) -> Column:
     """Pearson's correlation over complete pairs, or null where either side is constant.
 
     Spark's ``corr`` raises on a constant series under ANSI mode, and mistakes the rounding noise of a flat series
     for a signal. The moments used here are centred, so no digits are lost to a large mean.
     """
-    moments = (F.covar_pop(x, y), F.stddev_pop(x), F.stddev_pop(y))
-    covariance, sd_x, sd_y = moments if over is None else (moment.over(over) for moment in moments)
+    return pearson_from(**centred_moments(x, y))
+
+
+def centred_moments(x: Column | str, y: Column | str) -> dict[str, Column]:
+    """The aggregates that ``pearson_from`` takes."""
+    return {"covariance": F.covar_pop(x, y), "sd_x": F.stddev_pop(x), "sd_y": F.stddev_pop(y)}
+
+
+def pearson_from(covariance: Column, sd_x: Column, sd_y: Column) -> Column:
+    """The correlation that some moments give, or null where either side is constant."""
     return F.when((finite(sd_x) >= MIN_DEVIATION) & (finite(sd_y) >= MIN_DEVIATION), covariance / sd_x / sd_y)
 
 

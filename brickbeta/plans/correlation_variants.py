@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickbeta.defaults import MIN_DEVIATION
-from brickbeta.functions.aggregates import pearson
+from brickbeta.functions.aggregates import centred_moments, pearson, pearson_from
 from brickbeta.functions.months import month_number, month_start
 from brickbeta.functions.numeric import comparable, is_finite, safe_ratio
 from brickbeta.operators.correlation import (
@@ -98,13 +98,11 @@ def rolling(prices: DataFrame, index: DataFrame, window_months: int = 36) -> Dat
     """For each pair, the correlation over the trailing calendar months that end with it."""
     pairs = bridged_pairs(spread(monthly_average(prices), "ticker"), index)
     trailing = Window.partitionBy("ticker").orderBy("month_no").rangeBetween(1 - window_months, Window.currentRow)
-    correlations = pairs.withColumn("month_no", month_number("month")).select(
-        "ticker",
-        "month",
-        F.count("*").over(trailing).alias("n_months"),
-        pearson("asset_change", "index_change", over=trailing).alias("pearson_r"),
-    )
-    return min_observations(correlations)
+    # Spark computes a window aggregate anew wherever it is mentioned, so each is given a column first.
+    moments = centred_moments("asset_change", "index_change")
+    windows = {name: aggregate.over(trailing) for name, aggregate in {"n_months": F.count("*"), **moments}.items()}
+    months = min_observations(pairs.withColumn("month_no", month_number("month")).withColumns(windows))
+    return months.select("ticker", "month", "n_months", pearson_from(*map(F.col, moments)).alias("pearson_r"))
 
 
 def _period_means(rows: DataFrame, time: str, value: str, name: str, key: list[str]) -> DataFrame:
@@ -194,7 +192,8 @@ def quintile_backtest(prices: DataFrame, index: DataFrame, lookback_years: int =
         F.count(outcome).alias("n_outcomes"),
     )
     eligible = drop_undefined(min_observations(assets.where("trades_in_december")))
-    ordered = with_group_position(eligible, "formation_year", [comparable("pearson_r"), "ticker"], "place")
+    scored = eligible.withColumn("score", comparable("pearson_r"))
+    ordered = with_group_position(scored, "formation_year", ["score", "ticker"], "place")
     quintile = F.expr("5 * (place - 1) div group_size + 1").cast("int")
     return ordered.groupBy("formation_year", quintile.alias("quintile")).agg(
         F.count("*").alias("n_assets"),

@@ -16,7 +16,7 @@ from brickbeta.operators.lookups import join_lookup
 from brickbeta.operators.series import monthly_average, timed_quotes
 from brickbeta.plans.correlation import correlate_table
 from brickbeta.schemas import PRICE_COLUMNS, QUOTE_KEY, QUOTE_VALUES
-from brickbeta.storage.partitioned import PartitionedTable, by_hash, by_year
+from brickbeta.storage.partitioned import PartitionedTable, Partitioning, by_hash, by_year
 from brickbeta.storage.scratch import checkpoint
 from brickbeta.storage.sinks import write_parquet
 
@@ -26,9 +26,9 @@ def compacted_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, f"{schemas.PRICES}, n_copies bigint", QUOTE_KEY, by_year("quoted_at"))
 
 
-def updatable_table(spark: SparkSession, path: str) -> PartitionedTable:
+def updatable_table(spark: SparkSession, path: str, partitioning: Partitioning | None = None) -> PartitionedTable:
     """Prices that remember the update behind them. A deleted quote stays as a marker, so no older update revives it."""
-    return PartitionedTable(spark, path, schemas.PRICE_UPDATES, QUOTE_KEY, by_year("quoted_at"))
+    return PartitionedTable(spark, path, schemas.PRICE_UPDATES, QUOTE_KEY, partitioning or by_year("quoted_at"))
 
 
 def monthly_means_table(spark: SparkSession, path: str) -> PartitionedTable:

@@ -30,6 +30,11 @@ def by_year(time: str) -> Partitioning:
     return Partitioning("calendar_year", f"coalesce(year({time}), 0)")
 
 
+def by_month(time: str) -> Partitioning:
+    """One partition per calendar month, for tables so large that rewriting a year costs too much."""
+    return Partitioning("calendar_month", f"coalesce(year({time}) * 100 + month({time}), 0)")
+
+
 def by_hash(key: str, buckets: int = 8) -> Partitioning:
     """A fixed number of partitions, for tables whose key has no time."""
     return Partitioning("bucket", f"pmod(hash({key}), {buckets})")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from brickbeta import schemas
 from brickbeta.functions.months import month_start
 from brickbeta.functions.numeric import is_finite
 from brickbeta.operators.relational import drop_incomplete
 from brickbeta.operators.returns import with_returns
 from brickbeta.operators.series import clean_prices, month_end_value, timed_quotes, with_previous
 from brickbeta.plans.correlation import correlate_feed_months, feed_months
-from brickbeta.plans.price_store import correlations_table, upsert_correlations
+from brickbeta.plans.price_store import upsert_correlations
 from brickbeta.sources.feed import parse_feed
 from brickbeta.sources.file_names import has_escaped_names, source_file_name
 from brickbeta.sources.price_files import parse_closes
@@ -57,7 +58,7 @@ class MonthlyMeans(StreamJob):
     @property
     def table(self) -> PartitionedTable:
         schema = "ticker string, month date, n_prices bigint, avg_close double, last_quoted_at timestamp_ntz"
-        return PartitionedTable(self.spark, self.path("monthly_means"), schema, ("ticker", "month"), by_year("month"))
+        return self.keyed_table("monthly_means", schema, ("ticker", "month"), by_year("month"))
 
     def start(self, quotes: DataFrame) -> StreamingQuery:
         closes = timed_quotes(quotes).where(is_finite(F.col("close_price")))
@@ -90,7 +91,7 @@ class LatestReturns(StreamJob):
             "ticker string, last_quoted_at timestamp_ntz, price double, prev_month date, prev_price double, "
             "monthly_return_pct double, prev_last_quoted_at timestamp_ntz"
         )
-        return PartitionedTable(self.spark, self.path("latest_returns"), schema, ("ticker",), by_hash("ticker"))
+        return self.keyed_table("latest_returns", schema, ("ticker",), by_hash("ticker"))
 
     def start(self, quotes: DataFrame) -> StreamingQuery:
         return self.for_each_batch(clean_prices(quotes), self._fold_in, reduce=_two_newest_month_ends)
@@ -118,11 +119,11 @@ class FeedCorrelations(StreamJob):
     @property
     def months(self) -> PartitionedTable:
         schema = "ticker string, month date, avg_close double, index_value double"
-        return PartitionedTable(self.spark, self.path("feed_months"), schema, ("ticker", "month"), by_hash("ticker"))
+        return self.keyed_table("feed_months", schema, ("ticker", "month"), by_hash("ticker"))
 
     @property
     def table(self) -> PartitionedTable:
-        return correlations_table(self.spark, self.path("correlations"))
+        return self.keyed_table("correlations", schemas.CORRELATIONS, ("ticker",), by_hash("ticker"))
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         return self.for_each_batch(feed_months(parse_feed(lines)), self._revise)

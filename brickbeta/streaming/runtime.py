@@ -3,7 +3,7 @@
 import math
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brickbeta.frames import empty_frame
-from brickbeta.storage.partitioned import PartitionedTable
+from brickbeta.storage.partitioned import PartitionedTable, Partitioning
 from brickbeta.storage.paths import SharedPath
 from brickbeta.storage.scratch import Checkpoint, scratch_folder, scratch_scope
 
@@ -30,12 +30,15 @@ _STARTING = threading.Lock()
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its progress in one folder. Start it on the same folder to resume.
 
-    With an ``interval`` such as ``"1 minute"`` the job runs until stopped; without, until it has caught up.
+    With an ``interval`` such as ``"1 minute"`` the job runs until stopped; without, until it has caught up. A
+    batch rewrites the partitions that it touches, so give a job with a very large table a finer ``partitioning``
+    than its own, the same at every start.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    partitioning: Partitioning | None = None
 
     @abstractmethod
     def start(self, *inputs: DataFrame) -> StreamingQuery:
@@ -49,6 +52,10 @@ class StreamJob(ABC):
         """Where one of the job's tables lies."""
         return f"{self.folder}/{table}"
 
+    def keyed_table(self, name: str, schema: str, key: Sequence[str], partitioning: Partitioning) -> PartitionedTable:
+        """One of the job's updatable tables."""
+        return PartitionedTable(self.spark, self.path(name), schema, key, self.partitioning or partitioning)
+
     def append(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Append a stream to a Parquet table whose commit log shows each row exactly once."""
         return self._start(rows.writeStream.format("parquet").option("path", self.path(table)))

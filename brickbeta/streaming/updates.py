@@ -32,7 +32,7 @@ class CurrentQuotes(StreamJob):
     @property
     def table(self) -> PartitionedTable:
         schema = f"ticker string, quoted_at timestamp_ntz, update_id bigint, {QUOTE_VALUE_FIELDS}"
-        return PartitionedTable(self.spark, self.path("current_quotes"), schema, QUOTE_KEY, by_year("quoted_at"))
+        return self.keyed_table("current_quotes", schema, QUOTE_KEY, by_year("quoted_at"))
 
     def start(self, updates: DataFrame) -> StreamingQuery:
         return self.upsert(winning_updates(updates), self.table, delete_flag="is_delete")
@@ -50,7 +50,7 @@ class UpdateLateness(StreamJob):
             "issue_date date, n_updates bigint, n_deletes bigint, n_late bigint, n_early bigint, "
             "max_delay_seconds bigint"
         )
-        return PartitionedTable(self.spark, self.path("lateness"), schema, ("issue_date",), by_year("issue_date"))
+        return self.keyed_table("lateness", schema, ("issue_date",), by_year("issue_date"))
 
     def start(self, updates: DataFrame, late_after: datetime.timedelta = LATE_AFTER) -> StreamingQuery:
         delay = F.col("delay")

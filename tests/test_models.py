@@ -13,7 +13,7 @@ from brickbeta import schemas
 from brickbeta.models.anomalies import score_quotes
 from brickbeta.models.climate import market_regimes
 from brickbeta.models.clusters import cluster_assets, fit_kmeans
-from brickbeta.models.factors import impute_returns
+from brickbeta.models.factors import impute_returns, leading_factor
 from brickbeta.models.forecast import forecast_housing
 from brickbeta.models.neighbours import similar_assets
 from brickbeta.models.sectors import classify_sectors
@@ -95,6 +95,11 @@ def test_leading_factor_is_the_first_singular_vector(spark, folder):
     assert_rows(modelling.leading_return_factor(spark, folder).drop("n_returns"), expected)
 
 
+def test_an_asset_whose_returns_overflow_does_not_spoil_the_others(spark):
+    vectors = unit_return_vectors(prices_of(spark, {"A": walk(1)[:20], "HUGE": [5e-324, 1e308] * 10}))
+    assert_rows(leading_factor(vectors), [("A", 19, 1.0, 1.0)])
+
+
 def check_neighbours(found, vectors):
     similarity = (vectors @ vectors.T).mask(np.eye(len(vectors), dtype=bool), -9)
     fifth_best = dict(zip(vectors.index, np.sort(similarity, axis=1)[:, -5]))

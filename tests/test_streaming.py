@@ -9,7 +9,7 @@ from brickbeta import schemas
 from brickbeta.operators.series import label_months
 from brickbeta.queries import streams_sql
 from brickbeta.sources.tables import Tables
-from brickbeta.storage.partitioned import PartitionedTable
+from brickbeta.storage.partitioned import PartitionedTable, by_month
 from brickbeta.streaming import prices, updates
 from brickbeta.streaming.runtime import replay
 from tests.awkward_tables import MONTHS, walk
@@ -68,12 +68,13 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(spark, awkwar
 
 def test_a_deleted_quote_comes_back_only_with_a_newer_update(spark, tmp_path):
     landing = Landing(frame(spark, [], schemas.PRICE_UPDATES), tmp_path / "landing")
-    job = updates.CurrentQuotes(spark, str(tmp_path / "job"))
+    job = updates.CurrentQuotes(spark, str(tmp_path / "job"), partitioning=by_month("quoted_at"))
     for update_id, is_delete, alive in [(2, False, [(2,)]), (3, True, []), (1, False, []), (4, False, [(4,)])]:
         message = update(update_id, f"2015-01-0{update_id}", "A", "2014-12-31", 1, is_delete)
         landing.deliver(frame(spark, [message], schemas.PRICE_UPDATES))
         job.start(landing.stream).awaitTermination()
         assert_rows(job.result().select("update_id"), alive)
+    assert (tmp_path / "job" / "current_quotes" / "calendar_month=201412").exists()
 
 
 def test_a_job_with_an_interval_keeps_running_and_piles_up_no_scratch(spark, tmp_path):
