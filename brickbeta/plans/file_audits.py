@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from brickbeta.operators.relational import drop_incomplete, evaluate_once, union
 from brickbeta.schemas import PRICE_FILE_HEADER
 from brickbeta.sources.deliveries import ArchivedDelivery, Delivery
 from brickbeta.sources.lines import drop_malformed, field, with_fields
-from brickbeta.sources.price_files import header_names, is_csv_file
+from brickbeta.sources.price_files import header_names, is_csv_file, read_standard_files
 from brickbeta.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -73,17 +74,21 @@ def header_report(delivery: ArchivedDelivery) -> DataFrame:
     )
 
 
-def admit_standard_files(delivery: ArchivedDelivery) -> tuple[ArchivedDelivery, DataFrame]:
-    """Refuse, by name, the files that a reader of the standard layout would misread.
+class StrictScan(NamedTuple):
+    """The typed rows of the standard files, and the header report, which names every file that was refused."""
 
-    Returns the remaining files and the header report, which lists every refused file however many there are.
-    """
+    prices: DataFrame
+    report: DataFrame
+
+
+def strict_scan(delivery: ArchivedDelivery) -> StrictScan:
+    """Read a delivery under the standard layout, refusing by name the files that would be misread."""
     report = checkpoint(header_report(delivery))
     refused = report.where(F.col("status") != "standard").select("file_name")
-    names = [row.file_name for row in refused.orderBy("file_name").take(_NAMES_IN_MESSAGE)]
-    if names:
+    if names := [row.file_name for row in refused.orderBy("file_name").take(_NAMES_IN_MESSAGE)]:
         log.warning("Refused %d files without the standard header, beginning with %s", refused.count(), names)
-    return ArchivedDelivery(join_lookup(delivery.lines(), refused, ["file_name"], "left_anti")), report
+    admitted = join_lookup(delivery.lines(), refused, ["file_name"], "left_anti")
+    return StrictScan(read_standard_files(ArchivedDelivery(admitted)), report)
 
 
 def _type_mask(*types: str) -> int:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brickbeta.plans import file_audits, ingest, price_audits
 from brickbeta.sources.archive import unpack_archive
 from brickbeta.sources.deliveries import ArchivedDelivery, FolderDelivery
-from brickbeta.sources.price_files import parse_closes, scan_price_files
+from brickbeta.sources.price_files import parse_closes
 from brickbeta.sources.tables import Tables
 from brickbeta.storage.catalog import scratch_database
 from brickbeta.storage.scratch import scratch_folder
@@ -48,14 +48,12 @@ def split_mixed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold each price file's header against the standard layout, and name the files that a strict scan refuses."""
-    _, report = file_audits.admit_standard_files(ArchivedDelivery(Tables(spark, data_dir).price_file_lines))
-    return report
+    return file_audits.strict_scan(ArchivedDelivery(Tables(spark, data_dir).price_file_lines)).report
 
 
 def scan_standard_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the files with the standard header under the declared schema, keeping share classes apart."""
-    admitted, _ = file_audits.admit_standard_files(ArchivedDelivery(Tables(spark, data_dir).price_file_lines))
-    return scan_price_files(spark, unpack_archive(admitted.lines()))
+    return file_audits.strict_scan(ArchivedDelivery(Tables(spark, data_dir).price_file_lines)).prices
 
 
 def pool_price_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

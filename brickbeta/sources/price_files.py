@@ -66,12 +66,16 @@ def read_price_lines(spark: SparkSession, path: str, date_pos: int = 0, price_po
     return parse_closes(FolderDelivery(spark, path).lines(), date_pos, price_pos).drop("file_name", "line_no")
 
 
-def scan_price_files(spark: SparkSession, path: str, rule: str = "stem") -> DataFrame:
+def read_standard_files(delivery: Delivery, rule: str = "stem") -> DataFrame:
     """Read ``.csv`` files that must all have the standard header. The scan fails on any other file and names it."""
     is_standard = header_names() == F.lit(list(PRICE_FILE_HEADER.values()))
     refusal = F.raise_error(F.format_string("%s does not have the standard header: %s", "file_name", "header"))
-    ticker = F.when(is_standard, file_stem(F.col("file_name"), rule)).otherwise(refusal)
-    return read_named_columns(FolderDelivery(spark, path), ticker)
+    return read_named_columns(delivery, F.when(is_standard, file_stem(F.col("file_name"), rule)).otherwise(refusal))
+
+
+def scan_price_files(spark: SparkSession, path: str, rule: str = "stem") -> DataFrame:
+    """``read_standard_files`` over a folder or a glob."""
+    return read_standard_files(FolderDelivery(spark, path), rule)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, rule: str | None = None) -> DataFrame:

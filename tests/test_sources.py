@@ -7,7 +7,7 @@ from urllib.parse import unquote
 import pytest
 
 from brickbeta.errors import MissingInputError
-from brickbeta.plans.file_audits import admit_standard_files, rejected_lines
+from brickbeta.plans.file_audits import rejected_lines, strict_scan
 from brickbeta.plans.ingest import combine_price_files, consolidate_prices, load_combined_csv, load_feed
 from brickbeta.sources.archive import archive_folder, unpack_archive
 from brickbeta.sources.deliveries import ArchivedDelivery, FolderDelivery
@@ -79,9 +79,9 @@ def test_strict_scan_names_the_file_that_consolidation_reads_by_header(spark, tm
     assert_rows(consolidate_prices(FolderDelivery(spark, folder)), [("A", *TYPED_ROW), ("B", *TYPED_ROW)])
 
 
-def test_admission_refuses_files_by_name(spark, caplog):
-    admitted, _ = admit_standard_files(ArchivedDelivery(archive_of(spark, {"A.csv": [HEADER], "B.csv": SWAPPED})))
-    assert_rows(admitted.lines(), [("A.csv", 1, HEADER)])
+def test_a_strict_scan_of_an_archive_goes_on_without_the_files_that_it_refuses(spark, caplog):
+    scan = strict_scan(ArchivedDelivery(archive_of(spark, {"A.csv": [HEADER, ROW], "B.csv": SWAPPED})))
+    assert_rows(scan.prices, [("A", *TYPED_ROW)])
     assert "Refused 1 files" in caplog.text and "B.csv" in caplog.text
 
 
