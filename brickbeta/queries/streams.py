@@ -4,19 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brickbeta.operators.series import label_months
 from brickbeta.sources.archive import unpack_archive
-from brickbeta.sources.deliveries import FolderDelivery
 from brickbeta.sources.tables import Tables
 from brickbeta.storage.scratch import scratch_folder
 from brickbeta.streaming import prices, updates
-from brickbeta.streaming.runtime import files_per_batch, replay
+from brickbeta.streaming.runtime import replay
 
 
 def stream_ingest_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load price files into a table as they land in a folder, each exactly once, and summarise that table."""
-    folder = unpack_archive(Tables(spark, data_dir).price_file_lines)
-    batch_size = files_per_batch(FolderDelivery(spark, folder).listing().count())
     job = prices.PriceFileIngest(spark, scratch_folder(spark, "stream"))
-    job.start(prices.watch_price_folder(spark, folder, batch_size)).awaitTermination()
+    job.backfill(unpack_archive(Tables(spark, data_dir).price_file_lines))
     return job.yearly_summary()
 
 

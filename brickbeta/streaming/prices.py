@@ -1,5 +1,7 @@
 """Streams of price files, quotes and feed lines."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,12 +14,13 @@ from brickbeta.operators.returns import with_returns
 from brickbeta.operators.series import clean_prices, month_end_value, timed_quotes, with_previous
 from brickbeta.plans.correlation import correlate_feed_months, feed_months
 from brickbeta.plans.price_store import upsert_correlations
+from brickbeta.sources.deliveries import FolderDelivery
 from brickbeta.sources.feed import parse_feed
 from brickbeta.sources.file_names import has_escaped_names, source_file_name
 from brickbeta.sources.price_files import parse_closes
 from brickbeta.storage.partitioned import PartitionedTable, by_hash, by_year
 from brickbeta.storage.scratch import checkpoint
-from brickbeta.streaming.runtime import StreamJob
+from brickbeta.streaming.runtime import StreamJob, files_per_batch, session_defaults
 
 
 def watch_price_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 1000) -> DataFrame:
@@ -41,6 +44,14 @@ class PriceFileIngest(StreamJob):
     def result(self) -> DataFrame:
         return self.read_appended("closes", "ticker string, trade_date date, close_price double")
 
+    def backfill(self, folder: str) -> None:
+        """Ingest the files that already lie in a folder, in a few large batches."""
+        batch_size = files_per_batch(FolderDelivery(self.spark, folder).listing().count())
+        # Spark would otherwise start one task per file of a batch, just to look it up.
+        cores = self.spark.sparkContext.defaultParallelism
+        with session_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            replace(self, interval=None).start(watch_price_folder(self.spark, folder, batch_size)).awaitTermination()
+
     def yearly_summary(self) -> DataFrame:
         """What the table holds, per ticker and year."""
         years = self.result().groupBy("ticker", F.year("trade_date").alias("calendar_year"))

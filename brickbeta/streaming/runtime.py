@@ -3,7 +3,7 @@
 import math
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -87,21 +87,16 @@ class StreamJob(ABC):
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _STARTING, _stream_defaults(self.spark):
+        # State partitions are never coalesced, so Spark's default of 200 would swamp a small cluster.
+        one_per_core = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+        # A query copies the session's settings as it starts.
+        with _STARTING, session_defaults(self.spark, _STATE_SETTINGS | one_per_core):
             return writer.option("checkpointLocation", self.path("progress")).trigger(**trigger).start()
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, while a starting query takes its copy of them."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {
-        **_STATE_SETTINGS,
-        # State partitions are never coalesced, so Spark's default of 200 would swamp a small cluster.
-        "spark.sql.shuffle.partitions": cores,
-        # Spark would otherwise start one task per file of a batch, just to list it.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Fill in, for the length of a block, those of some settings that the session leaves open."""
     left_open = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in left_open.items():
         spark.conf.set(name, value)
