@@ -23,6 +23,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_CLUSTER_STATE_PARTITIONS = 200
 _STARTING = threading.Lock()
 
 
@@ -87,13 +88,18 @@ class StreamJob(ABC):
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # State partitions are never coalesced, so Spark's default of 200 would swamp a small cluster.
-        one_per_core = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": _state_partitions(self.spark)}
         # A query copies the session's settings as it starts.
-        with _STARTING, session_defaults(self.spark, _STATE_SETTINGS | one_per_core):
+        with _STARTING, session_defaults(self.spark, defaults):
             return writer.option("checkpointLocation", self.path("progress")).trigger(**trigger).start()
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. The number is fixed at a job's first start, when a cluster may have few executors up."""
+    context = spark.sparkContext
+    return max(context.defaultParallelism, 1 if context.master.startswith("local") else _MIN_CLUSTER_STATE_PARTITIONS)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
     """Fill in, for the length of a block, those of some settings that the session leaves open."""
