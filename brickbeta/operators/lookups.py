@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickbeta.storage.scratch import Checkpoint, checkpoint
+from brickbeta.storage.scratch import Checkpoint
 
 # A lookup is broadcast if it is tiny on disk, or within both of the larger limits.
 TINY_BYTES = 256 << 10
@@ -14,7 +14,6 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 ROWS_PER_SALT = 500_000
 HOT_KEY_SAMPLE = 0.001
-MAX_HOT_KEYS = 10_000
 
 
 def _store_and_measure(df: DataFrame) -> tuple[DataFrame, bool]:
@@ -39,24 +38,35 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Join rows in which one key may be very hot to a lookup that has few rows per key.
 
     A small lookup is broadcast. Otherwise the join shuffles, and each hot key is split over as many salts as its
-    size calls for; only the lookup rows of those keys are copied. ``how`` is inner or any left join.
+    size calls for; only the lookup rows of those keys are copied. Rows with a null key match nothing, so they are
+    spread over all tasks. ``how`` is inner or any left join.
     """
     keys = list(keys)
     stored, is_small = _store_and_measure(lookup)
     if is_small:
         return rows.join(F.broadcast(stored), keys, how)
-    hot, n_salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("n_salts", F.lit(1))
-    # The salt comes from the row's content, so a retried task sends each row where the first attempt did.
-    salted_rows = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
+    hot, n_salts = broadcast_if_small(_hot_keys(rows, keys)), F.coalesce("n_salts", F.lit(1))
+    has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    salt = F.when(has_null_key, _scatter(rows)).otherwise(F.pmod(_scatter(rows), n_salts))
+    salted_rows = rows.join(hot, keys, "left").withColumn("salt", salt)
     salted_lookup = stored.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted_rows.drop("n_salts").join(salted_lookup.drop("n_salts"), [*keys, "salt"], how).drop("salt")
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A number that varies with a row's content and its partition, so that even copies of one row part ways.
+
+    Unlike a row number it does not depend on order, so a retried task sends each row where the first attempt did.
+    """
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.hash(*hashable).cast("bigint") + F.spark_partition_id()
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that need more than one salt. The sample behind it decides where rows go, not which rows match."""
     sampled = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
     salts = sampled.select(*keys, F.ceil(F.col("count") / HOT_KEY_SAMPLE / ROWS_PER_SALT).alias("n_salts"))
-    return checkpoint(salts.where(F.col("n_salts") > 1).orderBy(F.desc("n_salts")).limit(MAX_HOT_KEYS))
+    return salts.where(F.col("n_salts") > 1)
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
