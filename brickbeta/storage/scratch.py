@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -19,15 +18,14 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may go without one."""
+    """The folder that the session names for checkpoints. A local session without one uses its warehouse."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
     if not context.master.startswith("local"):
         raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="brickbeta-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -61,10 +59,10 @@ class Checkpoint:
     folder: str
 
     @classmethod
-    def of(cls, df: DataFrame, reader: SparkSession | None = None) -> Checkpoint:
-        """Save a DataFrame, to be read by its own session or another."""
+    def of(cls, df: DataFrame, reader: SparkSession | None = None, **options: str) -> Checkpoint:
+        """Save a DataFrame, to be read by its own session or another. Options go to the Parquet writer."""
         folder = scratch_folder(df.sparkSession, "checkpoint")
-        df.write.mode("append").parquet(folder)
+        df.write.mode("append").options(**options).parquet(folder)
         return cls((reader or df.sparkSession).read.schema(df.schema).parquet(folder), folder)
 
     def size_in_bytes(self) -> int:
