@@ -46,6 +46,18 @@ def decode_ids(docs: DataFrame, tokenizer_path: str | None = None, ids: str = "t
     return with_computed(docs, lambda lists: [table.decode(lists)], inputs, "decoded string")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None, text: str = "text") -> DataFrame:
+    """Add what ``encode_texts`` and then ``decode_ids`` would, with one Python process per task instead of two."""
+    definition = read_tokenizer(tokenizer_path)
+    encoder, table = PieceEncoder(definition, BacktrackingEncoder(definition).encode_pieces), OffsetTable(definition)
+
+    def round_trip(texts: pa.Array) -> list:
+        lists = list_array(*encoder.encode(texts))
+        return [lists, table.decode(lists)]
+
+    return with_computed(docs, round_trip, [valid_text(text)], "token_ids array<int>, decoded string")
+
+
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte in a tokenizer file: itself if visible, else the next from U+0100."""
     stand_ins = map(chr, range(_N_BYTES, 2 * _N_BYTES))

@@ -167,12 +167,16 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     Rows without an id or without words link with nothing and stay.
     """
-    kept = group_near_duplicates(docs, minhash).groupBy("doc_id").agg(F.count_if("kept").alias("n_kept"))
+    ids = group_near_duplicates(docs, minhash).dropna(subset="doc_id").groupBy("doc_id")
+    exceptions = checkpoint(ids.agg(F.count_if("kept").alias("n_kept")).where(F.col("n_kept") != 1))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    rows = join_lookup(rows, kept.where(F.col("n_kept") != 1), ["doc_id"], "left")
+    kept = join_lookup(rows, exceptions.select("doc_id"), ["doc_id"], "anti").select("row.*")
+    repeated_ids = exceptions.where(F.col("n_kept") > 1).select("doc_id")
+    if repeated_ids.isEmpty():
+        return kept
     order = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"), F.col("row").cast("string"))
-    of_repeated_ids = rows.where(F.col("n_kept") > 1).withColumn("place", F.row_number().over(order))
-    return rows.where(F.isnull("n_kept")).select("row.*").union(of_repeated_ids.where("place = 1").select("row.*"))
+    repeats = join_lookup(rows, repeated_ids, ["doc_id"], "semi").withColumn("place", F.row_number().over(order))
+    return kept.union(repeats.where(F.col("place") == 1).select("row.*"))
 
 
 def _near_links(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:

@@ -72,14 +72,18 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5, text: str = "text") ->
 def mask_secrets(docs: DataFrame, mask: str = "<SECRET>", min_score: float = 0.5) -> DataFrame:
     """Replace the value of every finding in ``text`` by a mask, one for values that overlap.
 
-    All rows and columns stay, and a text without findings, a null one included, stays as it is.
+    Where a text changes, so does its ``n_chars`` if the table has that column. All rows and columns stay, and a row
+    without findings, one with a null text included, stays as it is.
     """
 
     def rewrite(texts: pa.Array) -> list:
         return [[_masked(text, find_secrets(text, min_score), mask) for text in texts.to_pylist()]]
 
     rows = with_computed(docs.select(F.struct("*").alias("row")), rewrite, [valid_text("row.text")], "masked string")
-    return rows.select(F.col("row").withField("text", F.coalesce("masked", "row.text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.coalesce(F.length("masked").cast(dict(docs.dtypes)["n_chars"]), "row.n_chars"))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def _masked(text: str, findings: list[Finding], mask: str) -> str | None:
