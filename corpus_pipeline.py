@@ -7,7 +7,7 @@ and the benchmark. All but the last return the columns that they were given. An
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickbeta.llm.bpe import decode_ids, encode_texts
+from brickbeta.llm.bpe import encode_and_decode
 from brickbeta.llm.columns import valid_text
 from brickbeta.llm.decontamination import drop_contaminated
 from brickbeta.llm.minhash import MinHash, drop_near_duplicates
@@ -15,7 +15,8 @@ from brickbeta.llm.quality import drop_low_quality
 from brickbeta.llm.queries import corpus_quality_model
 from brickbeta.llm.secret_scan import mask_secrets
 from brickbeta.llm.tables import Corpus
-from brickbeta.storage.scratch import checkpoint
+from brickbeta.storage.scratch import scratch_folder, scratch_scope
+from brickbeta.storage.sinks import write_parquet
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,12 +36,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the secrets in every text and bring ``n_chars`` up to date. All rows stay, and a null text stays null."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return mask_secrets(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``token_ids``, none for a null text, and whether decoding them ``restores_text``."""
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text")))
+    decoded = encode_and_decode(docs.select("doc_id", "text"))
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return decoded.select("doc_id", "token_ids", n_tokens, (F.col("decoded") == valid_text()).alias("restores_text"))
 
@@ -55,8 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents. Each result is written as Parquet to shared scratch and read back."""
+    """Apply all stages to the corpus's documents.
+
+    Each result is written as Parquet to the shared scratch folder and read back. What a stage stores on the way is
+    removed as soon as its result is written.
+    """
     docs = Corpus(spark, sf_dir).documents
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = scratch_folder(spark, name)
+        with scratch_scope():
+            docs = write_parquet(stage(spark, docs, sf_dir), output)
     return docs
