@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickbeta.storage.scratch import Checkpoint
+from brickbeta.storage.scratch import Checkpoint, checkpoint
 
 # A lookup is broadcast if it is tiny on disk, or within both of the larger limits.
 TINY_BYTES = 256 << 10
@@ -45,7 +45,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     stored, is_small = _store_and_measure(lookup)
     if is_small:
         return rows.join(F.broadcast(stored), keys, how)
-    hot, n_salts = broadcast_if_small(_hot_keys(rows, keys)), F.coalesce("n_salts", F.lit(1))
+    hot, n_salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("n_salts", F.lit(1))
     has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
     salt = F.when(has_null_key, _scatter(rows)).otherwise(F.pmod(_scatter(rows), n_salts))
     salted_rows = rows.join(hot, keys, "left").withColumn("salt", salt)
@@ -63,10 +63,15 @@ def _scatter(rows: DataFrame) -> Column:
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that need more than one salt. The sample behind it decides where rows go, not which rows match."""
-    sampled = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-    salts = sampled.select(*keys, F.ceil(F.col("count") / HOT_KEY_SAMPLE / ROWS_PER_SALT).alias("n_salts"))
-    return salts.where(F.col("n_salts") > 1)
+    """The keys that need more than one salt. The sample behind it decides where rows go, not which rows match.
+
+    In a very large table a salt stands for a fixed share of the rows, so there are never too many keys to broadcast.
+    """
+    sampled = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
+    sizes = sampled.groupBy(*keys).agg((F.count("*") / HOT_KEY_SAMPLE).alias("n_rows"))
+    rows_per_salt = F.greatest(F.lit(ROWS_PER_SALT), sizes.agg(F.sum("n_rows")).scalar() / MAX_BROADCAST_ROWS)
+    salts = sizes.select(*keys, F.ceil(F.col("n_rows") / rows_per_salt).alias("n_salts"))
+    return checkpoint(salts.where(F.col("n_salts") > 1))
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:

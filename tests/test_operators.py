@@ -5,10 +5,12 @@ import math
 import random
 import re
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from brickbeta.operators import lookups
 from brickbeta.operators.components import connected_components
 from brickbeta.operators.lookups import attach_scalars, join_lookup
 from brickbeta.operators.ordering import (
@@ -22,7 +24,7 @@ from brickbeta.operators.outliers import filter_iqr_outliers, quartiles
 from brickbeta.operators.quantiles import exact_median, exact_quantiles
 from brickbeta.operators.relational import project_columns, union_by_name
 from brickbeta.storage.scratch import checkpoint
-from tests.support import INF, assert_rows, frame, plan_of
+from tests.support import INF, assert_rows, frame, plan_of, settings
 
 FRACTIONS = {"low": 0.25, "middle": 0.5, "high": 0.75}
 
@@ -115,6 +117,16 @@ def test_a_salted_lookup_equals_a_plain_join(spark, scored, as_if_large, how):
     assert_rows(joined, df.join(lookup, ["team"], how))
 
 
+@pytest.mark.parametrize("flood", ["'hot'", "NULL"])
+def test_copies_of_one_row_and_null_keys_spread_over_tasks(spark, as_if_large, monkeypatch, flood):
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 1000)
+    rows = spark.range(0, 40_000, numPartitions=32).selectExpr(f"string({flood}) AS team", "id * 0 AS points")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "32"}):
+        joined = join_lookup(checkpoint(rows), frame(spark, [("hot", 1)], "team string, value int"), ["team"], "left")
+        per_task = Counter(joined.select(F.spark_partition_id(), "value").toArrow()[0].to_pylist())
+    assert per_task.total() == 40_000 and max(per_task.values()) <= 12_500
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(2).sample(range(100, 250), 150)
     links = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (1, 2), (2, 1), (7, 7)]
