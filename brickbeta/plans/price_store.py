@@ -17,8 +17,9 @@ from brickbeta.operators.series import monthly_average, timed_quotes
 from brickbeta.plans.correlation import correlate_table
 from brickbeta.schemas import PRICE_COLUMNS, QUOTE_KEY, QUOTE_VALUES
 from brickbeta.storage.partitioned import PartitionedTable, Partitioning, by_hash, by_year
+from brickbeta.storage.paths import SharedPath
 from brickbeta.storage.scratch import checkpoint
-from brickbeta.storage.sinks import write_parquet
+from brickbeta.storage.sinks import check_replaceable
 
 
 def compacted_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -43,16 +44,25 @@ def correlations_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def set_aside_unkeyed(rows: DataFrame, quarantine: str) -> None:
-    """Write the rows that lack a ticker or a time to a quarantine folder."""
-    write_parquet(rows.where(F.col("ticker").isNull() | F.col("quoted_at").isNull()), quarantine)
+    """Add the rows that lack a ticker or a time to a quarantine folder, as far as it does not hold them already."""
+    spark, unkeyed = rows.sparkSession, rows.where(F.col("ticker").isNull() | F.col("quoted_at").isNull())
+    check_replaceable(spark, quarantine)
+    if SharedPath(spark, quarantine).count_children("part-*"):
+        unkeyed = unkeyed.exceptAll(spark.read.schema(rows.schema).parquet(quarantine))
+        if unkeyed.isEmpty():
+            return
+    unkeyed.write.mode("append").parquet(quarantine)
 
 
 def compact(prices: DataFrame, store: PartitionedTable, quarantine: str) -> None:
-    """Replace the store with one whole row per ticker and time: that with the highest values, in column order."""
+    """Replace the store with one whole row per ticker and time: that with the highest values, in column order.
+
+    The prices may be those of the store itself.
+    """
+    set_aside_unkeyed(prices.select(*QUOTE_KEY, *QUOTE_VALUES), quarantine)
     quotes = timed_quotes(prices).withColumns({column: finite(F.col(column)) for column in PRICE_COLUMNS})
     best = quotes.groupBy(*QUOTE_KEY).agg(F.max(F.struct(*QUOTE_VALUES)).alias("best"), F.count("*").alias("n_copies"))
     store.create(best.select(*QUOTE_KEY, "best.*", "n_copies"))
-    set_aside_unkeyed(prices, quarantine)
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -72,17 +82,14 @@ def current_prices(table: PartitionedTable) -> DataFrame:
 
 
 def merge_updates(updates: DataFrame, table: PartitionedTable, quarantine: str) -> None:
-    """Merge new quotes, corrections and deletions into the years of an updatable table that they touch.
+    """Merge new quotes, corrections and deletions into an updatable table. Only the touched quotes are written.
 
     An update competes with the one already stored, so batches may come in any order, or twice.
     """
-    set_aside_unkeyed(updates, quarantine)
+    set_aside_unkeyed(updates.distinct(), quarantine)
     incoming = checkpoint(winning_updates(updates))
-    years = table.partitions_of(incoming)
-    stored = table.read(years)
-    never_updated = F.col("update_id").isNull()
-    untouched = join_lookup(stored.where(never_updated), incoming.select(*QUOTE_KEY), QUOTE_KEY, "left_anti")
-    table.replace(years, untouched.unionByName(winning_updates(incoming.unionByName(stored.where(~never_updated)))))
+    updated_before = table.read(table.partitions_of(incoming)).where(F.col("update_id").isNotNull())
+    table.merge(winning_updates(incoming.unionByName(updated_before.join(incoming, list(QUOTE_KEY), "left_semi"))))
 
 
 def _updated_closes(prices: DataFrame, updates: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -123,5 +130,6 @@ def upsert_correlations(tickers: DataFrame, fresh: DataFrame, table: Partitioned
     both = tickers.join(fresh, "ticker", "left").join(old, "ticker", "left")
     both = both.withColumn("is_gone", F.col("n_months").isNull())
     changes = checkpoint(both.where(F.col("old_n_months").isNotNull() | ~F.col("is_gone")))
-    table.merge(changes, delete_flag="is_gone")
+    is_same = F.col("n_months").eqNullSafe(F.col("old_n_months")) & F.col("pearson_r").eqNullSafe(F.col("old_r"))
+    table.merge(changes.where(~is_same), delete_flag="is_gone")
     return changes.select(*old.columns, F.col("n_months").alias("new_n_months"), F.col("pearson_r").alias("new_r"))

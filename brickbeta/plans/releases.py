@@ -62,7 +62,9 @@ def merge_releases(releases: DataFrame, folder: str) -> DataFrame:
     batch = checkpoint(published_values(releases).distinct())
     received.merge(batch)
     touched = received.partitions_of(batch)
-    history.replace(touched, revision_history(received.read(touched)))
+    old, new = history.read(touched), checkpoint(revision_history(received.read(touched)))
+    gone = old.join(new, list(_VERSION_KEY), "left_anti").withColumn("is_gone", F.lit(True))
+    history.merge(new.subtract(old).withColumn("is_gone", F.lit(False)).unionByName(gone), delete_flag="is_gone")
     return history.read()
 
 

@@ -1,20 +1,26 @@
-"""Upserts and deletions on a plain Parquet table, by rewriting only the partitions that they touch."""
+"""Upserts and deletions on Parquet, at the cost of the batch rather than of the table."""
 
+import itertools
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brickbeta.errors import ForeignOutputError
 from brickbeta.frames import empty_frame
-from brickbeta.storage.paths import OwnFolder, SharedPath
+from brickbeta.storage.paths import SharedPath
 from brickbeta.storage.sinks import write_parquet
 
-_PENDING = "_pending"
-_PARTITION_LIST = "_PARTITIONS"
-_PUBLISHED = "_PUBLISHED"
+# A table with more layers than this folds its newest ones together.
+MAX_LAYERS = 12
+
+_VERSIONS = "versions"
+_DELETED = "is_delete_marker"
 
 
 @dataclass(frozen=True)
@@ -26,12 +32,12 @@ class Partitioning:
 
 
 def by_year(time: str) -> Partitioning:
-    """One partition per calendar year, so that fresh data leaves old years alone. Rows without a time go to year 0."""
+    """One partition per calendar year, so that a reader can skip the others. Rows without a time go to year 0."""
     return Partitioning("calendar_year", f"coalesce(year({time}), 0)")
 
 
 def by_month(time: str) -> Partitioning:
-    """One partition per calendar month, for tables so large that rewriting a year costs too much."""
+    """One partition per calendar month, for tables so large that reading a year costs too much."""
     return Partitioning("calendar_month", f"coalesce(year({time}) * 100 + month({time}), 0)")
 
 
@@ -40,13 +46,19 @@ def by_hash(key: str, buckets: int = 8) -> Partitioning:
     return Partitioning("bucket", f"pmod(hash({key}), {buckets})")
 
 
+class _Layer(NamedTuple):
+    folder: str
+    n_bytes: int
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A partitioned Parquet folder with one writer at a time.
+    """A keyed table in a folder, with one writer at a time.
 
-    Spark replaces a partition by dropping it and then moving the new files in, so a job that dies in between would
-    lose rows. The new partitions are therefore first saved whole under ``_pending``. If the job then stops,
-    readers take them from there until the next writer publishes them.
+    It consists of layers: a partitioned base, and one layer of changed rows and delete markers per batch since. A
+    key's newest layer counts. Each write adds a small file that lists the layers of the new version, and nothing that
+    a listed layer holds is touched, so a stopped job leaves the table as it was. The folder of a layer is reused once
+    the two newest versions do without it.
     """
 
     spark: SparkSession
@@ -55,79 +67,91 @@ class PartitionedTable:
     key: Sequence[str]
     partitioning: Partitioning
 
-    def exists(self) -> bool:
-        return SharedPath(self.spark, self.path).is_complete()
-
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the whole table or of some partitions; none if it was never written."""
-        if not self.exists():
+        layers = self._layers()
+        if not layers:
             return empty_frame(self.spark, self.schema)
-        column, rows = F.col(self.partitioning.column), self._scan(self.path)
-        for pending in self._unpublished():
-            rows = rows.where(~column.isin(_partitions_in(pending))).unionByName(self._scan(str(pending)))
-        if partitions is not None:
-            rows = rows.where(column.isin(*partitions))
-        return rows.drop(self.partitioning.column)
-
-    def create(self, rows: DataFrame) -> None:
-        """Make these rows the whole content of the table."""
-        self._write(rows, self.path)
+        rows, *changes = (self._scan(layer, partitions) for layer in layers)
+        if changes:
+            changed = reduce(DataFrame.union, changes).select(F.struct(*self.key).alias("changed_key"))
+            # Structs compare null with null as equal. Adaptive execution can split a hot key on the left of this join.
+            untouched = rows.join(changed, F.struct(*self.key) == F.col("changed_key"), "left_anti")
+            rows = untouched.union(self._newest(changes).where(~F.col(_DELETED)))
+        return rows.drop(_DELETED, self.partitioning.column)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that some rows belong to."""
         return sorted(row[0] for row in rows.selectExpr(self.partitioning.expression).distinct().collect())
 
-    def replace(self, partitions: Sequence[int], rows: DataFrame) -> None:
-        """Make ``rows`` the content of some partitions. They may be computed from the table itself."""
-        if not self.exists():
-            self.create(rows)
-        elif partitions:
-            for left_over in self._unpublished():
-                self._publish(left_over)
-            pending = OwnFolder(self.spark, f"{self.path}/{_PENDING}", "change")
-            self._write(rows, str(pending))
-            (pending / _PARTITION_LIST).write_text(json.dumps(list(partitions)))
-            self._publish(pending)
-            pending.remove()
-
-    def merge(self, changes: DataFrame, delete_flag: str | None = None) -> None:
-        """Upsert stored changes, one per key; a true ``delete_flag`` removes the key. A repeat changes nothing."""
-        survives = ~F.col(delete_flag) if delete_flag else F.lit(True)
-        if not self.exists():
-            self.create(changes.where(survives))
-            return
-        partitions = self.partitions_of(changes)
-        stored = self.read(partitions)
-        untouched = stored.join(changes, [stored[name].eqNullSafe(changes[name]) for name in self.key], "left_anti")
-        self.replace(partitions, untouched.unionByName(changes.where(survives).select(*untouched.columns)))
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {self.partitioning.column} int").parquet(path)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def create(self, rows: DataFrame) -> None:
+        """Make these rows the whole content of the table. They may repeat a key, and may come from the table itself."""
         column = self.partitioning.column
-        stored = rows.to(StructType.fromDDL(self.schema)).withColumn(column, F.expr(self.partitioning.expression))
         # A range sort splits a crowded partition evenly, writes few files, and keeps each asset's rows together.
         # Ordering equal keys by the task that they come from lets it split a flood of copies too.
-        ordered = stored.withColumn("origin", F.spark_partition_id()).orderBy(column, *self.key, "origin")
-        write_parquet(ordered.drop("origin"), path, column)
+        stored = self._conformed(rows, self.schema).withColumn("origin", F.spark_partition_id())
+        self._publish([self._write(stored.orderBy(column, *self.key, "origin").drop("origin"), column)])
 
-    def _publish(self, pending: SharedPath) -> None:
-        column = self.partitioning.column
-        rows = self._scan(str(pending))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path)
-        # A dynamic overwrite passes over partitions that got no rows, so those are emptied separately.
-        replaced = {f"{column}={value}" for value in _partitions_in(pending)}
-        for name in replaced.difference(pending.child_names()):
-            empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/{name}")
-        (pending / _PUBLISHED).write_text("")
-
-    def _unpublished(self) -> list[SharedPath]:
-        """The changes that were saved whole but not published to the end; there is at most one."""
-        waiting = SharedPath(self.spark, f"{self.path}/{_PENDING}")
-        saved = [waiting / name for name in waiting.child_names() if (waiting / name / _PARTITION_LIST).exists()]
-        return [pending for pending in saved if not (pending / _PUBLISHED).exists()]
-
-
-def _partitions_in(pending: SharedPath) -> list[int]:
-    return json.loads((pending / _PARTITION_LIST).read_text())
+    def merge(self, changes: DataFrame, delete_flag: str | None = None) -> None:
+        """Upsert changes, one per key; a true ``delete_flag`` removes the key. A repeat changes nothing."""
+        is_deleted = F.col(delete_flag) if delete_flag else F.lit(False)
+        if not (layers := self._layers()):
+            self.create(changes.where(~is_deleted))
+            return
+        marked = self._conformed(changes.withColumn(_DELETED, is_deleted), f"{self.schema}, {_DELETED} boolean")
+        layers.append(self._write(marked))
+        self._publish(layers)
+        if len(layers) > MAX_LAYERS:
+            self._fold(layers)
+
+    def _fold(self, layers: list[_Layer]) -> None:
+        """Rewrite the newest layers as one. An older one joins in once those after it have grown as large as it is."""
+        sizes = [layer.n_bytes for layer in layers]
+        first = next((n for n in range(len(sizes) - 2) if sizes[n] <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        if first == 0:
+            self.create(self.read())
+        else:
+            self._publish([*layers[:first], self._write(self._newest([self._scan(layer) for layer in layers[first:]]))])
+
+    def _newest(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """Each key's row from the last of some layers of changes. A key has at most one in each."""
+        numbered = reduce(DataFrame.union, (rows.withColumn("layer_no", F.lit(n)) for n, rows in enumerate(changes)))
+        recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("layer_no")))
+        return numbered.withColumn("layer_no", recency).where(F.col("layer_no") == 1).drop("layer_no")
+
+    def _conformed(self, rows: DataFrame, schema: str) -> DataFrame:
+        partition = F.expr(self.partitioning.expression).cast("int")
+        return rows.to(StructType.fromDDL(schema)).withColumn(self.partitioning.column, partition)
+
+    def _scan(self, layer: _Layer, partitions: Sequence[int] | None = None) -> DataFrame:
+        schema = f"{self.schema}, {_DELETED} boolean, {self.partitioning.column} int"
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{layer.folder}")
+        return rows if partitions is None else rows.where(F.col(self.partitioning.column).isin(*partitions))
+
+    def _write(self, rows: DataFrame, partition_column: str | None = None) -> _Layer:
+        # With an empty first version, layers without any version can only be a damaged table, never a stopped write.
+        if not self._n_versions():
+            self._publish([])
+        in_use = {layer.folder for age in (0, 1) for layer in self._layers(age)}
+        kind = "base" if partition_column else "changes"
+        folder = next(name for n in itertools.count() if (name := f"{kind}-{n}") not in in_use)
+        write_parquet(rows, f"{self.path}/{folder}", partition_column)
+        return _Layer(folder, SharedPath(self.spark, f"{self.path}/{folder}").size_in_bytes())
+
+    def _n_versions(self) -> int:
+        folder = SharedPath(self.spark, self.path)
+        n_versions = (folder / _VERSIONS).count_children("*.json")
+        if not n_versions and folder.count_children() > folder.count_children(_VERSIONS):
+            raise ForeignOutputError(f"{self.path} holds files but no list of versions, so it is not a usable table")
+        return n_versions
+
+    def _version(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/{_VERSIONS}/{number:010}.json")
+
+    def _layers(self, age: int = 0) -> list[_Layer]:
+        """The layers of the newest version, or of one that is so many versions older."""
+        number = self._n_versions() - 1 - age
+        return [_Layer(*layer) for layer in json.loads(self._version(number).read_text())] if number >= 0 else []
+
+    def _publish(self, layers: Sequence[_Layer]) -> None:
+        self._version(self._n_versions()).write_text(json.dumps(layers))

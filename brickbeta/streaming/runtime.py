@@ -32,8 +32,7 @@ class StreamJob(ABC):
     """A streaming job that keeps its tables and its progress in one folder. Start it on the same folder to resume.
 
     With an ``interval`` such as ``"1 minute"`` the job runs until stopped; without, until it has caught up. A
-    batch rewrites the partitions that it touches, so give a job with a very large table a finer ``partitioning``
-    than its own, the same at every start.
+    ``partitioning`` replaces the one that the job would choose for its tables, and must be the same at every start.
     """
 
     spark: SparkSession

@@ -1,6 +1,8 @@
 """Sinks, scratch space and updatable tables, including jobs that die half-way."""
 
 import datetime
+import random
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,11 +18,12 @@ from brickbeta.plans.releases import merge_releases
 from brickbeta.queries.upkeep import merge_price_updates
 from brickbeta.queries.upkeep_sql import INDEX_REVISION_HISTORY, MERGE_PRICE_UPDATES
 from brickbeta.sources.tables import Tables
+from brickbeta.storage import partitioned
 from brickbeta.storage.catalog import materialize, scratch_database
 from brickbeta.storage.partitioned import PartitionedTable, by_year
 from brickbeta.storage.scratch import scratch_folder, scratch_scope, shared_root
 from brickbeta.storage.sinks import read_stage, write_correlation_tsv, write_csv
-from tests.support import Stopped, assert_rows, frame, lines_in, run_sql, stop_at_call, write_files
+from tests.support import Stopped, assert_rows, frame, lines_in, run_sql, settings, stop_at_call, update, write_files
 
 JAN_2000, JAN_2001, JAN_2002 = (datetime.date(year, 1, 1) for year in (2000, 2001, 2002))
 
@@ -70,6 +73,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(cluster)
 
 
+def test_a_local_session_falls_back_on_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    local = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/tables"}, sparkContext=context)
+    assert shared_root(local) == "file:/tables/scratch"
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "name string, day date, value int", ["name", "day"], by_year("day"))
@@ -86,23 +95,81 @@ def merge_some_changes(table):
 MERGED = [("a", JAN_2000, 1), (None, JAN_2000, 20), ("new", JAN_2000, 5), ("a", JAN_2002, 4)]
 
 
-def test_a_merge_can_empty_a_partition_and_leaves_others_alone(table, tmp_path):
-    untouched = sorted((tmp_path / "calendar_year=2002").iterdir())
+def data_files(folder):
+    return {file: file.stat().st_size for file in Path(folder).rglob("*.parquet")}
+
+
+def test_a_merge_can_be_repeated_and_leaves_the_stored_files_alone(table):
+    untouched = data_files(table.path)
     for _ in range(2):
         merge_some_changes(table)
         assert_rows(table.read(), MERGED)
-    assert sorted((tmp_path / "calendar_year=2002").iterdir()) == untouched
+    assert_rows(table.read([2001, 2002]), MERGED[-1:])
+    assert untouched.items() <= data_files(table.path).items()
 
 
-def test_rows_survive_a_stop_between_dropping_and_replacing_a_partition(spark, table, tmp_path):
+def test_a_stopped_merge_leaves_the_table_as_it_was(spark, table):
+    before = table.read().collect()
     with stop_at_call(PartitionedTable, "_publish"), pytest.raises(Stopped):
         merge_some_changes(table)
-    frame(spark, [], table.schema).write.mode("overwrite").parquet(str(tmp_path / "calendar_year=2000"))
-    assert_rows(table.read(), MERGED)
+    assert_rows(table.read(), before)
+    merge_some_changes(table)
     table.merge(frame(spark, [("a", JAN_2000, 9)], table.schema))
     assert_rows(table.read(), [("a", JAN_2000, 9), *MERGED[1:]])
 
 
+def test_one_update_writes_as_many_bytes_into_a_large_table_as_into_a_small_one(spark, tmp_path):
+    written = []
+    for n_rows in (10, 100_000):
+        store = price_store.updatable_table(spark, str(tmp_path / str(n_rows)))
+        quotes = spark.range(n_rows).selectExpr("string(id) AS ticker", "TIMESTAMP_NTZ '2000-01-03' AS quoted_at")
+        price_store.store_prices(quotes, store)
+        before = data_files(store.path)
+        batch = frame(spark, [update(1, "2015-01-01", "7", "2000-01-03", 5)], schemas.PRICE_UPDATES)
+        price_store.merge_updates(batch, store, str(tmp_path / "quarantine"))
+        written.append(sum(size for file, size in data_files(store.path).items() if file not in before))
+        assert price_store.current_prices(store).agg(F.count("*"), F.sum("close_price")).first() == (n_rows, 5)
+    assert written[0] == written[1] < 10_000
+
+
+def test_folding_layers_keeps_the_rows_and_bounds_the_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_LAYERS", 3)
+    table = PartitionedTable(spark, str(tmp_path), "name int, value int", ["name"], partitioned.by_hash("name", 6))
+    generator, expected = random.Random(0), dict.fromkeys([*range(30), None], 0)
+    table.create(frame(spark, list(expected.items()), table.schema))
+    for batch_no in range(1, 11):
+        names = range(10, 5000) if batch_no == 7 else generator.sample([*range(8), None], 4)
+        changes = [(name, batch_no, generator.random() < 0.4) for name in names]
+        table.merge(frame(spark, changes, f"{table.schema}, gone boolean").coalesce(1), "gone")
+        expected |= {name: None if gone else value for name, value, gone in changes}
+        assert_rows(table.read(), [row for row in expected.items() if row[1] is not None])
+    assert len(list(tmp_path.glob("base-*"))) == 2 and len(list(tmp_path.glob("changes-*"))) <= 5
+
+
+def test_a_table_without_its_markers_is_never_taken_for_empty(spark, tmp_path):
+    def table_at(name):
+        return PartitionedTable(spark, str(tmp_path / name), "name string, day date", ["name"], by_year("day"))
+
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        for name in "AB":
+            table_at("table").merge(frame(spark, [(name, JAN_2000)], "name string, day date"))
+    assert_rows(table_at("table").read(), [("A", JAN_2000), ("B", JAN_2000)])
+
+    copied = data_files(shutil.copytree(tmp_path / "table", tmp_path / "copy", ignore=shutil.ignore_patterns("*.json")))
+    for use in (lambda _: table_at("copy").read(), table_at("copy").merge, table_at("copy").create):
+        with pytest.raises(ForeignOutputError, match="no list of versions"):
+            use(table_at("table").read())
+    assert data_files(tmp_path / "copy") == copied
+
+
+def test_the_quarantine_keeps_every_batch_once(spark, tmp_path):
+    store, quarantine = price_store.updatable_table(spark, str(tmp_path / "store")), str(tmp_path / "quarantine")
+    for update_id, ticker in [(1, None), (2, None), (1, None), (3, "A")]:
+        batch = [update(update_id, "2015-01-01", ticker, "2000-01-03", float("nan"))] * 2
+        price_store.merge_updates(frame(spark, batch, schemas.PRICE_UPDATES), store, quarantine)
+    assert_rows(spark.read.parquet(quarantine).select("update_id"), [(1,), (2,)])
+
+
 def test_updates_may_come_in_any_order_twice_or_after_a_stop(spark, awkward_tables, tmp_path):
     tables, store = Tables(spark, awkward_tables), price_store.updatable_table(spark, str(tmp_path / "store"))
     quarantine = str(tmp_path / "quarantine")
@@ -117,14 +184,18 @@ def test_updates_may_come_in_any_order_twice_or_after_a_stop(spark, awkward_tabl
     assert_rows(spark.read.parquet(quarantine).select("update_id"), [(8,), (9,)])
 
 
-def test_compaction_accounts_for_every_row_and_can_be_repeated(spark, awkward_tables, tmp_path):
-    prices = Tables(spark, awkward_tables).prices
-    first, second = (price_store.compacted_table(spark, str(tmp_path / name)) for name in ("first", "second"))
-    price_store.compact(prices, first, str(tmp_path / "unkeyed"))
-    n_unkeyed = spark.read.parquet(str(tmp_path / "unkeyed")).count()
-    assert first.read().agg(F.sum("n_copies")).first()[0] + n_unkeyed == prices.count()
-    price_store.compact(first.read(), second, str(tmp_path / "unkeyed"))
-    assert_rows(second.read().drop("n_copies"), first.read().drop("n_copies"))
+def test_compaction_accounts_for_every_row_and_can_be_repeated_in_place(spark, awkward_tables, tmp_path):
+    prices, quarantine = Tables(spark, awkward_tables).prices, str(tmp_path / "unkeyed")
+    store = price_store.compacted_table(spark, str(tmp_path / "store"))
+    price_store.compact(prices, store, quarantine)
+    n_unkeyed, quotes = spark.read.parquet(quarantine).count(), store.read().drop("n_copies").collect()
+    assert store.read().agg(F.sum("n_copies")).first()[0] + n_unkeyed == prices.count()
+    with stop_at_call(PartitionedTable, "_publish"), pytest.raises(Stopped):
+        price_store.compact(store.read(), store, quarantine)
+    for _ in range(3):
+        price_store.compact(store.read(), store, quarantine)
+    assert_rows(store.read().drop("n_copies"), quotes)
+    assert spark.read.parquet(quarantine).count() == n_unkeyed > 0
 
 
 def test_refreshed_tables_equal_a_full_rebuild(spark, awkward_tables, tmp_path):

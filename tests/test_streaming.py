@@ -74,7 +74,7 @@ def test_a_deleted_quote_comes_back_only_with_a_newer_update(spark, tmp_path):
         landing.deliver(frame(spark, [message], schemas.PRICE_UPDATES))
         job.start(landing.stream).awaitTermination()
         assert_rows(job.result().select("update_id"), alive)
-    assert (tmp_path / "job" / "current_quotes" / "calendar_month=201412").exists()
+    assert list((tmp_path / "job" / "current_quotes").glob("*/calendar_month=201412"))
 
 
 def test_a_job_with_an_interval_keeps_running_and_piles_up_no_scratch(spark, tmp_path):
