@@ -4,7 +4,7 @@ import json
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickbeta.storage.paths import SharedPath
+from brickbeta.storage.sinks import withdraw_output
 
 log = logging.getLogger(__name__)
 
@@ -38,20 +39,23 @@ def fingerprint(df: DataFrame) -> str:
     return str(df.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
 
 
-def run_stages(spark: SparkSession, output: str, stages: Iterable[Stage]) -> Iterator[Figures]:
+def run_stages(spark: SparkSession, output: str, stages: Sequence[Stage]) -> Iterator[Figures]:
     """Run stages in turn under an output folder and yield their figures, skipping those that are finished.
 
     A stage is finished when its folder is complete and holds a receipt that names the same dependencies and the very
-    same run of the stage before it. Redoing one stage thus redoes everything after it.
+    same run of the stage before it. Redoing one stage thus redoes everything after it, and all of that is withdrawn
+    first, so that a run which ends early leaves no stale output that looks finished.
     """
     previous_run = None
-    for stage in stages:
+    for number, stage in enumerate(stages):
         folder = SharedPath(spark, output) / stage.name
         inputs = json.dumps([previous_run, stage.depends_on])
         receipt = _read_receipt(folder)
         if receipt and receipt["inputs"] == inputs:
             log.info("Stage %s is kept from an earlier run, where it took %.2f s", stage.name, receipt["seconds"])
         else:
+            for outdated in reversed(stages[number:]):
+                withdraw_output(spark, f"{output}/{outdated.name}")
             started = time.perf_counter()
             figures = stage.build()
             seconds = time.perf_counter() - started
