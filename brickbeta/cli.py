@@ -23,9 +23,11 @@ from brickbeta.storage.scratch import scratch_scope
 from brickbeta.storage.sinks import write_csv, write_parquet
 
 
-def combine(spark: SparkSession, price_folder: str, output: str, *, ticker_rule: str = "first_dot") -> None:
-    """Combine a folder of per-asset CSV files into CSV with the ticker first."""
-    ingest.combine_price_files(spark, price_folder, output, ticker_rule)
+def combine(
+    spark: SparkSession, price_folder: str, output: str, *, ticker_rule: str = "first_dot", quoted: bool = False
+) -> None:
+    """Combine a folder of per-asset CSV files into CSV with the ticker first; --quoted allows quoted fields."""
+    ingest.combine_price_files(spark, price_folder, output, ticker_rule, quoted)
 
 
 def load(spark: SparkSession, combined_csv: str, database: str) -> None:
@@ -33,17 +35,26 @@ def load(spark: SparkSession, combined_csv: str, database: str) -> None:
     ingest.load_combined_csv(Database.open(spark, database), combined_csv)
 
 
-def correlate_table(spark: SparkSession, database: str, index_file: str, *, min_pairs: int = MIN_PAIRS) -> None:
+def correlate_table(
+    spark: SparkSession, database: str, index_file: str, *, min_pairs: int = MIN_PAIRS, date_format: str | None = None
+) -> None:
     """Correlate the loaded price table with an index file, storing four stages in the same database."""
     tables = Database.open(spark, database)
-    correlation.store_table_stages(tables.read(PRICE_TABLE), read_macro_index(spark, index_file), tables, min_pairs)
+    prices = tables.read(PRICE_TABLE)
+    correlation.store_table_stages(prices, read_macro_index(spark, index_file, date_format), tables, min_pairs)
 
 
 def correlate_files(
-    spark: SparkSession, price_folder: str, output: str, *, index_file: str | None = None, min_pairs: int = MIN_PAIRS
+    spark: SparkSession,
+    price_folder: str,
+    output: str,
+    *,
+    index_file: str | None = None,
+    min_pairs: int = MIN_PAIRS,
+    date_format: str | None = None,
 ) -> None:
     """Correlate per-asset files with the index file among them, into a tab-separated report."""
-    correlation.report_file_correlations(spark, price_folder, output, index_file, min_pairs)
+    correlation.report_file_correlations(spark, price_folder, output, index_file, min_pairs, date_format)
 
 
 def correlate_feed(
@@ -72,9 +83,17 @@ def build_index(spark: SparkSession, returns: str, output: str, *, base_month: s
     market_index.write_market_index(spark, returns, output, base_month)
 
 
-def compare(spark: SparkSession, market: str, index_file: str, output: str, *, base_month: str = BASE_MONTH) -> None:
+def compare(
+    spark: SparkSession,
+    market: str,
+    index_file: str,
+    output: str,
+    *,
+    base_month: str = BASE_MONTH,
+    date_format: str | None = None,
+) -> None:
     """Put a stored market index beside the house-price index in a file."""
-    market_index.write_comparison(spark, market, index_file, output, base_month)
+    market_index.write_comparison(spark, market, index_file, output, base_month, date_format)
 
 
 def chart_series(spark: SparkSession, comparison: str, output: str) -> None:
@@ -84,17 +103,30 @@ def chart_series(spark: SparkSession, comparison: str, output: str) -> None:
 
 
 def relational_study(
-    spark: SparkSession, price_folder: str, index_file: str, output: str, *, min_pairs: int = MIN_PAIRS
+    spark: SparkSession,
+    price_folder: str,
+    index_file: str,
+    output: str,
+    *,
+    min_pairs: int = MIN_PAIRS,
+    date_format: str | None = None,
 ) -> None:
     """Run or resume the study from per-asset files to a table of correlations."""
-    studies.relational_study(spark, price_folder, read_macro_index(spark, index_file), output, min_pairs).show()
+    index = read_macro_index(spark, index_file, date_format)
+    studies.relational_study(spark, price_folder, index, output, min_pairs).show()
 
 
 def index_study(
-    spark: SparkSession, price_folder: str, index_file: str, output: str, *, base_month: str = BASE_MONTH
+    spark: SparkSession,
+    price_folder: str,
+    index_file: str,
+    output: str,
+    *,
+    base_month: str = BASE_MONTH,
+    date_format: str | None = None,
 ) -> None:
     """Run or resume the study from per-asset files to the comparison with house prices."""
-    studies.index_study(spark, price_folder, index_file, output, base_month).show()
+    studies.index_study(spark, price_folder, index_file, output, base_month, date_format=date_format).show()
 
 
 def archive(spark: SparkSession, folder: str, output: str) -> None:
@@ -143,7 +175,8 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.kind is parameter.KEYWORD_ONLY:
                 kind = str if parameter.default is None else type(parameter.default)
                 flag = f"--{name.replace('_', '-')}"
-                usage.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+                reading = {"action": "store_true"} if kind is bool else {"type": kind}
+                usage.add_argument(flag, **reading, default=parameter.default, help="default: %(default)s")
             else:
                 usage.add_argument(name)
     return parser

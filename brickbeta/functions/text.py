@@ -76,13 +76,24 @@ def unquoted(field: Column) -> Column:
     return F.when(field.contains('"') & field.rlike(_ENCLOSED), inside).otherwise(field)
 
 
+def split_csv_fields(line: Column) -> Column:
+    """The fields of a line that may or may not use quotes, still quoted. With an unclosed one, every comma splits."""
+    return F.when(has_balanced_quotes(line), split_quoted_fields(line)).otherwise(split_fields(line))
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    """The text without the mark that spreadsheets put at the start of a file."""
+    return F.regexp_replace(text, r"^\uFEFF", "")
+
+
 def parse_date(text: Column, fmt: str | None = None) -> Column:
     """The ``yyyy-MM-dd`` day that the text starts with, or the day it spells in another format.
 
     A time or an offset after the day is ignored, so a late-evening quote never moves into the next month.
     """
     if fmt is not None:
-        return F.try_to_date(trimmed(text), fmt)
+        day = F.try_to_date(trimmed(text), fmt)
+        return F.when(F.year(day).between(1, 9999), day)
     padded = F.regexp_substr(trimmed(text), F.lit(f"^{DAY_PATTERN}"))
     return F.when(_is_bare_day(text), text).otherwise(padded).try_cast("date")
 

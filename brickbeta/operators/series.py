@@ -22,13 +22,15 @@ def clean_prices(prices: DataFrame, price: str = "adj_close", time: str = "quote
     return usable.select("ticker", F.col(time).alias("quoted_at"), F.col(price).alias("price"))
 
 
-def monthly_average(prices: DataFrame, value: str = "close_price", time: str = "quoted_at") -> DataFrame:
+def monthly_average(
+    prices: DataFrame, value: str = "close_price", time: str = "quoted_at", by: Sequence[str] = ()
+) -> DataFrame:
     """The unweighted mean ``avg_close`` of the ``n_prices`` finite values per ticker and observed month.
 
     Repeats, zeros and negatives count. A month whose rows have no finite value stays, with a null mean.
     """
     price = finite(F.col(value))
-    months = timed_quotes(prices, time).groupBy("ticker", month_start(time).alias("month"))
+    months = timed_quotes(prices, time).groupBy(*by, "ticker", month_start(time).alias("month"))
     return months.agg(F.avg(price).alias("avg_close"), F.count(price).alias("n_prices"))
 
 

@@ -24,9 +24,10 @@ from brickbeta.operators.correlation import (
 from brickbeta.operators.joins import join_on_month
 from brickbeta.operators.ordering import with_position
 from brickbeta.operators.series import monthly_average
+from brickbeta.sources.deliveries import ArchivedDelivery
 from brickbeta.sources.feed import CLOSE_POSITION, parse_feed, split_records
 from brickbeta.sources.housing import read_macro_index
-from brickbeta.sources.price_files import read_price_lines
+from brickbeta.sources.price_files import parse_closes_both_ways, read_price_lines
 from brickbeta.storage.catalog import Database, materialize
 from brickbeta.storage.scratch import checkpoint
 from brickbeta.storage.sinks import write_correlation_tsv
@@ -82,9 +83,21 @@ def correlate_closes(closes: DataFrame, index: DataFrame, min_obs: int = MIN_PAI
     return correlate_successive_months(monthly_average(closes, time="trade_date"), index, min_obs)
 
 
-def correlate_files(spark: SparkSession, folder: str, index_file: str, min_obs: int = MIN_PAIRS) -> DataFrame:
+def correlate_files(
+    spark: SparkSession, folder: str, index_file: str, min_obs: int = MIN_PAIRS, date_format: str | None = None
+) -> DataFrame:
     """The file route: straight from per-asset files, with no merge or load in between."""
-    return correlate_closes(read_price_lines(spark, folder), read_macro_index(spark, index_file), min_obs)
+    return correlate_closes(read_price_lines(spark, folder), read_macro_index(spark, index_file, date_format), min_obs)
+
+
+def correlate_both_routes(
+    delivery: ArchivedDelivery, index: DataFrame, min_obs: int = MIN_PAIRS
+) -> tuple[DataFrame, DataFrame]:
+    """The results of the table route and of the file route on the same raw files, from one parse of their lines."""
+    monthly = checkpoint(monthly_average(parse_closes_both_ways(delivery), time="trade_date", by=["by_name"]))
+    named, positional = (monthly.where(F.col("by_name") == by_name).drop("by_name") for by_name in (True, False))
+    from_table = min_observations(pearson_by_key(bridged_pairs(named, index)), min_obs)
+    return from_table, correlate_successive_months(positional, index, min_obs)
 
 
 def feed_months(records: DataFrame) -> DataFrame:
@@ -114,8 +127,13 @@ def publish_correlations(correlations: DataFrame, output: str) -> DataFrame:
 
 
 def report_file_correlations(
-    spark: SparkSession, folder: str, output: str, index_file: str | None = None, min_obs: int = MIN_PAIRS
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    index_file: str | None = None,
+    min_obs: int = MIN_PAIRS,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Run the file route and publish it. By default the index file lies among the price files."""
     index_file = index_file or f"{folder}/{UNADJUSTED_INDEX_FILE}"
-    return publish_correlations(correlate_files(spark, folder, index_file, min_obs), output)
+    return publish_correlations(correlate_files(spark, folder, index_file, min_obs, date_format), output)

@@ -25,16 +25,15 @@ from brickbeta.operators.relational import drop_incomplete, evaluate_once, union
 from brickbeta.schemas import PRICE_FILE_HEADER
 from brickbeta.sources.deliveries import ArchivedDelivery, Delivery
 from brickbeta.sources.lines import drop_malformed, field, with_fields
-from brickbeta.sources.price_files import header_names, is_csv_file, read_standard_files
+from brickbeta.sources.price_files import header_names, is_csv_file, parse_columns, read_named_texts
 from brickbeta.storage.scratch import checkpoint
+from brickbeta.storage.sinks import write_parquet
 
 log = logging.getLogger(__name__)
 
 # The width of the ticker column in relational price tables that limit it.
 MAX_TICKER_LENGTH = 10
 
-_NAMES_IN_MESSAGE = 50
-
 # Column types from the most to the least specific. A set of types is a bit mask over this list.
 _TYPES = ("bigint", "double", "date", "timestamp", "string")
 
@@ -52,8 +51,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return drop_incomplete(checked, ["reason"]).select("file_name", "line_no", "reason", "line_text")
 
 
-def header_report(delivery: ArchivedDelivery) -> DataFrame:
-    """How each file's header departs from the standard layout."""
+def _with_header_status(files: DataFrame) -> DataFrame:
+    """Add how each file's header departs from the standard layout."""
     expected, names = F.lit(list(PRICE_FILE_HEADER.values())), F.col("names")
     missing = F.array_except(expected, names)
     n_extra = F.size(names) - F.size(F.array_intersect(expected, names))
@@ -63,32 +62,36 @@ def header_report(delivery: ArchivedDelivery) -> DataFrame:
         .when(names != expected, "reordered")
         .otherwise("standard")
     )
-    files = delivery.files().withColumn("names", header_names())
-    return files.select(
-        "file_name",
-        status.alias("status"),
-        F.array_join(missing, ",").alias("missing_names"),
-        n_extra.cast("bigint").alias("n_extra"),
-        F.nullifzero(F.array_position(names, PRICE_FILE_HEADER["close_price"])).cast("int").alias("close_position"),
-        "n_data_lines",
-    )
+    findings = {
+        "status": status,
+        "missing_names": F.array_join(missing, ","),
+        "n_extra": n_extra.cast("bigint"),
+        "close_position": F.nullifzero(F.array_position(names, PRICE_FILE_HEADER["close_price"])).cast("int"),
+    }
+    return files.withColumn("names", header_names()).withColumns(findings).drop("names")
 
 
 class StrictScan(NamedTuple):
-    """The typed rows of the standard files, and the header report, which names every file that was refused."""
+    """The stored typed rows of the standard ``.csv`` files, and a report on the header of every file."""
 
     prices: DataFrame
     report: DataFrame
 
 
-def strict_scan(delivery: ArchivedDelivery) -> StrictScan:
-    """Read a delivery under the standard layout, refusing by name the files that would be misread."""
-    report = checkpoint(header_report(delivery))
-    refused = report.where(F.col("status") != "standard").select("file_name")
-    if names := [row.file_name for row in refused.orderBy("file_name").take(_NAMES_IN_MESSAGE)]:
-        log.warning("Refused %d files without the standard header, beginning with %s", refused.count(), names)
-    admitted = join_lookup(delivery.lines(), refused, ["file_name"], "left_anti")
-    return StrictScan(read_standard_files(ArchivedDelivery(admitted)), report)
+def strict_scan(delivery: ArchivedDelivery, output: str) -> StrictScan:
+    """Read a delivery under the standard layout, refusing the files that would be misread.
+
+    Under the output folder, ``prices`` gets the rows, and ``refused`` the name, header and fault of every other file.
+    """
+    files, is_standard = checkpoint(_with_header_status(delivery.files())), F.col("status") == "standard"
+    refused = write_parquet(files.where(~is_standard).select("file_name", "status", "header"), f"{output}/refused")
+    if n_refused := refused.count():
+        log.warning("Refused %d files without the standard header; they are named in %s/refused", n_refused, output)
+    admitted = files.where(is_standard & is_csv_file()).withColumn("ticker", file_stem(F.col("file_name")))
+    lines = with_fields(delivery.data_lines_of(admitted.select("file_name", "header_line_no", "ticker")))
+    prices = parse_columns(lines, {column: field(position) for position, column in enumerate(PRICE_FILE_HEADER)})
+    report = files.select("file_name", "status", "missing_names", "n_extra", "close_position", "n_data_lines")
+    return StrictScan(write_parquet(prices, f"{output}/prices"), report)
 
 
 def _type_mask(*types: str) -> int:
@@ -111,6 +114,10 @@ def _fitting_types(value: Column) -> Column:
     )
 
 
+def _most_specific(fits: Column) -> Column:
+    return F.coalesce(*(F.when(fits.bitwiseAND(_type_mask(name)) != 0, name) for name in _TYPES), F.lit("string"))
+
+
 def inferred_schemas(delivery: ArchivedDelivery) -> DataFrame:
     """For each column of each ``.csv`` file, the most specific type that fits all its non-empty values."""
     csv_files = delivery.select_files(is_csv_file())
@@ -123,16 +130,30 @@ def inferred_schemas(delivery: ArchivedDelivery) -> DataFrame:
         .agg(F.bit_and(_fitting_types(F.col("value"))).alias("fits"), F.count("*").alias("n_values"))
     )
     columns = csv_files.files().select("file_name", F.posexplode(header_names()).alias("position", "column_name"))
-    fitting = (F.when(F.col("fits").bitwiseAND(_type_mask(name)) != 0, name) for name in _TYPES)
     return columns.join(observed, ["file_name", "position"], "left").select(
         "file_name",
         (F.col("position") + 1).alias("column_no"),
         "column_name",
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+        _most_specific(F.col("fits")).alias("inferred_type"),
         F.zeroifnull("n_values").alias("n_values"),
     )
 
 
+def inferred_prices(delivery: Delivery) -> DataFrame:
+    """The dated, positive adjusted closes of each ``.csv`` file, with the types inferred for those two columns.
+
+    A file is its own asset, the ``stock_id``. Types come from all values of the file, as in ``inferred_schemas``,
+    but each value is parsed on its own, so a stray one changes a type and never another row.
+    """
+    texts = read_named_texts(delivery, F.col("file_name"), ["trade_date", "adj_close"])
+    sources = {"date_type": F.col("trade_date"), "price_type": F.col("adj_close")}
+    parsed = {"trade_date": parse_date(F.col("trade_date")), "price": parse_double(F.col("adj_close"))}
+    fits = {name: F.when(~is_blank(text), _fitting_types(text)) for name, text in sources.items()}
+    rows = checkpoint(evaluate_once(texts.withColumnRenamed("ticker", "stock_id"), ["stock_id"], parsed | fits))
+    types = rows.groupBy("stock_id").agg(*(_most_specific(F.bit_and(name)).alias(name) for name in fits))
+    return join_lookup(drop_incomplete(rows, ["trade_date"]).where(F.col("price") > 0).drop(*fits), types, ["stock_id"])
+
+
 def ticker_keys(delivery: Delivery) -> DataFrame:
     """Each file's ticker under both naming rules, and whether cutting at the first dot merges or overflows it."""
     files = delivery.lines().groupBy("file_name").agg(F.count("*").alias("n_lines"))

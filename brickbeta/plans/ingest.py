@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickbeta.functions.months import month_label
+from brickbeta.defaults import BASE_MONTH
+from brickbeta.functions.months import month_label, month_start
+from brickbeta.functions.numeric import rebase
 from brickbeta.functions.text import file_stem
+from brickbeta.operators.indices import base_value
 from brickbeta.operators.relational import union_by_name
-from brickbeta.operators.series import timed_quotes
+from brickbeta.operators.series import label_months, timed_quotes
 from brickbeta.schemas import PRICE_FILE_HEADER
 from brickbeta.sources.combined import parse_exports, read_combined_csv, write_combined_csv
 from brickbeta.sources.deliveries import Delivery, FolderDelivery
@@ -17,22 +20,28 @@ from brickbeta.sources.feed import CLOSE_POSITION, parse_feed, split_mixed_feed,
 from brickbeta.sources.housing import parse_index_points
 from brickbeta.sources.price_files import is_csv_file, read_named_columns
 from brickbeta.storage.catalog import PRICE_TABLE, Database, create_price_table, materialize
+from brickbeta.storage.scratch import checkpoint
 from brickbeta.storage.sinks import write_parquet
 
 log = logging.getLogger(__name__)
 
 
 def consolidate_prices(
-    delivery: Delivery, rule: str = "first_dot", columns: Sequence[str] = tuple(PRICE_FILE_HEADER)
+    delivery: Delivery, rule: str = "first_dot", columns: Sequence[str] = tuple(PRICE_FILE_HEADER), quoted: bool = False
 ) -> DataFrame:
     """All data lines of the per-asset ``.csv`` files as one table, ticker first. No row is filtered out."""
-    return read_named_columns(delivery, file_stem(F.col("file_name"), rule), columns)
+    return read_named_columns(delivery, file_stem(F.col("file_name"), rule), columns, quoted)
 
 
-def combine_price_files(spark: SparkSession, price_folder: str, output: str, rule: str = "first_dot") -> DataFrame:
-    """Write a folder of per-asset files as combined CSV and return the written rows."""
+def combine_price_files(
+    spark: SparkSession, price_folder: str, output: str, rule: str = "first_dot", quoted: bool = False
+) -> DataFrame:
+    """Write a folder of per-asset files as combined CSV and return the written rows.
+
+    With ``quoted``, spreadsheet exports with quotes and a byte-order mark may lie among the plain files.
+    """
     delivery = FolderDelivery(spark, price_folder)
-    write_combined_csv(consolidate_prices(delivery, rule), output)
+    write_combined_csv(consolidate_prices(delivery, rule, quoted=quoted), output)
     log.info("Combined %d files into %s", delivery.select_files(is_csv_file()).listing().count(), output)
     return read_combined_csv(spark, output)
 
@@ -50,6 +59,22 @@ def load_index_files(database: Database, delivery: Delivery, table: str = "housi
     return materialize(series, database, table)
 
 
+def rebase_index_files(delivery: Delivery, date_format: str | None = None, base: str = BASE_MONTH) -> DataFrame:
+    """Each month's last point of every index file, with its ``housing_index`` relative to 100 in the base month.
+
+    That is null throughout a file whose base value is missing or zero, and the number of such files is logged.
+    """
+    points = parse_index_points(delivery, date_format).groupBy("file_name", month_start("record_date").alias("month"))
+    months = points.agg(*(F.max_by(column, "line_no").alias(column) for column in ("record_date", "index_value")))
+    level = rebase(F.col("index_value"), base_value("index_value", base, ["file_name"]))
+    rebased = checkpoint(label_months(months.withColumn("housing_index", level)))
+    unbased = rebased.where(F.col("housing_index").isNull())
+    n_files, example = unbased.agg(F.count_distinct("file_name"), F.min("file_name")).first()
+    if n_files:
+        log.warning("The base month %s is missing or zero in %d index files, such as %s", base, n_files, example)
+    return rebased
+
+
 def load_feed(database: Database, lines: DataFrame, price_pos: int = CLOSE_POSITION) -> DataFrame:
     """Store a feed's records in the tables ``feed_prices`` and ``feed_index``, and return those of both.
 

@@ -118,11 +118,16 @@ def write_market_index(spark: SparkSession, returns_folder: str, output: str, ba
 
 
 def write_comparison(
-    spark: SparkSession, index_folder: str, housing_file: str, output: str, base: str = BASE_MONTH
+    spark: SparkSession,
+    index_folder: str,
+    housing_file: str,
+    output: str,
+    base: str = BASE_MONTH,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Compare a stored market index with a housing file. Without the base month it raises and writes nothing."""
     market = read_monthly_csv(spark, index_folder, schemas.MARKET_INDEX)
-    write_monthly_csv(compare_indices(market, read_macro_index(spark, housing_file), base), output)
+    write_monthly_csv(compare_indices(market, read_macro_index(spark, housing_file, date_format), base), output)
     comparison = read_monthly_csv(spark, output, schemas.COMPARISON)
     log.info("Compared %d months into %s", comparison.count(), output)
     return comparison

@@ -65,6 +65,7 @@ def index_study(
     output: str,
     base: str = BASE_MONTH,
     k: float = FENCE_FACTOR,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Write the cleaned returns, the market index and the comparison as CSV folders. Returns the execution log.
 
@@ -79,12 +80,12 @@ def index_study(
         return _extent(write_market_index(spark, returns, market, base))
 
     def compare() -> Figures:
-        return _extent(write_comparison(spark, market, index_file, comparison, base))
+        return _extent(write_comparison(spark, market, index_file, comparison, base, date_format))
 
     stages = [
         Stage("returns", clean_returns, depends_on=[_files_at(spark, price_folder), k]),
         Stage("market_index", build_index, depends_on=base),
-        Stage("comparison", compare, depends_on=_files_at(spark, index_file)),
+        Stage("comparison", compare, depends_on=[_files_at(spark, index_file), date_format]),
     ]
     entries = [{"step_no": step_no, "stage": stage.name, "n_rows": 0} for step_no, stage in enumerate(stages, 1)]
     try:

@@ -12,11 +12,9 @@ from brickbeta.operators.series import label_months, monthly_average
 from brickbeta.plans import correlation as routes
 from brickbeta.plans import correlation_reports as reports
 from brickbeta.plans import correlation_variants as variants
-from brickbeta.plans.ingest import consolidate_prices
 from brickbeta.sources.archive import unpack_archive, unpack_file
 from brickbeta.sources.deliveries import ArchivedDelivery
 from brickbeta.sources.housing import index_in_file
-from brickbeta.sources.price_files import parse_closes
 from brickbeta.sources.tables import Tables
 from brickbeta.storage.catalog import scratch_database
 from brickbeta.storage.scratch import scratch_folder
@@ -90,9 +88,7 @@ def reconcile_correlation_routes(spark: SparkSession, data_dir: str) -> DataFram
     """Run the table route and the file route on the same raw files, and compare their results per asset."""
     tables = Tables(spark, data_dir)
     index = index_in_file(ArchivedDelivery(tables.housing_file_lines), UNADJUSTED_INDEX_FILE)
-    consolidated = consolidate_prices(ArchivedDelivery(tables.price_file_lines), columns=["trade_date", "close_price"])
-    from_table = routes.correlate_table(consolidated, index, time="trade_date")
-    return reports.reconcile_results(from_table, routes.correlate_closes(parse_closes(tables.price_file_lines), index))
+    return reports.reconcile_results(*routes.correlate_both_routes(ArchivedDelivery(tables.price_file_lines), index))
 
 
 def equity_only_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brickbeta.plans import file_audits, ingest, price_audits
+from brickbeta.plans import file_audits, ingest, price_audits, price_master
 from brickbeta.sources.archive import unpack_archive
 from brickbeta.sources.deliveries import ArchivedDelivery, FolderDelivery
 from brickbeta.sources.price_files import parse_closes
@@ -46,14 +46,24 @@ def split_mixed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_feed(scratch_database(spark), Tables(spark, data_dir).feed_lines)
 
 
+def _strict_scan(spark: SparkSession, data_dir: str) -> file_audits.StrictScan:
+    delivery = ArchivedDelivery(Tables(spark, data_dir).price_file_lines)
+    return file_audits.strict_scan(delivery, scratch_folder(spark, "scan"))
+
+
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold each price file's header against the standard layout, and name the files that a strict scan refuses."""
-    return file_audits.strict_scan(ArchivedDelivery(Tables(spark, data_dir).price_file_lines)).report
+    return _strict_scan(spark, data_dir).report
 
 
 def scan_standard_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the files with the standard header under the declared schema, keeping share classes apart."""
-    return file_audits.strict_scan(ArchivedDelivery(Tables(spark, data_dir).price_file_lines)).prices
+    return _strict_scan(spark, data_dir).prices
+
+
+def scan_inferred_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read a folder of price files without a declared schema into positive adjusted prices, one asset per file."""
+    return file_audits.inferred_prices(FolderDelivery(spark, unpack_archive(Tables(spark, data_dir).price_file_lines)))
 
 
 def pool_price_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +78,14 @@ def check_deliveries_against_table(spark: SparkSession, data_dir: str) -> DataFr
     return price_audits.delivery_agreement(pool_price_deliveries(spark, data_dir), Tables(spark, data_dir).prices)
 
 
+def build_daily_price_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one close per asset and day, voted on by the price table and the raw deliveries, and the disputed days."""
+    tables = Tables(spark, data_dir)
+    price_files, exports = ArchivedDelivery(tables.price_file_lines), ArchivedDelivery(tables.combined_csv_lines)
+    sources = price_master.source_closes(tables.prices, price_files, exports, tables.feed_lines)
+    return price_master.build_price_master(sources, scratch_database(spark))
+
+
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column names and types of every price file from its header and all its values."""
     return file_audits.inferred_schemas(ArchivedDelivery(Tables(spark, data_dir).price_file_lines))

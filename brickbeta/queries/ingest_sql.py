@@ -125,6 +125,34 @@ SELECT file_name, column_no, column_name,
        n_values
 FROM counted"""
 
+SCAN_INFERRED_PRICES = f"""
+WITH types AS (
+    SELECT file_name, arg_min(inferred_type, column_no) FILTER (column_name = 'Date') AS date_type,
+           arg_min(inferred_type, column_no) FILTER (column_name = 'Adj Close') AS price_type
+    FROM ({INFER_FILE_SCHEMAS}) GROUP BY file_name
+), {PRICE_LINES}
+SELECT file_name AS stock_id, trade_date, adj_close AS price, date_type, price_type
+FROM named_prices JOIN types USING (file_name) WHERE trade_date IS NOT NULL AND adj_close > 0"""
+
+BUILD_DAILY_PRICE_MASTER = f"""
+WITH {PRICE_LINES}, {_EXPORTS}, {FEED_RECORDS},
+votes AS (
+    SELECT source_no, ticker, quoted_at::DATE AS trade_date, close_price FROM (
+        SELECT 1 AS source_no, ticker, quoted_at, close_price FROM stock_prices
+        UNION ALL SELECT 2, replace(file_name, '.csv', ''), trade_date, close_price FROM named_prices
+        UNION ALL SELECT 3, ticker, quoted_at, close_price FROM exports
+        UNION ALL SELECT 4, ticker, record_date, amount FROM records
+    )
+    WHERE ticker IS NOT NULL AND quoted_at IS NOT NULL AND isfinite(close_price) AND close_price > 0
+    QUALIFY row_number() OVER (PARTITION BY source_no, ticker, trade_date ORDER BY quoted_at DESC, close_price DESC) = 1
+),
+tallies AS (
+    SELECT ticker, trade_date, close_price, min(source_no) AS best, count(*)::INT AS n_agreeing FROM votes GROUP BY ALL
+)
+SELECT ticker, trade_date, close_price, ['table', 'files', 'exports', 'feed'][best] AS source,
+       sum(n_agreeing) OVER (PARTITION BY ticker, trade_date)::INT AS n_sources, n_agreeing
+FROM tallies QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY n_agreeing DESC, best) = 1"""
+
 FILE_TICKER_KEYS = """
 SELECT file_name, replace(file_name, '.csv', '') AS stem_ticker, split_part(file_name, '.', 1) AS first_dot_ticker,
        count(*) OVER (PARTITION BY split_part(file_name, '.', 1)) AS n_sharing,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from brickbeta.operators.lookups import join_lookup
 from brickbeta.sources.deliveries import FolderDelivery
 from brickbeta.sources.file_names import ESCAPED_NAMES_MARKER, escape_name
-from brickbeta.storage.paths import OwnFolder, SharedPath
+from brickbeta.storage.paths import OwnFolder, SharedPath, task_file_system
 from brickbeta.storage.scratch import checkpoint, scratch_folder
 
 FIRST_PIECE_LINES = 20_000
@@ -77,10 +77,6 @@ def unpack_file(lines: DataFrame, file_name: str) -> str:
     return str(file)
 
 
-def _open_file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _runs_of_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.Buffer]]:
     """The bytes of each stretch of a batch that belongs to one piece of one file."""
     for batch in batches:
@@ -93,7 +89,7 @@ def _runs_of_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[st
 
 
 def _write_pieces(drafts_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, drafts = _open_file_system(drafts_uri)
+    file_system, drafts = task_file_system(drafts_uri)
     written = []
     for (name, piece_no), runs in groupby(_runs_of_lines(batches), key=itemgetter(0)):
         path = posixpath.join(drafts, uuid.uuid4().hex)
@@ -106,7 +102,7 @@ def _write_pieces(drafts_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterato
 
 
 def _assemble_files(folder_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = _open_file_system(folder_uri)
+    file_system, folder = task_file_system(folder_uri)
     n_files = 0
     for batch in batches:
         for name, paths in zip(*(column.to_pylist() for column in batch.columns)):

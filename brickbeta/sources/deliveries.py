@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
+import string
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Protocol
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickbeta.functions.text import is_blank
-from brickbeta.operators.lookups import join_lookup
+from brickbeta.operators.lookups import broadcast_if_small, join_lookup
 from brickbeta.sources.file_names import has_escaped_names, source_file_name
+from brickbeta.storage.paths import task_file_system
 
 WHOLE_FILE_BYTES = 16 << 20
 
@@ -44,30 +48,44 @@ class ArchivedDelivery:
     def lines(self) -> DataFrame:
         return self.archive
 
+    def headers(self) -> DataFrame:
+        """Each file's ``header`` and its ``header_line_no``."""
+        return self._with_header(self.archive.groupBy("file_name").agg(F.min("line_no").alias("header_line_no")))
+
     def files(self) -> DataFrame:
         """One row per file: its ``header``, where that stands, and how many lines and data lines the file has."""
         filled = ~is_blank(F.col("line_text"))
-        return self.archive.groupBy("file_name").agg(
-            F.min_by("line_text", "line_no").alias("header"),
+        counts = self.archive.groupBy("file_name").agg(
             F.min("line_no").alias("header_line_no"),
             F.count("*").alias("n_lines"),
             (F.count_if(filled) - F.min_by(filled.cast("bigint"), "line_no")).alias("n_data_lines"),
         )
+        return self._with_header(counts)
 
     def data_lines(self, **per_file: Column) -> DataFrame:
-        files = self.files().withColumns(per_file).select("file_name", "header_line_no", *per_file)
+        files = self.headers().withColumns(per_file).select("file_name", "header_line_no", *per_file)
+        return self.data_lines_of(files).select(*per_file, "line_text")
+
+    def data_lines_of(self, files: DataFrame) -> DataFrame:
+        """The data lines of some files whose ``header_line_no`` is known, with the other columns of their files."""
         lines = join_lookup(self.archive.where(~is_blank(F.col("line_text"))), files, ["file_name"])
-        return lines.where(F.col("line_no") > F.col("header_line_no")).select(*per_file, "line_text")
+        return lines.where(F.col("line_no") > F.col("header_line_no"))
+
+    def _with_header(self, files: DataFrame) -> DataFrame:
+        """Fetch the first lines by their numbers. An aggregate that kept a text would sort the text of every line."""
+        lines = self.archive.selectExpr("file_name", "line_no AS header_line_no", "line_text AS header")
+        return lines.join(broadcast_if_small(files), ["file_name", "header_line_no"]).distinct()
 
 
 @dataclass(frozen=True)
 class FolderDelivery:
-    """A delivery held as a folder, a glob or a single file."""
+    """A delivery held as a folder, a glob or a single file. It keeps the list of files from its first use."""
 
     spark: SparkSession
     path: str
     condition: Column | None = None
     whole_file_bytes: int = WHOLE_FILE_BYTES
+    _sources: dict[tuple, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def select_files(self, condition: Column) -> FolderDelivery:
         return replace(self, condition=condition if self.condition is None else self.condition & condition)
@@ -79,22 +97,24 @@ class FolderDelivery:
     def data_lines(self, **per_file: Column) -> DataFrame:
         """Small files are read whole, which takes one scan and no join. Large ones are split over many tasks."""
         lines = self._small_file_lines(per_file)
-        large = self._scan().where(F.col("file_size") > self.whole_file_bytes)
+        large = self._read("binaryFile").where(F.col("_metadata.file_size") > self.whole_file_bytes)
         if not large.isEmpty():
-            lines = lines.unionByName(_large_file_lines(large, per_file))
+            lines = lines.unionByName(self._large_file_lines(large, per_file))
         return lines.where(~is_blank(F.col("line_text")))
 
     def listing(self) -> DataFrame:
         """The name, size and modification time of each file that is not empty. No file is opened."""
-        files = self._named(self.spark.read.format("binaryFile").load(self.path))
-        return files.select("file_name", "length", "modificationTime")
+        return self._read("binaryFile").select("file_name", "length", "modificationTime")
 
-    def _named(self, scan: DataFrame) -> DataFrame:
-        named = scan.withColumn("file_name", source_file_name(has_escaped_names(self.spark, self.path)))
-        return named if self.condition is None else named.where(self.condition)
+    def _read(self, kind: str, **options: object) -> DataFrame:
+        """The chosen files under one of Spark's readers, each of which lists the folder only once."""
+        if (key := (kind, *options.items())) not in self._sources:
+            file_name = source_file_name(has_escaped_names(self.spark, self.path))
+            self._sources[key] = self.spark.read.load(self.path, kind, **options).withColumn("file_name", file_name)
+        return self._sources[key] if self.condition is None else self._sources[key].where(self.condition)
 
     def _scan(self, whole_files: bool = False) -> DataFrame:
-        return self._named(self.spark.read.text(self.path, wholetext=whole_files, lineSep="\n")).select(
+        return self._read("text", wholetext=whole_files, lineSep="\n").select(
             "file_name",
             "_metadata.file_path",
             "_metadata.file_size",
@@ -108,15 +128,28 @@ class FolderDelivery:
         lines = files.select(*per_file, F.posexplode(F.split("line_text", "\n")).alias("position", "line_text"))
         return lines.where(F.col("position") > 0).drop("position")
 
+    def _large_file_lines(self, files: DataFrame, per_file: dict[str, Column]) -> DataFrame:
+        scan = self._scan().where(F.col("file_size") > self.whole_file_bytes)
+        if not per_file:
+            return _with_first_line_flag(scan, "line_text").where(~F.col("is_first")).select("line_text")
+        lines = _with_first_line_flag(scan, "file_path", "line_text").where(~F.col("is_first"))
+        paths = files.select("_metadata.file_path", "file_name")
+        headers = paths.mapInArrow(_read_headers, "file_path string, file_name string, header binary")
+        described = headers.withColumn("header", F.col("header").cast("string")).withColumns(per_file)
+        lookup = described.select("file_path", *per_file)
+        return join_lookup(lines, lookup, ["file_path"]).select(*per_file, "line_text")
+
+
+def _read_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each file's first line, byte for byte. Spark's line reader would drop a byte-order mark from it."""
+
+    def first_line(uri: str) -> bytes:
+        file_system, path = task_file_system(quote(uri, safe=string.punctuation))
+        with file_system.open_input_stream(path) as stream:
+            return io.BufferedReader(stream).readline().removesuffix(b"\n")
 
-def _large_file_lines(scan: DataFrame, per_file: dict[str, Column]) -> DataFrame:
-    if not per_file:
-        return _with_first_line_flag(scan, "line_text").where(~F.col("is_first")).select("line_text")
-    lines = _with_first_line_flag(scan, "file_path", "line_text").where(~F.col("is_first"))
-    first_splits = scan.where(F.col("split_start") == 0).withColumnRenamed("line_text", "header")
-    headers = _with_first_line_flag(first_splits, "file_path", "file_name", "header").where("is_first")
-    files = headers.withColumns(per_file).select("file_path", *per_file)
-    return join_lookup(lines, files, ["file_path"]).select(*per_file, "line_text")
+    for batch in batches:
+        yield batch.append_column("header", pa.array(map(first_line, batch["file_path"].to_pylist()), pa.binary()))
 
 
 def _with_first_line_flag(scan: DataFrame, *columns: str) -> DataFrame:

@@ -17,10 +17,13 @@ def monthly_index(housing: DataFrame) -> DataFrame:
     return last_per_month(housing.withColumn("index_value", finite(F.col("housing_index"))), "record_date")
 
 
-def parse_index_points(delivery: Delivery) -> DataFrame:
-    """The lines that hold exactly a date and a number, trailing commas aside, whatever the file's header."""
+def parse_index_points(delivery: Delivery, date_format: str | None = None) -> DataFrame:
+    """The lines that hold exactly a date and a number, trailing commas aside, whatever the file's header.
+
+    Dates start with ``yyyy-MM-dd``, or follow a ``date_format`` such as ``M/d/yyyy``. Month names are English.
+    """
     lines = delivery.lines().withColumn("line_text", F.rtrim(trimmed(F.col("line_text")), F.lit(",")))
-    parsed = {"record_date": parse_date(field(0)), "index_value": parse_double(field(1))}
+    parsed = {"record_date": parse_date(field(0), date_format), "index_value": parse_double(field(1))}
     # Splitting once leaves any third field attached to the second, which then is no number.
     return drop_malformed(with_fields(lines, limit=2), parsed, ["file_name", "line_no"], min_fields=2)
 
@@ -30,8 +33,8 @@ def index_in_file(delivery: Delivery, file_name: str) -> DataFrame:
     return last_per_month(parse_index_points(delivery.select_files(F.col("file_name") == file_name)), "line_no")
 
 
-def read_macro_index(spark: SparkSession, path: str) -> DataFrame:
+def read_macro_index(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
     """The monthly index in the file at a path. A month's last line wins."""
     if not SharedPath(spark, path).exists():
         raise MissingInputError(f"The index file {path} does not exist")
-    return last_per_month(parse_index_points(FolderDelivery(spark, path)), "line_no")
+    return last_per_month(parse_index_points(FolderDelivery(spark, path), date_format), "line_no")

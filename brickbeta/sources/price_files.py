@@ -1,14 +1,25 @@
 """Reading per-asset price files: by header name, by position, strictly, or with inferred types."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickbeta.functions.text import file_stem, parse_date, parse_double, parse_volume, split_fields, trimmed
+from brickbeta.functions.text import (
+    file_stem,
+    parse_date,
+    parse_double,
+    parse_volume,
+    split_csv_fields,
+    split_fields,
+    trimmed,
+    unquoted,
+    without_byte_order_mark,
+)
+from brickbeta.operators.lookups import join_lookup
 from brickbeta.operators.relational import evaluate_once
 from brickbeta.schemas import PRICE_COLUMNS, PRICE_FILE_HEADER
-from brickbeta.sources.deliveries import Delivery, FolderDelivery
+from brickbeta.sources.deliveries import ArchivedDelivery, Delivery, FolderDelivery
 from brickbeta.sources.file_names import has_escaped_names, with_source_key
 from brickbeta.sources.lines import drop_malformed, field, with_fields
 
@@ -24,26 +35,46 @@ def is_csv_file() -> Column:
     return F.col("file_name").endswith(".csv")
 
 
-def header_names() -> Column:
+def header_names(quoted: bool = False) -> Column:
     """The trimmed names on a file's ``header`` line."""
+    if quoted:
+        names = split_csv_fields(without_byte_order_mark(F.col("header")))
+        return F.transform(names, lambda name: trimmed(unquoted(name)))
     return F.transform(split_fields(F.col("header")), trimmed)
 
 
+def header_position(column: str, quoted: bool = False) -> Column:
+    """The first place, from 0, at which a file's ``header`` names a price column; -1 if there is none."""
+    return (F.array_position(header_names(quoted), PRICE_FILE_HEADER[column]) - 1).cast("int")
+
+
+def read_named_texts(delivery: Delivery, ticker: Column, columns: Sequence[str], quoted: bool = False) -> DataFrame:
+    """The fields that ``read_named_columns`` parses, still as text."""
+    positions = {f"{column}_position": header_position(column, quoted) for column in columns}
+    lines = delivery.select_files(is_csv_file()).data_lines(ticker=ticker, **positions)
+    texts = {column: field(F.col(at)) for column, at in zip(columns, positions)}
+    if not quoted:
+        return with_fields(lines).withColumns(texts).select("ticker", *columns)
+    lines = evaluate_once(lines, lines.columns, {"fields": split_csv_fields(F.col("line_text"))})
+    return evaluate_once(lines, ["ticker"], {column: unquoted(text) for column, text in texts.items()})
+
+
+def parse_columns(lines: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+    """The ``ticker`` and some price columns, each parsed from a text."""
+    return evaluate_once(lines, ["ticker"], {column: PARSERS[column](text) for column, text in texts.items()})
+
+
 def read_named_columns(
-    delivery: Delivery, ticker: Column, columns: Sequence[str] = tuple(PRICE_FILE_HEADER)
+    delivery: Delivery, ticker: Column, columns: Sequence[str] = tuple(PRICE_FILE_HEADER), quoted: bool = False
 ) -> DataFrame:
     """One typed row per data line of the ``.csv`` files, each file read by the names in its own header.
 
     Files of any mix of layouts share one scan. A column that a file lacks, or an invalid value, gives null.
-    ``ticker`` is an expression over ``file_name``.
+    ``ticker`` is an expression over ``file_name``. With ``quoted``, files may also be as spreadsheets export them:
+    with a byte-order mark, and fields in double quotes that hold commas or doubled quotes, but no line feeds.
     """
-    positions = {
-        f"{column}_position": (F.array_position(header_names(), PRICE_FILE_HEADER[column]) - 1).cast("int")
-        for column in columns
-    }
-    lines = with_fields(delivery.select_files(is_csv_file()).data_lines(ticker=ticker, **positions))
-    texts = lines.select("ticker", *(field(F.col(at)).alias(column) for column, at in zip(columns, positions)))
-    return evaluate_once(texts, ["ticker"], {column: PARSERS[column](F.col(column)) for column in columns})
+    texts = read_named_texts(delivery, ticker, columns, quoted)
+    return parse_columns(texts, {column: F.col(column) for column in columns})
 
 
 def parse_closes(lines: DataFrame, date_pos: int = 0, price_pos: int = 2) -> DataFrame:
@@ -61,6 +92,26 @@ def parse_closes(lines: DataFrame, date_pos: int = 0, price_pos: int = 2) -> Dat
     return drop_malformed(with_fields(lines, n_fields + 1), parsed, origin, n_fields)
 
 
+def parse_closes_both_ways(delivery: ArchivedDelivery) -> DataFrame:
+    """Each line's close as read by position and, where ``by_name`` is true, as combining the files would read it.
+
+    The lines are scanned and split once for both.
+    """
+    positions = {f"{column}_position": header_position(column) for column in ("trade_date", "close_price")}
+    files = delivery.select_files(is_csv_file()).headers().withColumns(positions).drop("header")
+    lines = with_fields(join_lookup(delivery.lines(), files, ["file_name"], "left"))
+
+    def reading(by_name: bool, rule: str, date: Column, close: Column) -> Column:
+        ticker = file_stem(F.col("file_name"), rule).alias("ticker")
+        return F.struct(F.lit(by_name).alias("by_name"), ticker, date.alias("date"), close.alias("close"))
+
+    date, close = (field(F.when(F.col("line_no") > F.col("header_line_no"), F.col(at))) for at in positions)
+    readings = F.array(reading(True, "first_dot", date, close), reading(False, "stem", field(0), field(2)))
+    parsed = {"trade_date": parse_date(F.col("date")), "close_price": parse_double(F.col("close"))}
+    closes = evaluate_once(lines.select(F.inline(readings)), ["by_name", "ticker"], parsed)
+    return closes.where(F.col("by_name") | F.col("close_price").isNotNull())
+
+
 def read_price_lines(spark: SparkSession, path: str, date_pos: int = 0, price_pos: int = 2) -> DataFrame:
     """``parse_closes`` over every file of a folder."""
     return parse_closes(FolderDelivery(spark, path).lines(), date_pos, price_pos).drop("file_name", "line_no")

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path behind a URI, for a Python task, which has no Hadoop client."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 class SharedPath:
     """A path on a Hadoop file system, for the small lookups that the DataFrame API has no call for."""
 

@@ -7,8 +7,9 @@ import pytest
 from brickbeta.plans.ingest import consolidate_prices
 from brickbeta.queries import all_queries
 from brickbeta.sources.combined import parse_exports
-from brickbeta.sources.deliveries import FolderDelivery
-from brickbeta.sources.price_files import read_price_lines
+from brickbeta.sources.deliveries import ArchivedDelivery, FolderDelivery
+from brickbeta.sources.price_files import parse_closes_both_ways, read_price_lines
+from brickbeta.sources.tables import Tables
 from tests.support import HEADER, plan_of, settings, write_files
 
 # The JVM never compiles a longer method, and generated code beyond it runs several times slower.
@@ -67,3 +68,13 @@ def test_each_line_is_split_once_in_compiled_code(spark, tmp_path):
             assert "Exchange" not in plan_of(filtered)
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(filtered, "codegen"))
             assert max(map(int, sizes)) < JIT_METHOD_LIMIT
+
+
+def test_headers_are_found_without_sorting_lines(spark, sample_tables):
+    delivery = ArchivedDelivery(Tables(spark, sample_tables).price_file_lines)
+    assert "Sort" not in plan_of(delivery.headers()) + plan_of(delivery.files())
+
+
+def test_both_routes_share_one_scan_and_one_split_of_the_lines(spark, sample_tables):
+    plan = plan_of(parse_closes_both_ways(ArchivedDelivery(Tables(spark, sample_tables).price_file_lines)))
+    assert plan.count("line_text:string") == len(re.findall(r"split\(line_text", plan)) == 1

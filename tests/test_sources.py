@@ -8,7 +8,13 @@ import pytest
 
 from brickbeta.errors import MissingInputError
 from brickbeta.plans.file_audits import rejected_lines, strict_scan
-from brickbeta.plans.ingest import combine_price_files, consolidate_prices, load_combined_csv, load_feed
+from brickbeta.plans.ingest import (
+    combine_price_files,
+    consolidate_prices,
+    load_combined_csv,
+    load_feed,
+    rebase_index_files,
+)
 from brickbeta.sources.archive import archive_folder, unpack_archive
 from brickbeta.sources.deliveries import ArchivedDelivery, FolderDelivery
 from brickbeta.sources.feed import read_feed, split_mixed_feed
@@ -79,10 +85,38 @@ def test_strict_scan_names_the_file_that_consolidation_reads_by_header(spark, tm
     assert_rows(consolidate_prices(FolderDelivery(spark, folder)), [("A", *TYPED_ROW), ("B", *TYPED_ROW)])
 
 
-def test_a_strict_scan_of_an_archive_goes_on_without_the_files_that_it_refuses(spark, caplog):
-    scan = strict_scan(ArchivedDelivery(archive_of(spark, {"A.csv": [HEADER, ROW], "B.csv": SWAPPED})))
-    assert_rows(scan.prices, [("A", *TYPED_ROW)])
-    assert "Refused 1 files" in caplog.text and "B.csv" in caplog.text
+def test_a_strict_scan_of_an_archive_goes_on_and_names_every_file_that_it_refuses(spark, tmp_path, caplog):
+    bad = {f"B{number}.csv": SWAPPED for number in range(60)}
+    strict_scan(ArchivedDelivery(archive_of(spark, {"A.csv": [HEADER, ROW], **bad})), str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path / "prices")), [("A", *TYPED_ROW)])
+    assert_rows(spark.read.parquet(str(tmp_path / "refused")), [(name, "reordered", SWAPPED[0]) for name in bad])
+    assert "Refused 60 files" in caplog.text and f"{tmp_path}/refused" in caplog.text
+
+
+@pytest.mark.parametrize("kind", ["small files", "large files", "archive"])
+def test_quotes_and_byte_order_marks_mean_the_same_at_any_size(spark, tmp_path, kind):
+    exported = ['\ufeff"Date","Note"," Close "\r', '"2000-01-03","say ""a"", b","10"\r', '2000-01-03,"open,7']
+    files = {"^É 1%.csv": [f"\ufeff{HEADER}", ROW], "B.csv": exported}
+    delivery = FolderDelivery(spark, write_files(tmp_path, files), whole_file_bytes=1000 * (kind == "small files"))
+    if kind == "archive":
+        delivery = ArchivedDelivery(archive_of(spark, files))
+    columns, date = ["trade_date", "close_price"], day("2000-01-03")
+    assert_rows(consolidate_prices(delivery, columns=columns), [("^É 1%", None, 10.0), *[("B", None, None)] * 2])
+    expected = [("^É 1%", date, 10.0), ("B", date, 10.0), ("B", date, 7.0)]
+    assert_rows(consolidate_prices(delivery, columns=columns, quoted=True), expected)
+
+
+def test_index_files_may_write_dates_in_another_format(spark, tmp_path, caplog):
+    files = {"a.csv": ["DATE,HPI", "1/1/2000,50", "2/30/2000,1", "2000-03-01,1", "12/31/2000,75,"]}
+    files["b.csv"] = ["2/1/2000,5"]
+    rebased = rebase_index_files(FolderDelivery(spark, write_files(tmp_path, files)), "M/d/yyyy")
+    expected = [
+        ("a.csv", "2000-01", day("2000-01-01"), 50.0, 100.0),
+        ("a.csv", "2000-12", day("2000-12-31"), 75.0, 150.0),
+        ("b.csv", "2000-02", day("2000-02-01"), 5.0, None),
+    ]
+    assert_rows(rebased, expected)
+    assert "missing or zero in 1 index files, such as b.csv" in caplog.text
 
 
 def test_inferred_scan(spark, tmp_path):

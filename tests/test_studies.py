@@ -71,6 +71,15 @@ def test_other_settings_redo_a_study_and_a_missing_base_is_reported(spark, price
     assert "base month 1980-01 is missing" in caplog.text
 
 
+def test_a_rerun_without_the_base_month_leaves_no_stale_stage(spark, price_folder, index_file, tmp_path):
+    output = tmp_path / "study"
+    index_study(spark, price_folder, index_file, str(output))
+    later = write_files(tmp_path / "later", {"A.csv": [HEADER, "2005-01-03,1", "2005-02-03,2"]})
+    log = index_study(spark, later, index_file, str(output)).collect()
+    assert [row.n_rows for row in log] == [len(lines_in(output / row.stage)[1:]) for row in log] == [1, 0, 0]
+    assert [(output / row.stage / "_SUCCESS").exists() for row in log] == [True, False, False]
+
+
 def test_changed_input_redoes_just_the_stages_that_use_it(spark, price_folder, index_file, tmp_path):
     folder, output = shutil.copytree(price_folder, str(tmp_path / "prices")), tmp_path / "study"
     index = read_macro_index(spark, index_file)
@@ -112,6 +121,18 @@ def test_the_index_file_may_lie_among_the_price_files(spark, tmp_path):
     assert lines_in(tmp_path / "out") == ["TWIN\t199\t1.000000"]
 
 
+def test_commands_take_quoted_files_and_other_date_formats(spark, tmp_path):
+    folder = write_files(tmp_path / "quoted", {"A.csv": ['"Date","Close"', '"2000-01-03","2"']})
+    assert run("combine", folder, tmp_path / "combined", "--quoted") == 0
+    assert lines_in(tmp_path / "combined")[1:] == ["A,2000-01-03,,2.0,,,,"]
+
+    index = [f"{month:%d %b %Y},{line.partition(',')[2]}" for month, line in zip(MONTHS, INDEX_LINES[1:])]
+    files = {"HPI_NSA.csv": index, "TWIN.csv": [line.replace(",", ",0,") for line in INDEX_LINES]}
+    folder = write_files(tmp_path / "dated", files)
+    assert run("correlate-files", folder, tmp_path / "out", "--date-format", "d MMM yyyy") == 0
+    assert lines_in(tmp_path / "out") == ["TWIN\t199\t1.000000"]
+
+
 def test_the_index_commands_chain(spark, price_folder, index_file, tmp_path):
     assert run("clean-returns", price_folder, tmp_path / "returns") == 0
     assert run("build-index", tmp_path / "returns", tmp_path / "market") == 0
