@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickbeta.functions.numeric import is_positive
+from brickbeta.operators.lookups import join_lookup
 from brickbeta.operators.series import timed_quotes
 
 # Turns the median absolute value of a normal variable into its standard deviation.
@@ -14,6 +15,8 @@ _MEDIAN_TO_DEVIATION = 1.4826
 _MIN_VOLATILITY, _DEFAULT_VOLATILITY = 0.002, 0.02
 # Dividends shift the ratio of close to adjusted close by a few percent; a five-for-four split is beyond this.
 _MIN_SPLIT = math.log(1.2)
+# A day is held against the median of this many days on each side, which a run of three bad days cannot move.
+_DAYS_AROUND = 7
 
 
 def score_quotes(prices: DataFrame, threshold: float = 8.0) -> DataFrame:
@@ -23,10 +26,10 @@ def score_quotes(prices: DataFrame, threshold: float = 8.0) -> DataFrame:
     over as many days. The verdicts are:
 
     * ``invalid``: the close is missing, not finite or not positive, and has no score;
-    * ``bad_tick``: far from the closes before and after, in the same direction;
+    * ``bad_tick``: far from the closes before and after, in the same direction, alone or in a short run;
     * ``split``: the close jumps against the adjusted close and stays there;
     * ``real_move``: a jump that later closes bear out;
-    * ``unconfirmed``: a jump with no later close yet;
+    * ``unconfirmed``: a jump, or what looks like a split, with no later close yet;
     * ``normal``: everything else.
     """
     close, adjusted = F.col("close_price"), F.col("adj_close")
@@ -34,8 +37,7 @@ def score_quotes(prices: DataFrame, threshold: float = 8.0) -> DataFrame:
     adjustment = F.when(is_valid & is_positive(adjusted), F.log(close / adjusted))
     quotes = timed_quotes(prices).withColumns({"day": F.to_date("quoted_at"), "adjustment": adjustment})
     days = _with_trusted_neighbours(_with_spikes(_daily_closes(quotes.where(is_valid)), threshold))
-    # The day is part of the join key, so the quotes of a busy ticker spread over many tasks.
-    compared = quotes.join(days, ["ticker", "day"], "left")
+    compared = join_lookup(quotes, days, ["ticker", "day"], "left")
 
     score = F.abs(F.coalesce(_surprise("before"), _surprise("after"), F.lit(0.0)))
     return compared.select(
@@ -51,12 +53,12 @@ def score_quotes(prices: DataFrame, threshold: float = 8.0) -> DataFrame:
 def _verdict(score: Column, threshold: float) -> Column:
     is_jump = score > threshold
     step = F.col("adjustment") - F.col("before.adjustment")
-    step_explains_move = F.abs(_log_move("before") - step) < F.abs(step)
+    is_split = (F.abs(step) > _MIN_SPLIT) & (F.abs(_log_move("before") - step) < F.abs(step))
     return (
         F.when(F.col("before").isNull(), F.when(is_jump & F.col("is_spike"), "bad_tick").otherwise("normal"))
         .when(_stands_out(threshold), "bad_tick")
-        .when((F.abs(step) > _MIN_SPLIT) & step_explains_move, "split")
-        .when(is_jump & F.col("after").isNull(), "unconfirmed")
+        .when((is_jump | is_split) & F.col("after").isNull(), "unconfirmed")
+        .when(is_split, "split")
         .when(is_jump, "real_move")
         .otherwise("normal")
     )
@@ -68,16 +70,16 @@ def _log_move(side: str) -> Column:
 
 
 def _daily_move(side: str) -> Column:
-    return _log_move(side) / F.sqrt(F.abs(F.datediff("day", f"{side}.day")))
+    return _log_move(side) / F.sqrt(F.greatest(F.abs(F.datediff("day", f"{side}.day")), F.lit(1)))
 
 
 def _surprise(side: str) -> Column:
     return _daily_move(side) / F.col("volatility")
 
 
-def _stands_out(threshold: float) -> Column:
-    """Whether a close lies far above those on both sides, or far below both."""
-    a, b = _surprise("before"), _surprise("after")
+def _stands_out(threshold: float, sides: tuple[str, str] = ("before", "after")) -> Column:
+    """Whether a close lies far above two others, or far below both."""
+    a, b = map(_surprise, sides)
     return F.coalesce(((a > threshold) & (b > threshold)) | ((a < -threshold) & (b < -threshold)), F.lit(False))
 
 
@@ -85,21 +87,30 @@ def _daily_closes(quotes: DataFrame) -> DataFrame:
     """Each ticker's last close per day, also packed as the ``point`` that other days compare themselves with."""
     last = F.max(F.struct("quoted_at", "close_price", "adjustment"))
     days = quotes.groupBy("ticker", "day").agg(last.alias("last")).select("ticker", "day", "last.*")
-    return days.withColumn("point", F.struct("day", "close_price", "adjustment"))
+    return days.withColumn("point", F.struct("close_price", "day", "adjustment"))
+
+
+def _median_point(points: str) -> Column:
+    return F.get(F.sort_array(points), F.floor(F.size(points) / 2).cast("int"))
 
 
 def _with_spikes(days: DataFrame, threshold: float) -> DataFrame:
-    """Add each ticker's daily ``volatility``, and whether a day ``is_spike`` against the days beside it."""
+    """Add each ticker's daily ``volatility``, and whether a day ``is_spike``.
+
+    A spike is far from the median of the days around it, which follows a lasting step at once, and from that of the
+    later days alone, so that a step near the end of the history is no spike either.
+    """
     history = Window.partitionBy("ticker").orderBy("day")
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # A first day has no day before it, and is held against the two after it instead.
-    before = F.coalesce(F.lag("point").over(history), F.lead("point", 2).over(history))
-    days = days.withColumns({"before": before, "after": F.lead("point").over(history)})
+    spans = {"around": history.rowsBetween(-_DAYS_AROUND, _DAYS_AROUND), "later": history.rowsBetween(1, _DAYS_AROUND)}
+    points = {name: F.collect_list("point").over(span) for name, span in spans.items()}
+    days = days.withColumns({**points, "after": F.lead("point").over(history)})
+    days = days.withColumns({name: _median_point(name) for name in spans})
     # Unchanged closes are left out, or a stale stretch would make every later move look huge.
     usual_move = F.percentile(F.nullifzero(F.abs(_daily_move("after"))), 0.5).over(whole_history)
     volatility = F.coalesce(usual_move * _MEDIAN_TO_DEVIATION, F.lit(_DEFAULT_VOLATILITY))
     days = days.withColumn("volatility", F.greatest(volatility, F.lit(_MIN_VOLATILITY)))
-    return days.withColumn("is_spike", _stands_out(threshold))
+    return days.withColumn("is_spike", _stands_out(threshold, ("around", "later")))
 
 
 def _with_trusted_neighbours(days: DataFrame) -> DataFrame:

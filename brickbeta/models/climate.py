@@ -5,6 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickbeta.errors import JobError
 from brickbeta.functions.numeric import clipped, finite
 from brickbeta.operators.returns import RETURN, index_changes, month_ends, with_returns
 
@@ -16,7 +17,7 @@ _SIGNALS = ["market_return_pct", "housing_trend_pct", "dispersion_pct"]
 _MIN_VARIANCE = 0.05
 # Prior counts of months that stay in a regime and that move to another.
 _PRIOR_STAYS, _PRIOR_MOVES = 10.0, 0.5
-_MAX_STEPS = 200
+_MAX_STEPS = 20_000
 
 
 def monthly_climate(prices: DataFrame, index: DataFrame, max_return_pct: float = 25.0) -> DataFrame:
@@ -72,8 +73,8 @@ def _regime_probabilities(signals: np.ndarray) -> np.ndarray:
         fit, transitions = np.exp(log_fit - log_fit.max(axis=1, keepdims=True)), counts / counts.sum(axis=1)[:, None]
         previous, (chances, moves) = chances, _forward_backward(fit, transitions)
         if np.abs(chances - previous).max() < 1e-6:
-            break
-    return chances[:, np.argsort(growth @ chances / (chances.sum(axis=0) + 1e-9), kind="stable")]
+            return chances[:, np.argsort(growth @ chances / (chances.sum(axis=0) + 1e-9), kind="stable")]
+    raise JobError(f"The regimes did not settle in {_MAX_STEPS} steps")
 
 
 def _forward_backward(fit: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,25 +1,25 @@
 """K-means over return vectors that gives the same non-empty clusters under any partitioning.
 
-MLlib's k-means seeds from the partition layout and may return empty clusters. Here several starts are tried side
-by side on a fixed-size set of seed vectors, and the best one is then refined on all assets by Lloyd's algorithm.
+MLlib's k-means seeds from the partition layout and may return empty clusters. Here the seeds come from k-means||
+(Bahmani et al., 2012) with draws hashed from the ticker. Several starts advance together through Lloyd's algorithm,
+and every pass covers all assets.
 """
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickbeta.defaults import TIE_DECIMALS
 from brickbeta.frames import empty_frame
-from brickbeta.functions.numeric import comparable
 from brickbeta.operators.histories import HistoryMatrix, to_matrix
-from brickbeta.operators.relational import spread
 from brickbeta.storage.scratch import checkpoint
 
-SEED_VECTORS = 4096
-
+_SCORES_AT_ONCE = 1 << 22
 # Vectors at a smaller squared distance are the same vector.
 _SAME_VECTOR = 1e-12
 
@@ -43,18 +43,28 @@ def closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return vectors @ centres.T - (centres**2).sum(axis=1) / 2
 
 
-def fit_kmeans(
-    vectors: HistoryMatrix, k: int, starts: int = 8, tolerance: float = 1e-3, n_seed_vectors: int = SEED_VECTORS
-) -> Clustering:
-    """Form ``k`` clusters, fewer only if there are fewer distinct vectors.
+def in_chunks(vectors: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+    """The vectors in runs whose scores against all centres take little memory."""
+    return np.array_split(vectors, 1 + len(vectors) * len(centres) // _SCORES_AT_ONCE)
 
-    Passes over all assets go on until one lowers the cost by less than ``tolerance`` of it.
-    """
 
-    def tally(centres: np.ndarray) -> np.ndarray:
-        return vectors.total(lambda values, _: _tally(values, centres))
+def fit_kmeans(vectors: HistoryMatrix, k: int, starts: int = 8, tolerance: float = 1e-3) -> Clustering:
+    """Form ``k`` clusters, fewer only if there are fewer distinct vectors.
 
-    return _lloyd(_best_start(vectors, k, starts, max(n_seed_vectors, 4 * k)), tally, tolerance)
+    A start ends when a pass would leave a cluster empty, or lowers the cost by less than ``tolerance`` of it.
+    """
+    moving, results = dict(enumerate(_seeds(vectors, k, starts))), {}
+    while moving:
+        for (start, centres), tally in zip(list(moving.items()), _tally_all(vectors, list(moving.values()))):
+            del moving[start]
+            if start in results and not tally.sizes.all():
+                continue
+            result = Clustering(centres, tally.sums / np.maximum(tally.sizes, 1)[:, None], tally.sizes)
+            has_gained = start not in results or results[start].cost - result.cost > tolerance * abs(result.cost)
+            if has_gained and not np.allclose(result.means, centres, rtol=0, atol=1e-12):
+                moving[start] = result.means
+            results[start] = result
+    return min(results.values(), key=lambda result: round(result.cost / result.sizes.sum(), TIE_DECIMALS))
 
 
 def cluster_assets(vectors: HistoryMatrix, k: int = 8) -> DataFrame:
@@ -65,7 +75,7 @@ def cluster_assets(vectors: HistoryMatrix, k: int = 8) -> DataFrame:
     centres, means = clustering.centres, clustering.means
 
     def assign(values: np.ndarray, _: np.ndarray) -> dict[str, np.ndarray]:
-        cluster = closeness(values, centres).argmax(axis=1)
+        cluster, _ = _nearest(values, centres)
         return {"cluster": cluster, "distance": np.linalg.norm(values - means[cluster], axis=1)}
 
     members = checkpoint(vectors.derive(assign, "cluster bigint, distance double"))
@@ -74,56 +84,73 @@ def cluster_assets(vectors: HistoryMatrix, k: int = 8) -> DataFrame:
     return members.join(F.broadcast(numbers), "cluster").select("ticker", "cluster_no", "distance")
 
 
-def _best_start(vectors: HistoryMatrix, k: int, starts: int, n_seed_vectors: int) -> np.ndarray:
-    months = vectors.months
+class _Tally(NamedTuple):
+    """Per centre, the number of vectors nearest to it, their summed squared distances to it, and their sum."""
 
-    def try_start(rows: pa.Table) -> pa.Table:
-        start = rows["start"][0].as_py()
-        values, _ = to_matrix(rows.sort_by("ticker"), months)
-        seeds = _far_apart(values, k, np.random.default_rng(start))
-        result = _lloyd(seeds, lambda centres: _tally(values, centres), tolerance=1e-6)
-        return pa.table({"start": [start], "cost": [result.cost], "centres": [result.centres.ravel()]})
+    sizes: np.ndarray
+    costs: np.ndarray
+    sums: np.ndarray
 
-    # Picking by fingerprint keeps a flood of copies from crowding the other vectors out of the seed set.
-    fingerprint = F.xxhash64("months", F.col("values").cast("array<float>")).alias("fingerprint")
-    distinct = vectors.rows.groupBy(fingerprint).agg(F.min("ticker").alias("ticker"))
-    seed_rows = vectors.rows.join(F.broadcast(distinct.orderBy("fingerprint").limit(n_seed_vectors)), "ticker", "semi")
-    copies = spread(seed_rows.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(starts)))), "start")
-    results = copies.groupBy("start").applyInArrow(try_start, "start bigint, cost double, centres array<double>")
-    return np.reshape(results.orderBy(comparable("cost"), "start").first().centres, (-1, len(months)))
 
+def _nearest(values: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centre, and its squared distance to that."""
+    nearest = np.concatenate([closeness(chunk, centres).argmax(axis=1) for chunk in in_chunks(values, centres)])
+    distances = ((values - centres[nearest]) ** 2).sum(axis=1)
+    return nearest, np.where(distances > _SAME_VECTOR, distances, 0)
 
-def _far_apart(values: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to ``k`` distinct rows, picked as in k-means++."""
-    picks = [random.integers(len(values))]
-    distances = np.full(len(values), np.inf)
-    while len(picks) < k:
-        distances = np.minimum(distances, 2 - 2 * (values @ values[picks[-1]]))
-        weights = np.where(distances > _SAME_VECTOR, distances, 0)
-        if not weights.any():
-            break
-        picks.append(random.choice(len(values), p=weights / weights.sum()))
-    return values[picks]
 
+def _tally_all(vectors: HistoryMatrix, centre_sets: Sequence[np.ndarray]) -> list[_Tally]:
+    """The tallies of several sets of centres, from one pass over all vectors."""
 
-def _tally(values: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, the number of rows nearest to it, followed by their sum."""
-    nearest = closeness(values, centres).argmax(axis=1)
-    sizes, sums = np.bincount(nearest, minlength=len(centres)), np.zeros_like(centres)
-    sums[sizes > 0] = np.add.reduceat(values[nearest.argsort(kind="stable")], (sizes.cumsum() - sizes)[sizes > 0])
-    return np.column_stack([sizes, sums])
-
-
-def _lloyd(centres: np.ndarray, tally: Callable[[np.ndarray], np.ndarray], tolerance: float) -> Clustering:
-    """Move the centres to their means while that pays and leaves no cluster empty."""
-    best = None
-    while True:
-        totals = tally(centres)
-        sizes, sums = totals[:, 0], totals[:, 1:]
-        if best and not sizes.all():
-            return best
-        result = Clustering(centres, sums / np.maximum(sizes, 1)[:, None], sizes)
-        has_settled = np.allclose(result.means, centres, rtol=0, atol=1e-12)
-        if has_settled or (best and not best.cost - result.cost > tolerance * abs(best.cost)):
-            return result
-        best, centres = result, result.means
+    def tally(values: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        nearest, distances = _nearest(values, centres)
+        sizes, totals = np.bincount(nearest, minlength=len(centres)), np.zeros((len(centres), 2 + values.shape[1]))
+        terms = np.column_stack([np.ones(len(values)), distances, values])[nearest.argsort(kind="stable")]
+        totals[sizes > 0] = np.add.reduceat(terms, (sizes.cumsum() - sizes)[sizes > 0])
+        return totals
+
+    stacked = vectors.total(lambda values, _: np.vstack([tally(values, centres) for centres in centre_sets]))
+    parts = np.split(stacked, np.cumsum([len(centres) for centres in centre_sets])[:-1])
+    return [_Tally(part[:, 0], part[:, 1], part[:, 2:]) for part in parts]
+
+
+def _seeds(vectors: HistoryMatrix, k: int, starts: int) -> list[np.ndarray]:
+    """Up to ``k`` distinct vectors per start, chosen from candidates that are weighted by the vectors nearest to them.
+
+    Candidates are first drawn evenly, and then in proportion to their squared distance from those drawn before.
+    """
+    candidates, costs = [np.empty((0, len(vectors.months)))] * starts, [vectors.rows.count()] * starts
+    for draw_no in itertools.count():
+        candidates = _draw(vectors, candidates, (k + 8) / np.maximum(costs, _SAME_VECTOR), draw_no)
+        if not all(map(len, candidates)):
+            continue
+        tallies = _tally_all(vectors, candidates)
+        costs = [tally.costs.sum() for tally in tallies]
+        if draw_no:
+            seeds = [_far_apart(own, tally.sizes, k, n) for n, (own, tally) in enumerate(zip(candidates, tallies))]
+            if all(len(own) == k or not cost for own, cost in zip(seeds, costs)):
+                return seeds
+
+
+def _draw(vectors: HistoryMatrix, candidates: list[np.ndarray], scales: np.ndarray, draw_no: int) -> list[np.ndarray]:
+    """Add to each start's candidates. A vector's chance is its squared distance from them times the start's scale."""
+
+    def chances(values: np.ndarray, _: np.ndarray) -> dict[str, list]:
+        distances = [_nearest(values, own)[1] if len(own) else np.ones(len(values)) for own in candidates]
+        return {"chances": list(np.column_stack(distances) * scales)}
+
+    rows = vectors.derive(chances, "chances array<double>", keep=["ticker", "months", "values"])
+    rows = rows.select("ticker", "months", "values", F.posexplode("chances").alias("start", "chance"))
+    lot = F.xxhash64("ticker", "start", F.lit(draw_no)) / 2.0**64 + 0.5
+    drawn = rows.where(lot < F.col("chance")).toArrow().sort_by("ticker")
+    values, _ = to_matrix(drawn, vectors.months)
+    return [np.vstack([own, values[drawn["start"].to_numpy() == start]]) for start, own in enumerate(candidates)]
+
+
+def _far_apart(values: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` distinct rows, picked as in k-means++."""
+    random, picks, distances = np.random.default_rng(seed), [], np.full(len(values), 4.0)
+    while len(picks) < k and (chances := weights * distances).any():
+        picks.append(random.choice(len(values), p=chances / chances.sum()))
+        distances = np.minimum(distances, _nearest(values, values[picks[-1:]])[1])
+    return values[picks]

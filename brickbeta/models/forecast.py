@@ -1,6 +1,7 @@
 """Predicting next month's change in house prices."""
 
 import math
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -15,8 +16,8 @@ from brickbeta.storage.scratch import checkpoint
 
 FIRST_FORECAST_MONTH = "2010-01"
 
-HOUSING_LAGS = (1, 2, 3, 12)
-MARKET_LAGS = (1, 2, 3, 4, 5, 6)
+# How many months back a model may look; the training months alone decide between these.
+MEMORIES = (1, 3, 6, 12)
 
 
 def forecast_housing(
@@ -25,12 +26,14 @@ def forecast_housing(
     """One-month-ahead forecasts from ``first_month`` on, beside the outcome and the mean change before that month.
 
     The model is a ridge regression on earlier housing changes, earlier market returns and the season. It is fitted
-    on the months before ``first_month``, and no forecast uses data of its own month or later.
+    on the months before ``first_month``, the last quarter of which first serves to choose how far back it looks. No
+    forecast uses data of its own month or later.
     """
     climate = checkpoint(monthly_climate(prices, index)).withColumn("month_no", month_number("month"))
     has_change = is_finite(F.col("housing_change_pct"))
     is_training = F.col("month") < parse_month(F.lit(first_month))
-    baseline = climate.where(has_change & is_training).agg(F.avg("housing_change_pct")).first()[0]
+    training = climate.where(has_change & is_training)
+    baseline, last_fitted = training.agg(F.avg("housing_change_pct"), F.percentile("month_no", 0.75)).first()
     if baseline is None:
         schema = "month date, actual_pct double, baseline_pct double, predicted_pct double"
         return empty_frame(prices.sparkSession, schema)
@@ -40,17 +43,29 @@ def forecast_housing(
         return F.zeroifnull(F.max(value).over(Window.orderBy("month_no").rangeBetween(-lag, -lag)))
 
     surprise = F.when(has_change, F.col("housing_change_pct") - baseline)
-    season = 2 * math.pi * F.month("month") / 12
+    season, lags = 2 * math.pi * F.month("month") / 12, range(1, max(MEMORIES) + 1)
     features = {
-        **{f"housing_{lag}": months_ago(surprise, lag) for lag in HOUSING_LAGS},
-        **{f"market_{lag}": months_ago(F.col("market_return_pct"), lag) for lag in MARKET_LAGS},
+        **{f"housing_{lag}": months_ago(surprise, lag) for lag in lags},
+        **{f"market_{lag}": months_ago(F.col("market_return_pct"), lag) for lag in lags},
         "season_sine": F.sin(season),
         "season_cosine": F.cos(season),
     }
     months = checkpoint(climate.withColumns(features).where(has_change))
-    months = VectorAssembler(inputCols=list(features), outputCol="features").transform(months)
-    ridge = LinearRegression(labelCol="housing_change_pct", predictionCol="predicted_pct", regParam=penalty)
-    forecasts = ridge.fit(months.where(is_training)).transform(months.where(~is_training))
+    predict = partial(_ridge_forecasts, penalty=penalty)
+
+    def validation_error(memory: int) -> float:
+        trials = predict(months.where(is_training), F.col("month_no") <= last_fitted, memory)
+        return trials.agg(F.sum((F.col("predicted_pct") - F.col("housing_change_pct")) ** 2)).first()[0] or 0.0
+
+    forecasts = predict(months, is_training, min(MEMORIES, key=validation_error))
     return forecasts.select(
         "month", F.col("housing_change_pct").alias("actual_pct"), F.lit(baseline).alias("baseline_pct"), "predicted_pct"
     )
+
+
+def _ridge_forecasts(months: DataFrame, is_fitted: Column, memory: int, penalty: float) -> DataFrame:
+    """Fit on some months and add ``predicted_pct`` to the others."""
+    lagged = [f"{series}_{lag}" for series in ("housing", "market") for lag in range(1, memory + 1)]
+    rows = VectorAssembler(inputCols=[*lagged, "season_sine", "season_cosine"], outputCol="features").transform(months)
+    ridge = LinearRegression(labelCol="housing_change_pct", predictionCol="predicted_pct", regParam=penalty)
+    return ridge.fit(rows.where(is_fitted)).transform(rows.where(~is_fitted))

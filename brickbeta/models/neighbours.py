@@ -1,12 +1,13 @@
 """The most similar assets in the whole market, without comparing every asset with every other.
 
-Assets are filed in k-means cells, and each is compared only with the members of its nearest cells. How many cells
-that takes depends on the data, so it is measured: a few trial assets are searched exhaustively, and the number is
-set so that they would have found the wanted share of their true neighbours.
+Assets are filed in as many k-means cells as the square root of their number. Each asset searches the cells from its
+nearest outward, and decides for itself how far: while one of its best matches comes from the outer half of the
+members that it has seen, it goes twice as deep.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,41 +16,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickbeta.defaults import TIE_DECIMALS
-from brickbeta.frames import empty_frame
+from brickbeta.frames import empty_frame, local_frame
 from brickbeta.functions.numeric import comparable
-from brickbeta.models.clusters import Clustering, closeness, fit_kmeans
+from brickbeta.models.clusters import Clustering, closeness, fit_kmeans, in_chunks
 from brickbeta.operators.histories import HistoryMatrix, Rows, tickers, to_matrix
 from brickbeta.operators.relational import spread
 from brickbeta.storage.scratch import checkpoint
 
 BLOCK_SIZE = 2048
-MAX_CELLS = 4096
-TRIAL_ASSETS = 256
 
-_MATCHES = "ticker string, neighbour string, similarity double"
+_MATCHES = "ticker string, neighbour string, similarity double, depth bigint"
 
 
-def similar_assets(
-    vectors: HistoryMatrix, k: int = 5, recall: float = 0.93, n_cells: int | None = None, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """For each asset, ``k`` others with their exact ``similarity``; about ``recall`` of them are its true nearest."""
-    if vectors.is_empty():
-        return _best(empty_frame(vectors.rows.sparkSession, _MATCHES), k)
-    # Shipping a vector to a cell costs about as much as comparing it with a thousand members, so cells are large.
-    n_cells = n_cells or min(math.ceil(math.sqrt(vectors.rows.count()) / 8), MAX_CELLS)
-    cells = fit_kmeans(vectors, n_cells, starts=1, tolerance=0.02)
-    filed = checkpoint(_file_assets(vectors, cells, _probes_needed(vectors, cells.centres, k, recall), k))
-    return _best(_search_cells(filed, vectors.months, k, block_size), k)
+class NeighbourSearch(NamedTuple):
+    """The ranked ``neighbours`` of every asset, and how many ordered pairs were compared to find them."""
+
+    neighbours: DataFrame
+    n_compared: int
 
 
-def _best(matches: DataFrame, k: int) -> DataFrame:
+def similar_assets(
+    vectors: HistoryMatrix, k: int = 5, effort: float = 8, n_cells: int | None = None, block_size: int = BLOCK_SIZE
+) -> NeighbourSearch:
+    """For each asset, ``k`` others with their exact ``similarity``, most of them its true nearest.
+
+    Every asset is compared with at least ``effort`` times the square root of the number of assets.
+    """
+    best, n_compared = empty_frame(vectors.rows.sparkSession, _MATCHES), 0
+    if n_assets := vectors.rows.count():
+        cells = fit_kmeans(vectors, n_cells or math.isqrt(n_assets), starts=1, tolerance=0.02)
+        members, seekers = _visits(vectors, cells, 0, 1), vectors
+        reached, depth = 0, max(effort * math.sqrt(n_assets), 4 * k)
+        while reached < n_assets:
+            visits = _visits(seekers, cells, reached, depth)
+            if not (n_visitors := dict(visits.groupBy("cell").count().collect())):
+                break
+            n_compared += int(sum(cells.sizes[cell] * n for cell, n in n_visitors.items()))
+            tiles = _tiles(visits, members, n_visitors, cells.sizes, block_size)
+            best = checkpoint(_ranked(best.union(_search(tiles, vectors.months, k)), k).drop("rank_no"))
+            unsettled = best.where(F.col("depth") > depth / 2).select("ticker")
+            seekers = replace(vectors, rows=vectors.rows.join(unsettled, "ticker", "semi"))
+            reached, depth = depth, 2 * depth
+    return NeighbourSearch(_ranked(best, k).drop("depth"), n_compared)
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
     most_similar = Window.partitionBy("ticker").orderBy(comparable("similarity").desc(), "neighbour")
     ranked = matches.select("ticker", F.row_number().over(most_similar).alias("rank_no"), *matches.columns[1:])
     return ranked.where(F.col("rank_no") <= k)
 
 
-def _top_matches(seekers: Rows, members: Rows, months: np.ndarray, k: int) -> tuple[dict[str, pa.Array], np.ndarray]:
-    """Each seeker's ``k`` most similar other members, and those members' vectors. Ties go to the first ticker."""
+def _top_matches(seekers: Rows, members: Rows, months: np.ndarray, k: int) -> pa.Table:
+    """Each seeker's ``k`` most similar other members. Ties go to the first ticker."""
     members = members.sort_by("ticker")
     member_vectors, _ = to_matrix(members, months)
     similarity = to_matrix(seekers, months)[0] @ member_vectors.T
@@ -66,60 +84,55 @@ def _top_matches(seekers: Rows, members: Rows, months: np.ndarray, k: int) -> tu
         columns.append(best[found])
     row, column = np.concatenate(rows), np.concatenate(columns)
     matches = {"ticker": tickers(seekers).take(row), "neighbour": tickers(members).take(column)}
-    return {**matches, "similarity": pa.array(similarity[row, column])}, member_vectors[column]
-
-
-def _probes_needed(vectors: HistoryMatrix, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many of their nearest cells the trial assets must search to find ``recall`` of their true neighbours."""
-    months = vectors.months
-    trials = vectors.rows.orderBy(F.xxhash64("ticker"), "ticker").limit(TRIAL_ASSETS).toArrow()
-    trials = trials.combine_chunks().to_batches()[0]
-    probe_no = (-closeness(to_matrix(trials, months)[0], centres)).argsort(axis=1).argsort(axis=1) + 1
+    return pa.table({**matches, "similarity": similarity[row, column], "depth": seekers["depth"].take(row)})
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matches, neighbours = _top_matches(trials, batch, months, k)
-            trial = pc.index_in(matches["ticker"], tickers(trials)).to_numpy()
-            cell = closeness(neighbours, centres).argmax(axis=1)
-            yield pa.record_batch({**matches, "probe_no": probe_no[trial, cell]})
 
-    true_neighbours = _best(vectors.rows.mapInArrow(search, f"{_MATCHES}, probe_no bigint"), k)
-    return true_neighbours.agg(F.percentile_approx("probe_no", recall)).first()[0] or 1
+def _visits(vectors: HistoryMatrix, cells: Clustering, first_depth: float, end_depth: float) -> DataFrame:
+    """One row per asset and ``cell`` that begins within a range of depths, with the ``depth`` at which it ends.
 
+    Depth is the number of members in the cells that are nearer to the asset.
+    """
+    centres, sizes = cells.centres, cells.sizes.astype(np.int64)
 
-def _file_assets(vectors: HistoryMatrix, cells: Clustering, n_probes: int, k: int) -> DataFrame:
-    """Add ``cells``: those that an asset searches, its own first. They always hold enough other assets."""
-    centres, sizes = cells.centres, cells.sizes
+    def visited(values: np.ndarray) -> pa.Array:
+        nearest_first = (-closeness(values, centres)).argsort(axis=1, kind="stable")
+        ends = np.cumsum(sizes[nearest_first], axis=1)
+        starts = ends - sizes[nearest_first]
+        chosen = (starts >= first_depth) & (starts < end_depth)
+        stops = pa.StructArray.from_arrays([nearest_first[chosen], ends[chosen]], ["cell", "depth"])
+        return pa.ListArray.from_arrays([0, *np.cumsum(chosen.sum(axis=1))], stops)
 
     def choose(values: np.ndarray, _: np.ndarray) -> dict[str, pa.Array]:
-        nearest_first = (-closeness(values, centres)).argsort(axis=1, kind="stable")
-        members_before = np.cumsum(sizes[nearest_first], axis=1) - sizes[nearest_first]
-        searched = (np.arange(len(centres)) < n_probes) | (members_before <= 2 * k)
-        return {"cells": pa.ListArray.from_arrays([0, *np.cumsum(searched.sum(axis=1))], nearest_first[searched])}
+        return {"visited": pa.concat_arrays([visited(chunk) for chunk in in_chunks(values, centres)])}
 
-    return vectors.derive(choose, "cells array<bigint>", keep=["ticker", "months", "values"])
+    kept = ["ticker", "months", "values"]
+    filed = checkpoint(vectors.derive(choose, "visited array<struct<cell: bigint, depth: bigint>>", kept))
+    return filed.select(*kept, F.inline("visited"))
 
 
-def _search_cells(filed: DataFrame, months: np.ndarray, k: int, block_size: int) -> DataFrame:
-    """Compare each cell's seekers with its members, a block of one with a block of the other, so no cell is hot."""
-    visits = filed.select("ticker", "months", "values", F.posexplode("cells").alias("probe", "cell"))
-    is_member = F.col("probe") == 0
-    blocks = visits.groupBy("cell").agg(
-        F.ceil(F.count("*") / block_size).alias("n_seeker_blocks"),
-        F.greatest(F.ceil(F.count_if(is_member) / block_size), F.lit(1)).alias("n_member_blocks"),
-    )
-    visits = visits.join(F.broadcast(blocks), "cell")
+def _tiles(
+    visits: DataFrame, members: DataFrame, n_visitors: dict[int, int], n_members: np.ndarray, size: int
+) -> DataFrame:
+    """Pair every block of a cell's visitors with every block of its members, so that no cell is hot."""
+    counts = [
+        {"cell": cell, "n_seeker_blocks": math.ceil(n / size), "n_member_blocks": math.ceil(n_members[cell] / size)}
+        for cell, n in n_visitors.items()
+    ]
+    layout = "cell bigint, n_seeker_blocks int, n_member_blocks int"
+    blocks = F.broadcast(local_frame(visits.sparkSession, counts, layout))
 
     def copies(rows: DataFrame, role: str, other: str) -> DataFrame:
-        rows = rows.withColumn(f"{role}_block", F.pmod(F.xxhash64("ticker"), f"n_{role}_blocks"))
+        rows = rows.join(blocks, "cell").withColumn(f"{role}_block", F.pmod(F.xxhash64("ticker"), f"n_{role}_blocks"))
         every_block = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}_blocks") - 1))
         return rows.withColumn(f"{other}_block", every_block).withColumn("is_member", F.lit(role == "member"))
 
+    return copies(visits, "seeker", "member").unionByName(copies(members, "member", "seeker"))
+
+
+def _search(tiles: DataFrame, months: np.ndarray, k: int) -> DataFrame:
     def search(rows: pa.Table) -> pa.Table:
-        seekers, members = rows.filter(pc.invert(rows["is_member"])), rows.filter(rows["is_member"])
-        return pa.table(_top_matches(seekers, members, months, k)[0])
+        return _top_matches(rows.filter(pc.invert(rows["is_member"])), rows.filter(rows["is_member"]), months, k)
 
     tile = ("cell", "seeker_block", "member_block")
-    both = copies(visits, "seeker", "member").unionByName(copies(visits.where(is_member), "member", "seeker"))
-    tiles = spread(both.select(*tile, "is_member", "ticker", "months", "values"), *tile)
+    tiles = spread(tiles.select(*tile, "is_member", "ticker", "months", "values", "depth"), *tile)
     return tiles.groupBy(*tile).applyInArrow(search, _MATCHES)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickbeta.defaults import MIN_DEVIATION
+from brickbeta.errors import JobError
 from brickbeta.functions.aggregates import pearson, varies
 from brickbeta.functions.numeric import safe_ratio
 from brickbeta.operators.correlation import drop_undefined, min_observations
@@ -107,6 +108,8 @@ def _huber_lines(x: np.ndarray, y: np.ndarray, present: np.ndarray, huber_factor
         size = scale[rows] + np.abs(new_alpha) + np.abs(new_beta) * reach[rows]
         alpha[rows], beta[rows] = new_alpha, new_beta
         rows = rows[(shift > _FIT_TOLERANCE * size).ravel()]
+    if len(rows):
+        raise JobError(f"The robust fits of {len(rows)} assets did not settle in {_MAX_FIT_STEPS} steps")
     lines = {"ols_beta": ols_beta, "robust_alpha": alpha, "robust_beta": beta, "scale": scale}
     return {name: column.ravel() for name, column in lines.items()}
 

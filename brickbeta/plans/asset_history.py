@@ -14,6 +14,10 @@ from brickbeta.operators.returns import RETURN, month_ends, monthly_returns
 from brickbeta.operators.series import clean_prices, day_end_value, timed_quotes, with_previous
 from brickbeta.schemas import PRICE_COLUMNS
 
+# Day-to-day ratios of the adjustment factor: those within the first pair are rounding, those beyond the second splits.
+UNCHANGED_RATIOS = (0.999, 1.001)
+SPLIT_RATIOS = (0.8, 1.2)
+
 
 def daily_bars(prices: DataFrame) -> DataFrame:
     """One bar per ticker and day from its distinct quotes. Non-finite prices and negative volumes count as missing."""
@@ -89,3 +93,28 @@ def realized_volatility(prices: DataFrame) -> DataFrame:
         F.sqrt(F.sum(F.col("move") * F.col("move"))).alias("volatility"),
         F.max(F.abs("move")).alias("largest_move"),
     )
+
+
+def corporate_actions(prices: DataFrame) -> DataFrame:
+    """The days on which the factor between close and adjusted close changes, with the ``kind`` of event behind it."""
+    quotes = timed_quotes(prices).where(is_positive(F.col("close_price")) & is_positive(F.col("adj_close")))
+    last = F.max(F.struct("quoted_at", "close_price", "adj_close"))
+    days = quotes.groupBy("ticker", F.to_date("quoted_at").alias("trade_date")).agg(
+        last["close_price"].alias("close_price"), (last["adj_close"] / last["close_price"]).alias("factor")
+    )
+    steps = with_previous(days, ["trade_date", "close_price", "factor"], order="trade_date")
+    steps, ratio = steps.withColumn("ratio", F.try_divide("factor", "prev_factor")), comparable("ratio")
+    kind = (
+        F.when(ratio >= max(SPLIT_RATIOS), "split")
+        .when(ratio <= min(SPLIT_RATIOS), "reverse_split")
+        .when(ratio > 1, "dividend")
+        .otherwise("inconsistent")
+    )
+    return steps.where(~ratio.between(*UNCHANGED_RATIOS)).select(
+        "ticker",
+        "trade_date",
+        F.col("prev_trade_date").alias("previous_date"),
+        "ratio",
+        kind.alias("kind"),
+        F.when(kind == "dividend", F.col("prev_close_price") * (1 - 1 / F.col("ratio"))).alias("dividend_amount"),
+    )

@@ -45,6 +45,11 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_months(asset_history.realized_volatility(Tables(spark, data_dir).prices))
 
 
+def derive_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover splits and dividends from the gap between close and adjusted close."""
+    return asset_history.corporate_actions(Tables(spark, data_dir).prices)
+
+
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much history each asset has, where it is short or gapped, and which assets skew the data."""
     return price_audits.history_coverage(Tables(spark, data_dir).prices)

@@ -131,3 +131,22 @@ reach(ticker, other) AS (
     UNION SELECT ticker, ticker_b FROM reach JOIN links ON other = ticker_a
 )
 SELECT ticker, min(other) AS group_ticker, count(*) AS group_size FROM reach GROUP BY ticker"""
+
+DERIVE_CORPORATE_ACTIONS = f"""
+WITH {QUOTES},
+days AS (
+    SELECT ticker, quoted_at::DATE AS trade_date, close_price, adj_close / close_price AS factor FROM quotes
+    WHERE isfinite(close_price) AND isfinite(adj_close) AND close_price > 0 AND adj_close > 0
+    QUALIFY row_number()
+        OVER (PARTITION BY ticker, trade_date ORDER BY quoted_at DESC, close_price DESC, adj_close DESC) = 1
+),
+steps AS (
+    SELECT ticker, trade_date, lag(trade_date) OVER w AS previous_date, factor / lag(factor) OVER w AS ratio,
+           lag(close_price) OVER w AS previous_close
+    FROM days WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+)
+SELECT ticker, trade_date, previous_date, ratio,
+       CASE WHEN round(ratio, 9) >= 1.2 THEN 'split' WHEN round(ratio, 9) <= 0.8 THEN 'reverse_split'
+            WHEN ratio > 1 THEN 'dividend' ELSE 'inconsistent' END AS kind,
+       CASE WHEN kind = 'dividend' THEN previous_close * (1 - 1 / ratio) END AS dividend_amount
+FROM steps WHERE round(ratio, 9) NOT BETWEEN 0.999 AND 1.001"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brickbeta.models import anomalies, climate, clusters, factors, forecast, neighbours, sectors, sensitivity
+from brickbeta.models import anomalies, climate, clusters, factors, forecast, neighbours, sectors, sensitivity, tracking
 from brickbeta.operators.histories import unit_return_vectors
 from brickbeta.operators.series import label_months
 from brickbeta.plans.correlation import housing_pairs
@@ -15,6 +15,18 @@ def housing_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity.factor_model(tables.prices, tables.index)
 
 
+def housing_cointegration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether each asset and house prices share a long-run path to which they return, and how fast."""
+    tables = Tables(spark, data_dir)
+    return tracking.cointegration(tables.prices, tables.index)
+
+
+def housing_tracking_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the long-only equity portfolio that follows house prices most closely, and test it on later months."""
+    tables = Tables(spark, data_dir)
+    return tracking.tracking_portfolio(tables.prices, tables.listings, tables.index)
+
+
 def robust_housing_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each asset's sensitivity to house prices with a fit that splits and bad ticks cannot dominate."""
     tables = Tables(spark, data_dir)
@@ -44,7 +56,7 @@ def cluster_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every asset the five others in the whole market whose returns resemble it most."""
-    return neighbours.similar_assets(unit_return_vectors(Tables(spark, data_dir).prices))
+    return neighbours.similar_assets(unit_return_vectors(Tables(spark, data_dir).prices)).neighbours
 
 
 def classify_asset_sector(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,22 +6,25 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from brickbeta import schemas
+from brickbeta.errors import JobError
+from brickbeta.models import climate, sensitivity
 from brickbeta.models.anomalies import score_quotes
 from brickbeta.models.climate import market_regimes
-from brickbeta.models.clusters import cluster_assets, fit_kmeans
+from brickbeta.models.clusters import cluster_assets
 from brickbeta.models.factors import impute_returns, leading_factor
 from brickbeta.models.forecast import forecast_housing
 from brickbeta.models.neighbours import similar_assets
 from brickbeta.models.sectors import classify_sectors
-from brickbeta.operators.histories import unit_return_vectors
+from brickbeta.operators.histories import HistoryMatrix, unit_return_vectors
 from brickbeta.plans.peers import comovement_groups, peer_correlations
 from brickbeta.queries import modelling
 from brickbeta.queries.assets_sql import COMOVEMENT_GROUPS, PEER_CORRELATIONS
-from brickbeta.queries.shared_sql import CORRELATIONS, RETURNS
+from brickbeta.queries.shared_sql import CORRELATIONS, HOUSING, RETURNS
 from brickbeta.sources.tables import Tables
 from tests.awkward_tables import walk
 from tests.support import NAN, assert_rows, frame, index_of, prices_of, run_sql, settings
@@ -115,7 +118,32 @@ def test_similar_assets_are_mostly_the_true_ones(spark, folder):
 
 def test_recall_holds_with_many_small_cells(spark, large_sample_tables):
     vectors = unit_return_vectors(Tables(spark, large_sample_tables).prices)
-    check_neighbours(similar_assets(vectors, n_cells=60, block_size=16).collect(), unit_vectors(large_sample_tables))
+    found = similar_assets(vectors, n_cells=60, block_size=16)
+    check_neighbours(found.neighbours.collect(), unit_vectors(large_sample_tables))
+
+
+def made_up_market(spark, n_assets):
+    """Twenty years of returns that follow one of eight sectors and a small industry, as an array and as stored."""
+    generator = np.random.default_rng(0)
+    industry = generator.integers(n_assets // 20, size=n_assets)
+    sectors, industries, own = (generator.normal(size=(n, 240)) for n in (8, n_assets // 20, n_assets))
+    points = 0.6 * sectors[industry % 8] + 0.6 * industries[industry] + own
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    columns = {"ticker": list(map(str, range(n_assets))), "months": [np.arange(240)] * n_assets, "values": [*points]}
+    return points, HistoryMatrix.store(spark.createDataFrame(pa.table(columns)))
+
+
+def test_the_share_of_pairs_compared_falls_as_the_market_grows(spark):
+    shares = []
+    for n_assets in (500, 6000):
+        points, vectors = made_up_market(spark, n_assets)
+        fifth_best = np.array([np.partition(points @ point, -6)[-6] for point in points])
+        search = similar_assets(vectors)
+        rows = search.neighbours.collect()
+        assert len(rows) == 5 * n_assets
+        assert np.mean([row.similarity >= fifth_best[int(row.ticker)] - 1e-9 for row in rows]) >= 0.8
+        shares.append(search.n_compared / n_assets**2)
+    assert shares[1] < shares[0] / 2 and shares[1] < 0.2
 
 
 def kmeans_cost(points, seed):
@@ -136,12 +164,17 @@ def test_clusters_are_as_tight_as_those_of_repeated_kmeans(spark, large_sample_t
 
     limit = 1.05 * min(kmeans_cost(vectors.to_numpy(), seed) for seed in range(10))
     assert (clusters.distance**2).sum() <= limit
-    stored = unit_return_vectors(Tables(spark, large_sample_tables).prices)
-    assert fit_kmeans(stored, 8, n_seed_vectors=200).cost <= limit
     with settings(spark, OTHER_PARTITIONING):
         assert_rows(modelling.cluster_assets(spark, large_sample_tables), rows)
 
 
+def test_thousands_of_assets_are_clustered_as_tightly_and_repeatably(spark):
+    points, vectors = made_up_market(spark, 6000)
+    rows = cluster_assets(vectors).collect()
+    assert sum(row.distance**2 for row in rows) <= 1.05 * min(kmeans_cost(points, seed) for seed in range(10))
+    assert_rows(cluster_assets(HistoryMatrix.store(vectors.rows.repartition(3))), rows)
+
+
 @pytest.mark.parametrize("n_distinct", [1, 3])
 def test_copies_make_one_cluster_and_few_assets_few_neighbours(spark, n_distinct):
     series = {f"T{n}": walk(n % n_distinct)[:20] for n in range(2 * n_distinct - 1)}
@@ -149,7 +182,7 @@ def test_copies_make_one_cluster_and_few_assets_few_neighbours(spark, n_distinct
     expected = [(ticker, n % n_distinct + 1, 0.0) for n, ticker in enumerate(series)]
     assert_rows(cluster_assets(vectors), expected)
     everyone_else = [(ticker, other) for ticker in series for other in series if other != ticker]
-    assert_rows(similar_assets(vectors, n_cells=3).select("ticker", "neighbour"), everyone_else)
+    assert_rows(similar_assets(vectors, n_cells=3).neighbours.select("ticker", "neighbour"), everyone_else)
 
 
 def test_sectors_are_predicted_far_better_than_by_the_commonest(spark, large_sample_tables):
@@ -241,3 +274,47 @@ def test_planted_anomalies_get_the_right_verdicts(spark):
     intraday = rows[30][1].replace(hour=10)
     scored = score_quotes(frame(spark, [*rows, ("A", intraday, 0.5, 1.0)], schemas.PRICES))
     assert_rows(scored.select("quoted_at", "verdict"), [*expected, (intraday, "bad_tick")])
+
+
+def test_short_runs_of_bad_ticks_are_caught_and_a_last_jump_is_not_yet_a_split(spark):
+    factors = {20: 100, 21: 100, 40: 100, 41: 100, 42: 100, 60: 0.01, 61: 0.01, 62: 0.01, 79: 100}
+    verdicts = dict.fromkeys(factors, "bad_tick") | {79: "unconfirmed"}
+    rows, expected = [], []
+    for n, level in enumerate(walk("daily", 0.01)[:80]):
+        time, close = datetime.datetime(2001, 1, 1) + datetime.timedelta(days=n), level * factors.get(n, 1)
+        rows += [("BOTH", time, close, close), ("CLOSE ONLY", time, level, close)]
+        expected += [(ticker, time, verdicts.get(n, "normal")) for ticker in ("BOTH", "CLOSE ONLY")]
+    assert_rows(score_quotes(frame(spark, rows, schemas.PRICES)).select("ticker", "quoted_at", "verdict"), expected)
+
+
+def test_a_fit_that_has_not_settled_is_an_error(monkeypatch):
+    monkeypatch.setattr(sensitivity, "_MAX_FIT_STEPS", 1)
+    monkeypatch.setattr(climate, "_MAX_STEPS", 1)
+    values = np.random.default_rng(0).standard_t(2, size=(3, 1, 40))
+    with pytest.raises(JobError, match="did not settle"):
+        sensitivity._huber_lines(values[0], values[1], np.ones((1, 40)), 1.5)
+    with pytest.raises(JobError, match="did not settle"):
+        climate._regime_probabilities(values[:, 0].T)
+
+
+def test_no_shift_of_weight_improves_the_tracking_portfolio(spark, large_sample_tables):
+    statement = f"""
+        WITH {RETURNS}, {HOUSING}
+        SELECT ticker, asset_class, strftime(month, '%Y-%m') AS month, pct, y * 100 AS target
+        FROM returns JOIN housing_changes USING (month) LEFT JOIN asset_listings USING (ticker)
+        WHERE months_spanned = 1"""
+    rows = run_sql(large_sample_tables, statement).to_pandas()
+    target = rows.groupby("month").target.first()
+    returns = rows.query("asset_class == 'equity'").pivot(index="month", columns="ticker", values="pct")
+    returns, trains = returns.reindex(target.index), target.index < "2010-01"
+    returns = returns.loc[:, returns[trains].count() >= 100].fillna(0)
+
+    result = modelling.housing_tracking_portfolio(spark, large_sample_tables).toArrow().to_pandas().set_index("ticker")
+    assert sorted(result.index) == list(returns.columns)
+    weights = result.weight[returns.columns]
+    gaps = returns @ weights - target
+    slopes = gaps[trains] @ returns[trains] / trains.sum() + weights
+    assert weights.min() == 0 and weights.sum() == pytest.approx(1, abs=1e-9)
+    assert slopes[weights > 0].max() - slopes.min() < 1e-6
+    errors = [np.sqrt((gaps[months] ** 2).mean()) for months in (trains, ~trains)]
+    assert np.allclose(result[["train_error", "test_error"]], errors, rtol=0, atol=1e-9)
