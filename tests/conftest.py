@@ -28,14 +28,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_tables():
+def sample_tables(data_dir):
+    return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_tables(data_dir):
     """Enough assets for a model's accuracy to be measured."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{data_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")

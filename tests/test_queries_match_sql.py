@@ -27,15 +27,16 @@ def folder(request, scenario):
 
 
 @pytest.fixture(scope="module")
-def results(spark, folder, scenario):
-    """The queries run side by side, since on small tables each one mostly waits for Spark to plan."""
+def results(request, spark, folder, scenario):
+    """The selected queries run side by side, since on small tables each one mostly waits for Spark to plan."""
 
     def run(query):
         result = query(spark, folder)
         return result.columns, rows_of(result)
 
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
     with large_data_paths(spark) if scenario.endswith("large") else nullcontext(), ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, query) for name, query in QUERIES.items()}
+        return {name: pool.submit(run, query) for name, query in QUERIES.items() if name in selected}
 
 
 @pytest.mark.parametrize("name", QUERIES)
