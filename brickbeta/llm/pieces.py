@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
 from brickbeta.errors import JobError
@@ -66,14 +67,21 @@ class PieceEncoder:
         """The ids of all texts, and each text's offset among them."""
         pieces, offsets = self._split(texts)
         coded = pieces.dictionary_encode()
-        # Numbered after the remembered pieces, these keep their numbers and the new ones follow.
-        known = pa.concat_arrays([self._pieces, coded.dictionary]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_pieces(known.dictionary[len(self._pieces) :])])
-        encoded = ids.take(known.indices[len(self._pieces) :]).take(coded.indices)
-        n_kept = len(ids) if len(ids) <= REMEMBERED_PIECES else REMEMBERED_PIECES // 2
-        self._pieces, self._ids = known.dictionary[:n_kept], ids[:n_kept]
+        encoded = self._ids_of(coded.dictionary).take(coded.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[offsets]
 
+    def _ids_of(self, distinct: pa.BinaryArray) -> pa.ListArray:
+        """The ids of some distinct pieces. Those that are not remembered are encoded, and remembered from then on."""
+        places, numbers = pc.index_in(self._pieces, distinct), np.full(len(distinct), -1)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._pieces) + np.arange(len(new))
+        pieces = pa.concat_arrays([self._pieces, distinct.take(new)])
+        ids = pa.concat_arrays([self._ids, self._encode_pieces(pieces[len(self._pieces) :])])
+        n_kept = len(ids) if len(ids) <= REMEMBERED_PIECES else REMEMBERED_PIECES // 2
+        self._pieces, self._ids = pieces[:n_kept], ids[:n_kept]
+        return ids.take(numbers)
+
     def _split(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
         """The pieces of all texts, and each text's offset among them."""
         data, byte_offsets = bytes_of(texts)
