@@ -10,17 +10,20 @@ foreign to the whole benchmark cannot reach the threshold with any item, so skip
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickbeta.llm.columns import valid_text, with_looked_up
 from brickbeta.llm.simhash import HammingIndex, add_votes, fingerprint, no_votes
-from brickbeta.operators.lookups import join_lookup
+from brickbeta.operators.lookups import MAX_BROADCAST_ROWS, join_lookup
 from brickbeta.storage.scratch import checkpoint
 
 # A long region is handled in overlapping stretches, each for at least this many window starts.
 STRETCH_STARTS = 256
+# A benchmark with more shingles than this is too large to broadcast, so a Bloom filter of this many words goes first.
+FILTER_WORDS = MAX_BROADCAST_ROWS
 
 # A term is a shingle's number in the benchmark, or 0 for a foreign one, times this, plus the shingle's weight.
 _WEIGHT_RANGE = 64
@@ -47,6 +50,7 @@ class _Benchmark:
     """The ``term`` of each shingle, the fingerprinted items, their distinct sizes and the term of foreign shingles."""
 
     shingles: DataFrame
+    n_shingles: int
     items: DataFrame
     sizes: list[int]
     foreign_term: int
@@ -121,7 +125,8 @@ def _prepare(benchmark: DataFrame, width: int) -> _Benchmark:
         fingerprint(votes, no_votes()).alias("item_print"),
         F.sort_array("shingles.term").alias("item_terms"),
     )
-    return _Benchmark(shingles, checkpoint(items), sorted(n_by_size), n_items.bit_length())
+    n_shingles = sum(size * n for size, n in n_by_size.items())
+    return _Benchmark(shingles, n_shingles, checkpoint(items), sorted(n_by_size), n_items.bit_length())
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
@@ -144,6 +149,15 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     return verified.groupBy("key").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
 
 
+def _possibly_known(hashed: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` passes a Bloom filter of the shingles, in which each sets four bits of one word."""
+    slot, one = F.shiftrightunsigned("hash", 24) % FILTER_WORDS, F.lit(1).cast("bigint")
+    places = (F.shiftrightunsigned("hash", shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    words = F.broadcast(shingles.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("word")))
+    return hashed.join(words, (slot == F.col("slot")) & (F.col("word").bitwiseAND(bits) == bits), "semi")
+
+
 def _regions(texts: DataFrame, benchmark: _Benchmark, search: LeakSearch) -> DataFrame:
     """Per text, the ``regions`` of shingles outside which no window can reach the threshold.
 
@@ -152,6 +166,8 @@ def _regions(texts: DataFrame, benchmark: _Benchmark, search: LeakSearch) -> Dat
     foreign_share = 1 - search.min_similarity + _ROUNDING
     max_foreign = math.floor(foreign_share * max(benchmark.sizes, default=0))
     hashed = _shingles(texts.select("key", _words().alias("words")), search.shingle_words).drop("shingle")
+    if benchmark.n_shingles > FILTER_WORDS:
+        hashed = _possibly_known(hashed, benchmark.shingles)
     known = join_lookup(hashed, benchmark.shingles.select("hash"), ["hash"], "semi").select("key", "place").distinct()
 
     in_text = Window.partitionBy("key").orderBy("place")

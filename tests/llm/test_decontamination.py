@@ -55,6 +55,7 @@ def mutated_corpus():
 
 def test_with_a_full_radius_no_window_is_missed(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(decontamination, "STRETCH_STARTS", 1)
+    monkeypatch.setattr(decontamination, "FILTER_WORDS", 50)
     texts, items = mutated_corpus()
     search = LeakSearch(min_similarity=0.7, index=HammingIndex(radius=64, n_blocks=32))
     assert_rows(found_leaks(spark, texts[:40], items, search), true_leaks(texts[:40], items, 0.7))
