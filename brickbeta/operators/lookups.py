@@ -34,23 +34,33 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
     """Join rows in which one key may be very hot to a lookup that has few rows per key.
 
     A small lookup is broadcast. Otherwise the join shuffles, and each hot key is split over as many salts as its
     size calls for; only the lookup rows of those keys are copied. Rows with a null key match nothing, so they are
-    spread over all tasks. ``how`` is inner or any left join.
+    spread over all tasks. ``how`` is inner or any left join, and a match may also have to meet a ``condition``.
     """
     keys = list(keys)
     stored, is_small = _store_and_measure(lookup)
     if is_small:
-        return rows.join(F.broadcast(stored), keys, how)
+        return _join(rows, F.broadcast(stored), keys, how, condition)
     hot, n_salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("n_salts", F.lit(1))
     has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
     salt = F.when(has_null_key, _scatter(rows)).otherwise(F.pmod(_scatter(rows), n_salts))
     salted_rows = rows.join(hot, keys, "left").withColumn("salt", salt)
     salted_lookup = stored.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted_rows.drop("n_salts").join(salted_lookup.drop("n_salts"), [*keys, "salt"], how).drop("salt")
+    return _join(salted_rows, salted_lookup.drop("n_salts"), [*keys, "salt"], how, condition).drop("salt", "n_salts")
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
+    if condition is None:
+        return rows.join(lookup, keys, how)
+    names = {key: f"lookup_{key}" for key in keys}
+    matches = [condition, *(F.col(key) == F.col(name) for key, name in names.items())]
+    return rows.join(lookup.withColumnsRenamed(names), matches, how).drop(*names.values())
 
 
 def _scatter(rows: DataFrame) -> Column:

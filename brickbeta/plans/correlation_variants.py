@@ -20,7 +20,7 @@ from brickbeta.operators.correlation import (
     pearson_by_key,
 )
 from brickbeta.operators.joins import join_on_month
-from brickbeta.operators.lookups import broadcast_if_small
+from brickbeta.operators.lookups import join_lookup
 from brickbeta.operators.ordering import with_group_position
 from brickbeta.operators.quantiles import exact_median
 from brickbeta.operators.relational import drop_incomplete, spread
@@ -168,7 +168,7 @@ def by_series_and_vintage(prices: DataFrame, releases: DataFrame) -> DataFrame:
         .agg(F.min_by("index_value", publication).alias("first"), F.max_by("index_value", publication).alias("latest"))
     )
     monthly = spread(drop_incomplete(monthly_average(prices), ["avg_close"]), "ticker")
-    aligned = monthly.join(broadcast_if_small(vintages), "month")
+    aligned = join_lookup(monthly, vintages, ["month"])
     # Both vintages cover the same months, so they share one window and part only afterwards.
     names = {"avg_close": "asset_change", "first": "first_change", "latest": "latest_change"}
     changes = pct_change(aligned, names, key=["ticker", "series_name"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brickbeta import schemas
 from brickbeta.functions.months import month_number
 from brickbeta.functions.numeric import is_finite
-from brickbeta.operators.lookups import attach_scalars, broadcast_if_small
+from brickbeta.operators.lookups import attach_scalars, join_lookup
 from brickbeta.operators.series import timed_quotes
 from brickbeta.storage.partitioned import PartitionedTable, by_year
 from brickbeta.storage.scratch import checkpoint
@@ -95,12 +95,13 @@ def with_known_index(prices: DataFrame, releases: DataFrame, series: str = NATIO
     last_month = published_values(releases, series).agg(F.max(month_number("released_at")).alias("last_month_no"))
     spans = attach_scalars(newest_known_values(releases, series), last_month)
     months = F.sequence(month_number("released_at"), F.coalesce(month_number("known_until"), "last_month_no"))
-    spans = broadcast_if_small(spans.withColumn("span_month_no", F.explode(months)).drop("last_month_no"))
+    spans = spans.withColumn("month_no", F.explode(months)).drop("last_month_no")
 
     quotes = timed_quotes(prices).where(is_finite(F.col("close_price"))).select("ticker", "quoted_at", "close_price")
     # Quotes after the last release all look in its month, where the open-ended span is.
-    same_month = F.least(month_number("quoted_at"), "last_month_no") == F.col("span_month_no")
+    month_no = F.least(month_number("quoted_at"), "last_month_no")
     quoted_at, known_until = F.col("quoted_at"), F.col("known_until")
     in_span = (F.col("released_at") <= quoted_at) & (known_until.isNull() | (quoted_at < known_until))
-    known = attach_scalars(quotes, last_month).join(spans, same_month & in_span, "left")
+    placed = attach_scalars(quotes, last_month).withColumn("month_no", month_no)
+    known = join_lookup(placed, spans, ["month_no"], "left", in_span)
     return known.select(*quotes.columns, "record_date", "released_at", "index_value")

@@ -1,7 +1,10 @@
 """Streams of quote updates, which may come out of order and more than once."""
 
 import datetime
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +29,20 @@ LATE_AFTER = datetime.timedelta(days=1)
 REACTION_WINDOW = datetime.timedelta(hours=72)
 
 
+def _first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch["update_id"].dictionary_encode("encode").indices
+        yield batch.take(np.unique(ids, return_index=True)[1])
+
+
+def distinct_messages(updates: DataFrame) -> DataFrame:
+    """Each ``update_id`` of a stream once.
+
+    Spark would send all copies of a message to the one task that holds its state, so each task drops its own first.
+    """
+    return updates.mapInArrow(_first_copies, updates.schema).dropDuplicates(["update_id"])
+
+
 class CurrentQuotes(StreamJob):
     """Keeps the current version of every quote. The state remembers deletions, so no older update undoes one."""
 
@@ -59,8 +76,8 @@ class UpdateLateness(StreamJob):
             "is_delete",
             F.to_date("issued_at").alias("issue_date"),
             seconds_between("quoted_at", "issued_at").alias("delay"),
-        ).dropDuplicates(["update_id"])
-        days = messages.groupBy("issue_date").agg(
+        )
+        days = distinct_messages(messages).groupBy("issue_date").agg(
             F.count("*").alias("n_updates"),
             F.count_if("is_delete").alias("n_deletes"),
             F.count_if(delay > int(late_after.total_seconds())).alias("n_late"),
@@ -83,7 +100,7 @@ class OutlierAlerts(StreamJob):
         if not SharedPath(self.spark, self.path("fences")).is_complete():
             self._save_baseline(history, k)
         quotes = timed_quotes(updates).where(~F.col("is_delete") & is_positive(F.col("adj_close")))
-        distinct = quotes.select("update_id", *QUOTE_KEY, "adj_close").dropDuplicates(["update_id"])
+        distinct = distinct_messages(quotes.select("update_id", *QUOTE_KEY, "adj_close"))
         return self.for_each_batch(distinct, self._alert)
 
     def result(self) -> DataFrame:
@@ -132,12 +149,8 @@ class ReleaseReactions(StreamJob):
             .withColumn("day", F.explode(F.sequence(F.to_date(released_at), F.to_date(released_at + F.lit(window)))))
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         )
-        quotes = (
-            timed_quotes(updates)
-            .where(~F.col("is_delete") & is_finite(F.col("close_price")))
-            .select("update_id", *QUOTE_KEY, "close_price")
-            .dropDuplicates(["update_id"])
-        )
+        closes = timed_quotes(updates).where(~F.col("is_delete") & is_finite(F.col("close_price")))
+        quotes = distinct_messages(closes.select("update_id", *QUOTE_KEY, "close_price"))
         keyed = quotes.withColumns({"day": F.to_date(quoted_at), "salt": F.pmod(F.hash("update_id"), F.lit(salts))})
         in_window = (quoted_at >= released_at) & (quoted_at < released_at + F.lit(window))
         seconds_after = F.floor(seconds_between("released_at", "quoted_at")).cast("bigint").alias("seconds_after")
