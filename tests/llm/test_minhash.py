@@ -5,10 +5,10 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from brickbeta.llm import minhash, queries
+from brickbeta.llm import minhash, queries, queries_sql
 from brickbeta.llm.minhash import MinHash, group_near_duplicates
-from tests.llm.support import documents, edited, near_duplicate_rows, prose, stored, words
-from tests.support import assert_rows
+from tests.llm.support import documents, edited, near_duplicate_rows, prose, words
+from tests.support import assert_rows, run_sql
 
 
 def test_boundaries_chains_and_odd_rows(spark):
@@ -50,5 +50,5 @@ def test_signatures_estimate_the_similarity():
 
 
 def test_query(spark, sample_tables):
-    expected = near_duplicate_rows(stored(sample_tables, "documents", "doc_id", "text"), 85)
+    expected = run_sql(sample_tables, queries_sql.NEAR_DUPLICATE_TEXTS)
     assert_rows(queries.near_duplicate_texts(spark, sample_tables), expected)

@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from brickbeta.llm import packs, queries, substrings
+from brickbeta.llm import packs, queries, queries_sql, substrings
 from brickbeta.llm.substrings import remove_repeated_passages
-from tests.llm.support import documents, prose, sha256, split, stored
-from tests.support import assert_rows
+from tests.llm.support import documents, prose, split
+from tests.support import assert_rows, run_sql
 
 
 def kept_words(rows, width):
@@ -85,6 +85,5 @@ def test_packs_lose_nothing_and_sort_records_by_their_low_bits(hop):
 
 
 def test_query(spark, sample_tables):
-    rows = kept_words(stored(sample_tables, "documents", "doc_id", "text"), 50)
-    expected = [(doc_id, n, n - len(kept), sha256(" ".join(kept))) for doc_id, n, kept in rows]
+    expected = run_sql(sample_tables, queries_sql.REPEATED_PASSAGES)
     assert_rows(queries.repeated_passages(spark, sample_tables), expected)
