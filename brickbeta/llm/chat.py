@@ -148,7 +148,9 @@ def _in_segments(turns: DataFrame, order: list, segment_chars: int) -> DataFrame
     first_segment = F.lit(0).cast("bigint").alias("segment")
     if oversized.isEmpty():
         return turns.select("*", first_segment)
-    long = sorted_blocks(join_lookup(sized, oversized, ["key"], "semi"), ["conv_id", *order])
+    # Ordering equal turns by the task that they come from lets the sort split even a flood of copies.
+    long = join_lookup(sized, oversized, ["key"], "semi").withColumn("task", F.spark_partition_id())
+    long = sorted_blocks(long, ["conv_id", *order, "task"])
     long = with_running_sum(long, "n_chars", "end").withColumn("start", F.col("end") - F.col("n_chars"))
     long = join_lookup(long, long.groupBy("key").agg(F.min("start").alias("origin")), ["key"])
     segment = F.floor((F.col("start") - F.col("origin")) / segment_chars)
