@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brickbeta import schemas
 from brickbeta.errors import MissingInputError
-from brickbeta.storage.paths import SharedPath
+from brickbeta.storage.paths import WITHDRAWN, SharedPath
 from brickbeta.storage.scratch import at_scope_end, scratch_folder
 from brickbeta.storage.sinks import check_replaceable
 
@@ -61,8 +61,9 @@ class Database:
     def read(self, table: str) -> DataFrame:
         """The rows of a table, which this or an earlier session may have written."""
         is_declared = self.spark.catalog.tableExists(self.qualified(table))
-        if not (is_declared or SharedPath(self.spark, self.path(table)).is_complete()):
-            raise MissingInputError(f"There is no table {table} in {self.location}")
+        folder = SharedPath(self.spark, self.path(table))
+        if (folder / WITHDRAWN).exists() or not (is_declared or folder.is_complete()):
+            raise MissingInputError(f"There is no current table {table} in {self.location}")
         self.declare(table)
         return self.spark.table(self.qualified(table))
 

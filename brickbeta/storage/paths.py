@@ -7,6 +7,8 @@ import uuid
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+WITHDRAWN = "_WITHDRAWN"
+
 
 def task_file_system(uri: str) -> tuple[FileSystem, str]:
     """The file system and the path behind a URI, for a Python task, which has no Hadoop client."""
@@ -43,8 +45,13 @@ class SharedPath:
         return self._file_system.isDirectory(self._path)
 
     def is_complete(self) -> bool:
-        """Whether a Spark job wrote this folder to the end."""
-        return (self / "_SUCCESS").exists()
+        """Whether a Spark job wrote this folder to the end, and it has not been withdrawn since."""
+        return (self / "_SUCCESS").exists() and not (self / WITHDRAWN).exists()
+
+    def withdraw(self) -> None:
+        """Mark complete output as outdated. Its files stay until they are replaced, but no reader accepts them."""
+        if self.is_complete():
+            self._file_system.createNewFile((self / WITHDRAWN)._path)
 
     def child_names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from brickbeta.errors import ForeignOutputError, MissingInputError
-from brickbeta.frames import empty_frame
 from brickbeta.functions.text import format_fixed
-from brickbeta.storage.paths import SharedPath
+from brickbeta.storage.paths import WITHDRAWN, SharedPath
 
 # Standard CSV that keeps text exactly: quotes are doubled and padding is data.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # How the names begin that Spark and this library leave in an output folder.
-_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".spark-staging", "_RECEIPT")
+_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".spark-staging", "_RECEIPT", WITHDRAWN)
 
 
 def check_replaceable(spark: SparkSession, path: str, partition_column: str | None = None) -> None:
@@ -29,14 +28,6 @@ def _replacing(df: DataFrame, path: str, partition_column: str | None = None) ->
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def withdraw_output(spark: SparkSession, path: str) -> None:
-    """Replace earlier output, if there is any, by an unfinished folder without rows, which no reader accepts."""
-    if SharedPath(spark, path).count_children():
-        writer = _replacing(empty_frame(spark, "part int, value int"), path)
-        # Unlike a plain write, a partitioned one leaves no file for an empty table.
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).partitionBy("part").parquet(path)
-
-
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a CSV folder with headers in place of earlier output. ``single_file`` is for short series only."""
     _replacing(df.coalesce(1) if single_file else df, path).options(**CSV_OPTIONS).csv(path)
@@ -62,5 +53,5 @@ def read_stage(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not folder.count_children("*.csv"):
         raise MissingInputError(f"No CSV files in {path}; run the stage that writes this folder first")
     if not folder.is_complete():
-        raise MissingInputError(f"{path} was not written to the end; run the stage that writes it again")
+        raise MissingInputError(f"{path} was not written to the end or is outdated; run the stage that writes it again")
     return spark.read.schema(schema).options(**CSV_OPTIONS, pathGlobFilter="*.csv", mode="FAILFAST").csv(path)

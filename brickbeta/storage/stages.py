@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickbeta.storage.paths import SharedPath
-from brickbeta.storage.sinks import withdraw_output
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +54,7 @@ def run_stages(spark: SparkSession, output: str, stages: Sequence[Stage]) -> Ite
             log.info("Stage %s is kept from an earlier run, where it took %.2f s", stage.name, receipt["seconds"])
         else:
             for outdated in reversed(stages[number:]):
-                withdraw_output(spark, f"{output}/{outdated.name}")
+                (SharedPath(spark, output) / outdated.name).withdraw()
             started = time.perf_counter()
             figures = stage.build()
             seconds = time.perf_counter() - started

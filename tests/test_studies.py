@@ -4,11 +4,13 @@ import shutil
 
 import pytest
 
-from brickbeta import cli
+from brickbeta import cli, schemas
+from brickbeta.errors import MissingInputError
 from brickbeta.plans.studies import index_study, relational_study
 from brickbeta.sources.housing import read_macro_index
 from brickbeta.storage.catalog import Database
 from brickbeta.storage.paths import SharedPath
+from brickbeta.storage.sinks import read_stage
 from tests.awkward_tables import MONTHS, walk
 from tests.support import HEADER, Stopped, assert_rows, lines_in, stop_at_call, write_files
 
@@ -71,13 +73,16 @@ def test_other_settings_redo_a_study_and_a_missing_base_is_reported(spark, price
     assert "base month 1980-01 is missing" in caplog.text
 
 
-def test_a_rerun_without_the_base_month_leaves_no_stale_stage(spark, price_folder, index_file, tmp_path):
+def test_a_rerun_without_the_base_month_withdraws_the_stale_stages(spark, price_folder, index_file, tmp_path):
     output = tmp_path / "study"
-    index_study(spark, price_folder, index_file, str(output))
+    whole_log = index_study(spark, price_folder, index_file, str(output)).collect()
     later = write_files(tmp_path / "later", {"A.csv": [HEADER, "2005-01-03,1", "2005-02-03,2"]})
     log = index_study(spark, later, index_file, str(output)).collect()
-    assert [row.n_rows for row in log] == [len(lines_in(output / row.stage)[1:]) for row in log] == [1, 0, 0]
-    assert [(output / row.stage / "_SUCCESS").exists() for row in log] == [True, False, False]
+    assert [row.n_rows for row in log] == [read_stage(spark, str(output / "returns"), schemas.RETURNS).count(), 0, 0]
+    for stage, schema in {"market_index": schemas.MARKET_INDEX, "comparison": schemas.COMPARISON}.items():
+        with pytest.raises(MissingInputError, match="outdated"):
+            read_stage(spark, str(output / stage), schema)
+    assert index_study(spark, price_folder, index_file, str(output)).collect() == whole_log
 
 
 def test_changed_input_redoes_just_the_stages_that_use_it(spark, price_folder, index_file, tmp_path):
