@@ -4,6 +4,9 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the c
 and the benchmark. All but the last return the columns that they were given. An empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +70,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = write_parquet(stage(spark, docs, sf_dir), output)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn a folder of raw documents into token ids for training.")
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the Parquet folder for the token ids")
+    paths = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
+    with scratch_scope():
+        write_parquet(run(spark, paths.corpus), paths.output)
+
+
+if __name__ == "__main__":
+    main()
