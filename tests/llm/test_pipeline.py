@@ -48,7 +48,8 @@ def test_each_stage_takes_effect(spark, sample_tables, tmp_path):
     corpus.labels.write.parquet(str(tmp_path / "labels.parquet"))
     corpus.benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
 
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")])
+    result = spark.read.parquet(str(tmp_path / "tokens"))
     survivors = decode_ids(result.where("doc_id < 0")).select("doc_id", "decoded")
     assert_rows(survivors, [(-9, planted[-9]), (-4, planted[-4].replace("madeUpForTheTest1", "<SECRET>"))])
     assert result.where("restores_text").count() == result.count() > 0.6 * corpus.documents.count()
