@@ -2,13 +2,15 @@
 
 A vector is described by its nearest pivots, in order, and is posted in the inverted lists of the first few. Two
 vectors that meet in a list are candidates if their descriptions share enough pivots, and candidates are verified by
-their exact cosine. Equal vectors are indexed once. A long list is cut into blocks that meet in tiles, and a tile
-returns one row per vector, not its pairs.
+their exact cosine. Equal vectors are indexed once. A list that is much longer than usual is cut into blocks that
+meet in tiles, and a tile returns one row per vector, not its pairs.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,13 @@ from brickbeta.llm.groups import merge_labels, with_components
 from brickbeta.operators.lookups import join_lookup
 from brickbeta.storage.scratch import checkpoint
 
-BLOCK_VECTORS = 1024
+# A block holds twice the vectors of a usual list, within these limits on its vectors and on all their numbers.
+MIN_BLOCK_VECTORS, MAX_BLOCK_VECTORS = 256, 16_384
+MAX_BLOCK_VALUES = 1 << 23
 
 _LIST = ["label", "width", "pivot"]
 _SCORES_AT_ONCE = 1 << 22
+_ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -63,9 +68,15 @@ def group_similar_vectors(vectors: DataFrame, min_cosine: float = 0.98, index: P
     copies = rows.dropna(subset="key").groupBy("key", "label", "embedding", F.size("embedding").alias("width"))
     distinct = checkpoint(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies")))
 
-    describe = partial(_nearest_pivots, pivots=_choose_pivots(distinct, min_cosine, index), n_nearest=index.n_nearest)
+    sizes = distinct.groupBy("label", "width").count().agg(F.max("count"), F.max("width")).first()
+    n_vectors, width = sizes[0] or 0, sizes[1] or 1
+    pivots = _choose_pivots(distinct, n_vectors, width, min_cosine, index)
+    describe = partial(_nearest_pivots, pivots=pivots, n_nearest=index.n_nearest)
     described = checkpoint(with_computed(distinct, describe, [F.col("embedding")], "nearest array<int>"))
-    tiles = _tiles(described, index.n_posted).groupBy(*_LIST, "left", "right")
+
+    usual_list = n_vectors * index.n_posted // max(len(pivots), 1)
+    block_size = min(max(2 * usual_list, MIN_BLOCK_VECTORS), MAX_BLOCK_VECTORS, math.ceil(MAX_BLOCK_VALUES / width))
+    tiles = _tiles(described, index.n_posted, block_size).groupBy(*_LIST, "left", "right")
     layout = "key struct<high: bigint, low: bigint>, node bigint, root bigint, n_near bigint"
     found = checkpoint(tiles.applyInArrow(lambda tile: _link_tile(tile, min_cosine, index), layout))
 
@@ -91,10 +102,8 @@ def _directions(embeddings: pa.Array, width: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _choose_pivots(distinct: DataFrame, min_cosine: float, index: PivotIndex) -> np.ndarray:
+def _choose_pivots(distinct: DataFrame, n_vectors: int, width: int, min_cosine: float, index: PivotIndex) -> np.ndarray:
     """Well-spaced directions from a sample of the vectors, the same in every run."""
-    sizes = distinct.groupBy("label", "width").count().agg(F.max("count"), F.max("width")).first()
-    n_vectors, width = sizes[0] or 0, sizes[1] or 1
     n_drawn = min(math.ceil(index.pivots_per_root * math.sqrt(n_vectors)), max(1, index.max_sample_values // width))
     sample = distinct.orderBy("key").limit(n_drawn).select("embedding").toArrow()["embedding"].combine_chunks()
     pivots, n_chosen = _directions(sample, width).astype(np.float32), 0
@@ -117,43 +126,53 @@ def _nearest_pivots(embeddings: pa.Array, pivots: np.ndarray, n_nearest: int) ->
     return [list_array(np.concatenate(orders).ravel().astype(np.int32), np.arange(len(embeddings) + 1) * n_nearest)]
 
 
-def _tiles(described: DataFrame, n_posted: int) -> DataFrame:
+def _tiles(described: DataFrame, n_posted: int, block_size: int) -> DataFrame:
     """Post each vector in its lists, and there in every tile whose ``left`` or ``right`` block is its own ``part``."""
     postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, n_posted)))
-    lists = postings.groupBy(*_LIST).agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("n_parts"))
+    lists = postings.groupBy(*_LIST).agg(F.ceil(F.count("*") / block_size).alias("n_parts"))
     postings = join_lookup(postings, lists.where(F.col("n_parts") > 1), _LIST, "left").fillna(1, "n_parts")
     postings = postings.withColumn("part", F.pmod("key.low", F.col("n_parts")))
     postings = postings.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     return postings.withColumns({"left": F.least("part", "other"), "right": F.greatest("part", "other")})
 
 
-def _shared_counts(pivots: np.ndarray, counted: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each left and each right row, how many of their ``counted`` pivots are the same."""
-    names, local = np.unique(pivots, return_inverse=True)
-    lists = np.zeros((len(names), len(right)), np.int16)
-    lists[local[right], np.arange(len(right))[:, None]] = counted[right]
-    return sum(lists[column] for column in local[left].T)
+def _shared_counts(left: np.ndarray, right: np.ndarray, below: float = math.inf) -> np.ndarray:
+    """For each left and each right description, how many pivots with numbers below a limit they share."""
+    names, local = np.unique(np.vstack([left, right]), return_inverse=True)
+    lists = np.zeros((len(names), len(right)), np.min_scalar_type(left.shape[1]))
+    lists[local[len(left) :], np.arange(len(right))[:, None]] = right < below
+    return sum(lists[column] for column in local[: len(left)].T)
+
+
+def _candidates(tile: pa.Table, index: PivotIndex) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A tile's candidate pairs, a bounded number at a time: some left rows, some right rows and a mask over both."""
+    pivot, left_part, right_part = (tile[name][0].as_py() for name in ("pivot", "left", "right"))
+    nearest = tile["nearest"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    posted, min_shared = nearest[:, : index.n_posted], min(index.min_shared, nearest.shape[1])
+
+    def runs(part: int) -> list[np.ndarray]:
+        rows = np.flatnonzero(tile["part"].to_numpy() == part)
+        return [rows[first : first + _ROWS_AT_ONCE] for first in range(0, len(rows), _ROWS_AT_ONCE)]
+
+    within, across = combinations_with_replacement(runs(left_part), 2), product(runs(left_part), runs(right_part))
+    for left, right in within if left_part == right_part else across:
+        is_candidate = _shared_counts(nearest[left], nearest[right]) >= min_shared
+        # A pair that meets in several lists belongs to that of the pivot with the smallest number.
+        is_candidate &= _shared_counts(posted[left], posted[right], below=pivot) == 0
+        if left is right:
+            is_candidate = np.triu(is_candidate, 1)
+        has_left, has_right = is_candidate.any(axis=1), is_candidate.any(axis=0)
+        yield left[has_left], right[has_right], is_candidate[has_left][:, has_right]
 
 
 def _link_tile(tile: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
     """Per linked vector of a tile, the number of rows near it and the smallest ``node`` that it reaches."""
-    left, right = (np.flatnonzero(tile["part"].to_numpy() == tile[side][0].as_py()) for side in ("left", "right"))
-    nearest = tile["nearest"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    posted = nearest[:, : index.n_posted]
-    linked = _shared_counts(nearest, nearest >= 0, left, right) >= min(index.min_shared, nearest.shape[1])
-    # A pair that meets in several lists belongs to that of the pivot with the smallest number.
-    linked &= _shared_counts(posted, posted < tile["pivot"][0].as_py(), left, right) == 0
-    if tile["left"][0] == tile["right"][0]:
-        linked = np.triu(linked, 1)
-
-    has_left, has_right = linked.any(axis=1), linked.any(axis=0)
-    left, right, linked = left[has_left], right[has_right], linked[has_left][:, has_right]
     directions = _directions(tile["embedding"].combine_chunks(), tile["width"][0].as_py())
-    linked &= directions[left] @ directions[right].T >= min_cosine
-
     n_copies, n_near, roots = tile["n_copies"].to_numpy(), np.zeros(len(tile), np.int64), tile["node"].to_numpy().copy()
-    n_near[left] += linked @ n_copies[right]
-    n_near[right] += n_copies[left] @ linked
-    for row in np.flatnonzero(linked.any(axis=1)):
-        merge_labels(roots, np.append(right[linked[row]], left[row]))
+    for left, right, is_candidate in _candidates(tile, index):
+        linked = is_candidate & (directions[left] @ directions[right].T >= min_cosine)
+        n_near[left] += linked @ n_copies[right]
+        n_near[right] += n_copies[left] @ linked
+        for row in np.flatnonzero(linked.any(axis=1)):
+            merge_labels(roots, np.append(right[linked[row]], left[row]))
     return pa.table({"key": tile["key"], "node": tile["node"], "root": roots, "n_near": n_near}).filter(n_near > 0)

@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from brickbeta.llm import embeddings, queries, tables
+from brickbeta.llm import embeddings, queries, queries_sql, tables
 from brickbeta.llm.embeddings import group_similar_vectors
-from tests.llm.support import smallest_reachable, stored
-from tests.support import INF, NAN, assert_rows, frame
+from tests.llm.support import smallest_reachable
+from tests.support import INF, NAN, assert_rows, frame, run_sql
 
 
 def true_rows(rows):
@@ -37,7 +37,8 @@ def test_odd_vectors_link_with_nothing(spark):
 
 
 def test_a_dense_cluster_is_counted_exactly_across_small_blocks(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 40)
+    monkeypatch.setattr(embeddings, "MAX_BLOCK_VECTORS", 60)
+    monkeypatch.setattr(embeddings, "_ROWS_AT_ONCE", 25)
     generator = np.random.default_rng(0)
     scattered = generator.normal(size=(400, 32))
     cluster = turned(np.tile(scattered[0], (200, 1)), 0.989, generator)
@@ -58,5 +59,5 @@ def test_recall_of_pairs_just_above_the_threshold(spark, common_direction):
 
 
 def test_query(spark, sample_tables):
-    expected = true_rows(stored(sample_tables, "embeddings", "vec_id", "embedding", "label"))
+    expected = run_sql(sample_tables, queries_sql.NEAR_DUPLICATE_VECTORS)
     assert_rows(queries.near_duplicate_vectors(spark, sample_tables), expected)
