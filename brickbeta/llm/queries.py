@@ -1,12 +1,13 @@
 """Named queries that run each operator over a corpus folder and report one compact row per input.
 
 Texts and id lists are reported by their digests, so that two runs can be compared without moving the corpus.
+``queries_sql`` states the de-duplication queries in plain SQL.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickbeta.llm.bpe import decode_ids, encode_texts
+from brickbeta.llm.bpe import encode_and_decode
 from brickbeta.llm.chat import format_conversations, read_spans, read_turns, text_parts
 from brickbeta.llm.decontamination import find_leaks
 from brickbeta.llm.embeddings import group_similar_vectors
@@ -73,7 +74,7 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again."""
-    decoded = decode_ids(encode_texts(Corpus(spark, data_dir).documents))
+    decoded = encode_and_decode(Corpus(spark, data_dir).documents)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
