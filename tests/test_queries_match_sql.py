@@ -35,7 +35,7 @@ def results(request, spark, folder, scenario):
         return result.columns, rows_of(result)
 
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    with large_data_paths(spark) if scenario.endswith("large") else nullcontext(), ThreadPoolExecutor(4) as pool:
+    with large_data_paths(spark) if scenario.endswith("large") else nullcontext(), ThreadPoolExecutor(8) as pool:
         return {name: pool.submit(run, query) for name, query in QUERIES.items() if name in selected}
 
 
