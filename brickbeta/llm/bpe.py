@@ -8,7 +8,7 @@ nowhere is never tried again, which makes the time linear in the length of the t
 """
 
 import math
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from brickbeta.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 from brickbeta.llm.columns import valid_text, with_computed
-from brickbeta.llm.pieces import PieceEncoder, read_tokenizer
+from brickbeta.llm.pieces import N_BYTES, PieceEncoder, byte_alphabet, read_tokenizer
 
-_N_BYTES = 256
 _NO_TOKEN = -1
 
 
@@ -31,7 +30,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str | None = None, text: str =
     Every row is encoded on its own, whatever its length, its id or its other columns.
     """
     definition = read_tokenizer(tokenizer_path)
-    encoder = PieceEncoder(definition, BacktrackingEncoder(definition).encode_pieces)
+    encoder = PieceEncoder(definition, BacktrackingEncoder(definition).encode_piece)
     inputs = [valid_text(text)]
     return with_computed(docs, lambda texts: [list_array(*encoder.encode(texts))], inputs, "token_ids array<int>")
 
@@ -49,7 +48,7 @@ def decode_ids(docs: DataFrame, tokenizer_path: str | None = None, ids: str = "t
 def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None, text: str = "text") -> DataFrame:
     """Add what ``encode_texts`` and then ``decode_ids`` would, with one Python process per task instead of two."""
     definition = read_tokenizer(tokenizer_path)
-    encoder, table = PieceEncoder(definition, BacktrackingEncoder(definition).encode_pieces), OffsetTable(definition)
+    encoder, table = PieceEncoder(definition, BacktrackingEncoder(definition).encode_piece), OffsetTable(definition)
 
     def round_trip(texts: pa.Array) -> list:
         lists = list_array(*encoder.encode(texts))
@@ -58,19 +57,13 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None, text:
     return with_computed(docs, round_trip, [valid_text(text)], "token_ids array<int>, decoded string")
 
 
-def _byte_alphabet() -> list[str]:
-    """The character that stands for each byte in a tokenizer file: itself if visible, else the next from U+0100."""
-    stand_ins = map(chr, range(_N_BYTES, 2 * _N_BYTES))
-    return [char if char.isprintable() and char != " " else next(stand_ins) for char in map(chr, range(_N_BYTES))]
-
-
 class BacktrackingEncoder:
     """Tokens are numbered here by rank: the single bytes first, then the results of the merges in their order."""
 
     def __init__(self, definition: dict):
-        names = _byte_alphabet()
-        ranks, spellings = {name: rank for rank, name in enumerate(names)}, list(map(chr, range(_N_BYTES)))
-        self._halves: list[tuple[int, int] | None] = [None] * _N_BYTES
+        names = byte_alphabet()
+        ranks, spellings = {name: rank for rank, name in enumerate(names)}, list(map(chr, range(N_BYTES)))
+        self._halves: list[tuple[int, int] | None] = [None] * N_BYTES
         self._merges: dict[tuple[int, int], int] = {}
         for merge in definition["model"]["merges"]:
             left, right = pair = tuple(map(ranks.get, merge.split(" ") if isinstance(merge, str) else merge))
@@ -88,7 +81,6 @@ class BacktrackingEncoder:
         self._lengths = [len(spelling) for spelling in spellings]
         self._shorter = [self._longest_prefix(spelling) for spelling in spellings]
         self._ids = [definition["model"]["vocab"][name] for name in names]
-        self._added = {token["content"].encode(): [token["id"]] for token in definition["added_tokens"]}
 
     def _longest_prefix(self, spelling: str) -> int:
         prefixes = (self._automaton.get(spelling[:end], _NO_TOKEN) for end in range(len(spelling) - 1, 0, -1))
@@ -99,11 +91,11 @@ class BacktrackingEncoder:
         merges, halves, deadline = self._merges, self._halves, math.inf
         while merges.get((left, right), deadline) >= deadline:
             if left > right:
-                if left < _N_BYTES:
+                if left < N_BYTES:
                     return True
                 deadline, left = left, halves[left][1]
             else:
-                if right < _N_BYTES:
+                if right < N_BYTES:
                     return True
                 # Of equal merges the leftmost comes first, so here a tie is lost as well.
                 deadline, right = right + 1, halves[right][0]
@@ -129,16 +121,12 @@ class BacktrackingEncoder:
                 token = longest[position]
         return [self._ids[token] for token in tokens]
 
-    def encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
-        lists = [self._added.get(piece) or self.encode_piece(piece) for piece in pieces.to_numpy(zero_copy_only=False)]
-        return list_array(np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(list(map(len, lists))))
-
 
 class OffsetTable:
     """The bytes of all tokens in one buffer, and where those of each id start."""
 
     def __init__(self, definition: dict):
-        to_bytes = {ord(name): byte for byte, name in enumerate(_byte_alphabet())}
+        to_bytes = {ord(name): byte for byte, name in enumerate(byte_alphabet())}
         vocabulary = definition["model"]["vocab"]
         by_id = {number: name.translate(to_bytes).encode("latin-1", "replace") for name, number in vocabulary.items()}
         by_id |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}

@@ -10,7 +10,7 @@ import os
 import re
 import sys
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
 from brickbeta.errors import JobError
-from brickbeta.llm.arrays import binary_array, bytes_of, sorted_set
+from brickbeta.llm.arrays import binary_array, bytes_of, list_array, offsets_of, sorted_set
 
+N_BYTES = 256
 # A task remembers the ids of about this many pieces, and forgets the newer half when it has more.
 REMEMBERED_PIECES = 1 << 19
 
@@ -50,16 +51,23 @@ def read_tokenizer(path: str | None = None) -> dict:
     return definition | {"truncation": None, "padding": None}
 
 
+def byte_alphabet() -> list[str]:
+    """The character that stands for each byte in a tokenizer file: itself if visible, else the next from U+0100."""
+    stand_ins = map(chr, range(N_BYTES, 2 * N_BYTES))
+    return [char if char.isprintable() and char != " " else next(stand_ins) for char in map(chr, range(N_BYTES))]
+
+
 class PieceEncoder:
-    """Encodes whole texts, given a function from an array of new pieces to an array of their lists of ids.
+    """Encodes whole texts, given a function from the bytes of one piece to its ids.
 
     The string of an added token, such as an end-of-text mark, is a piece of its own.
     """
 
-    def __init__(self, definition: dict, encode_pieces: Callable[[pa.BinaryArray], pa.ListArray]):
+    def __init__(self, definition: dict, encode_piece: Callable[[bytes], list[int]]):
         added = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
         self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
-        self._encode_pieces = encode_pieces
+        self._added_ids = {token["content"].encode(): [token["id"]] for token in definition["added_tokens"]}
+        self._encode_piece = encode_piece
         self._classes = np.zeros(sys.maxunicode + 1, np.uint8)
         self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
@@ -82,6 +90,10 @@ class PieceEncoder:
         self._pieces, self._ids = pieces[:n_kept], ids[:n_kept]
         return ids.take(numbers)
 
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        lists = [self._added_ids.get(one) or self._encode_piece(one) for one in pieces.to_numpy(zero_copy_only=False)]
+        return list_array(np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(list(map(len, lists))))
+
     def _split(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
         """The pieces of all texts, and each text's offset among them."""
         data, byte_offsets = bytes_of(texts)

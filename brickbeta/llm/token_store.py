@@ -11,6 +11,7 @@ A store is a folder of three Parquet tables, so that Spark's commit protocol cov
     The ``shard_start`` of each shard in the stream. It is written last, so a store that has it is complete.
 """
 
+import codecs
 import json
 import math
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 from brickbeta.errors import ForeignOutputError, MissingInputError
 from brickbeta.llm.arrays import binary_array, bytes_of, list_array, offsets_of, slices
 from brickbeta.llm.columns import valid_text, with_computed
-from brickbeta.llm.pieces import PieceEncoder, read_tokenizer
+from brickbeta.llm.pieces import PieceEncoder, byte_alphabet, read_tokenizer
 from brickbeta.llm.rans import FrequencyTable, decode_frame, encode_frame
 from brickbeta.operators.lookups import broadcast_if_small
 from brickbeta.storage.paths import SharedPath
@@ -41,7 +42,6 @@ _FRAME_OPTIONS = {
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-_PIECES_AT_ONCE = 256
 _BYTES_AT_ONCE = 4 << 20
 
 
@@ -63,10 +63,10 @@ def write_token_store(
     if SharedPath(spark, path).count_children():
         raise ForeignOutputError(f"{path} is not empty")
     definition = read_tokenizer(tokenizer_path)
-    library = _LibraryEncoder(definition)
+    library = LibraryEncoder(definition)
     n_ids = max(end_id + 1, library.n_ids)
     id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
-    encoder = PieceEncoder(definition, library.encode_pieces)
+    encoder = PieceEncoder(definition, library.encode_piece)
     pack = partial(_packed_ids, encoder=encoder, end_id=end_id, id_type=id_type)
     # The row number lets the sort split even the copies of one row.
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.monotonically_increasing_id().alias("row_no"))
@@ -115,25 +115,16 @@ def _totals(spark: SparkSession, path: str) -> np.ndarray:
     return totals
 
 
-class _LibraryEncoder:
-    """Encodes pieces with the tokenizers library, which is spared splitting them again and tracking offsets."""
+class LibraryEncoder:
+    """Encodes pieces with the model of the tokenizers library, which is spared splitting them again."""
 
     def __init__(self, definition: dict):
-        self._tokenizer = Tokenizer.from_str(json.dumps(definition))
-        self._tokenizer.pre_tokenizer.use_regex = False
-        # The name of an ordinary token has one character per byte.
-        sizes = {number: len(name) for name, number in definition["model"]["vocab"].items()}
-        sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
-        self.n_ids = max(sizes) + 1
-        self._sizes = np.array([sizes.get(number, 0) for number in range(self.n_ids)])
-
-    def encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
-        words, ids = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
-        for first in range(0, len(words), _PIECES_AT_ONCE):
-            some = words[first : first + _PIECES_AT_ONCE]
-            ids += self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
-        ids = np.array(ids, np.int32)
-        return list_array(ids, np.searchsorted(offsets_of(self._sizes[ids]), bytes_of(pieces)[1]))
+        tokenizer = Tokenizer.from_str(json.dumps(definition))
+        self.n_ids = max(tokenizer.get_vocab().values()) + 1
+        self._model, self._alphabet = tokenizer.model, "".join(byte_alphabet())
+
+    def encode_piece(self, piece: bytes) -> list[int]:
+        return [token.id for token in self._model.tokenize(codecs.charmap_decode(piece, "strict", self._alphabet)[0])]
 
 
 def _packed_ids(texts: pa.Array, encoder: PieceEncoder, end_id: int, id_type: np.dtype) -> list:

@@ -18,7 +18,7 @@ from brickbeta.llm.arrays import list_array
 from brickbeta.llm.bpe import BacktrackingEncoder, decode_ids, encode_texts
 from brickbeta.llm.pieces import PieceEncoder, read_tokenizer
 from brickbeta.llm.rans import CorruptFrameError, FrequencyTable, decode_frame, encode_frame
-from brickbeta.llm.token_store import read_token_store, write_token_store
+from brickbeta.llm.token_store import LibraryEncoder, read_token_store, write_token_store
 from tests.llm.support import documents, prose, sha256, stored
 from tests.support import assert_rows, frame
 
@@ -33,15 +33,15 @@ def library():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.fixture(scope="module")
-def encode():
-    encoder = PieceEncoder(read_tokenizer(), BacktrackingEncoder(read_tokenizer()).encode_pieces)
+@pytest.fixture(scope="module", params=[BacktrackingEncoder, LibraryEncoder])
+def encode(request):
+    encoder = PieceEncoder(read_tokenizer(), request.param(read_tokenizer()).encode_piece)
     return lambda texts: list_array(*encoder.encode(pa.array(texts, pa.string()))).to_pylist()
 
 
 @settings(max_examples=1500, deadline=None, derandomize=True)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=4))
-def test_backtracking_gives_the_ids_of_merging(library, encode, texts):
+def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(library, encode, texts):
     assert encode(texts) == [library(text) for text in texts]
 
 
