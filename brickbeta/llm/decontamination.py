@@ -5,7 +5,8 @@ weighted word shingles, a multi-index finds every item of a window's size within
 weighted Jaccard similarity of their shingles decides.
 
 There is a window for every place and item size, far too many to fingerprint. But one whose shingles are mostly
-foreign to the whole benchmark cannot reach the threshold with any item, so skipping it changes no result.
+foreign to the whole benchmark, or all foreign to the items of its size, cannot reach the threshold, so skipping it
+changes no result. Copies of a text are searched once.
 """
 
 import math
@@ -44,15 +45,20 @@ class LeakSearch:
     min_similarity: float = 0.8
     index: HammingIndex = HammingIndex()
 
+    def __post_init__(self):
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("The least similarity must be above 0 and at most 1")
+
 
 @dataclass(frozen=True)
 class _Benchmark:
-    """The ``term`` of each shingle, the fingerprinted items, their distinct sizes and the term of foreign shingles."""
+    """Each shingle's ``term`` and the ``sizes`` of its items, and the fingerprinted items. Sizes count shingles."""
 
     shingles: DataFrame
     n_shingles: int
     items: DataFrame
-    sizes: list[int]
+    shortest: int
+    longest: int
     foreign_term: int
 
 
@@ -64,20 +70,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     A null or empty text is clean. So is every text with respect to an item that has fewer words than a shingle,
     which is too short to tell from chance. Items with the same words are reported once, under their smallest id.
-    Each row is judged by its own text, whether its id is null or repeated.
+    Each row is judged by its text alone, whether its id is null or repeated.
     """
-    marked = with_looked_up(docs.drop("contaminated"), _row_key(), _leaks(docs, benchmark, search))
+    marked = with_looked_up(docs.drop("contaminated"), _text_key(), _leaks(docs, benchmark, search))
     return marked.withColumns({"contaminated": F.isnotnull("leaks"), "leaks": F.coalesce("leaks", F.array())})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """Keep the rows in which ``find_leaks`` finds nothing, with their columns as they are."""
-    judged = find_leaks(docs.select("doc_id", "text", F.struct("*").alias("original")), benchmark, search)
+    judged = find_leaks(docs.select("text", F.struct("*").alias("original")), benchmark, search)
     return judged.where(~F.col("contaminated")).select("original.*")
 
 
-def _row_key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+def _text_key() -> Column:
+    """128 bits that stand for a text."""
+    return F.struct(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low"))
 
 
 def _words() -> Column:
@@ -106,15 +113,16 @@ def _total_weight(terms: Column) -> Column:
 
 def _prepare(benchmark: DataFrame, width: int) -> _Benchmark:
     distinct = benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id"))
-    placed = checkpoint(_shingles(distinct.withColumn("item", F.monotonically_increasing_id()), width))
-    # There are no more distinct sizes than the longest item has words.
-    n_by_size = dict(placed.groupBy("item").agg(F.count("*").alias("size")).groupBy("size").count().collect())
-    n_items = sum(n_by_size.values())
+    numbered = distinct.withColumns({"item": F.monotonically_increasing_id(), "size": F.size("words") - width + 1})
+    placed = checkpoint(_shingles(numbered, width))
+    totals = placed.agg(F.count("*"), F.count_if(F.col("place") == 0), F.min("size"), F.max("size")).first()
+    n_shingles, n_items, shortest, longest = (total or 0 for total in totals)
 
-    spread = placed.groupBy("shingle", "hash").agg(F.count_distinct("item").alias("n_items"))
+    spread = placed.groupBy("shingle", "hash")
+    spread = spread.agg(F.count_distinct("item").alias("n_items"), F.collect_set("size").alias("sizes"))
     weight = F.length(F.bin(F.floor(n_items / F.col("n_items"))))
     term = (F.monotonically_increasing_id() + 1) * _WEIGHT_RANGE + weight
-    shingles = checkpoint(spread.select("shingle", "hash", term.alias("term")))
+    shingles = checkpoint(spread.select("shingle", "hash", term.alias("term"), "sizes"))
 
     by_item = join_lookup(placed, shingles, ["shingle", "hash"]).groupBy("item", "item_id").agg(_in_order())
     votes = F.aggregate("shingles", no_votes(), lambda total, one: add_votes(total, one["hash"], _weight(one["term"])))
@@ -125,18 +133,17 @@ def _prepare(benchmark: DataFrame, width: int) -> _Benchmark:
         fingerprint(votes, no_votes()).alias("item_print"),
         F.sort_array("shingles.term").alias("item_terms"),
     )
-    n_shingles = sum(size * n for size, n in n_by_size.items())
-    return _Benchmark(shingles, n_shingles, checkpoint(items), sorted(n_by_size), n_items.bit_length())
+    return _Benchmark(shingles, n_shingles, checkpoint(items), shortest, longest, n_items.bit_length())
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """The ``leaks`` by ``key`` of the rows that have any."""
     prepared, index = _prepare(benchmark, search.shingle_words), search.index
-    texts = docs.select(_row_key().alias("key"), "text")
+    texts = docs.select(_text_key().alias("key"), "text")
     stretches = checkpoint(_stretches(texts, _regions(texts, prepared, search), prepared, search.shingle_words))
 
     filed = prepared.items.withColumn("block", F.explode(index.filing_keys(F.col("item_print"))))
-    probes = _windows(stretches, prepared, search).withColumn("block", F.explode(index.lookup_keys(F.col("print"))))
+    probes = _windows(stretches, search).withColumn("block", F.explode(index.lookup_keys(F.col("print"))))
     near = join_lookup(probes, filed.select("size", "block", "item", "item_print"), ["size", "block"])
     near = near.where(index.is_within_radius(F.col("print"), F.col("item_print")))
     candidates = near.groupBy(*_STRETCH, "item").agg(F.collect_set("start").alias("starts"))
@@ -164,7 +171,7 @@ def _regions(texts: DataFrame, benchmark: _Benchmark, search: LeakSearch) -> Dat
     No shingle weighs more than a foreign one, so the threshold also bounds how many of a window's may be foreign.
     """
     foreign_share = 1 - search.min_similarity + _ROUNDING
-    max_foreign = math.floor(foreign_share * max(benchmark.sizes, default=0))
+    max_foreign = math.floor(foreign_share * benchmark.longest)
     hashed = _shingles(texts.select("key", _words().alias("words")), search.shingle_words).drop("shingle")
     if benchmark.n_shingles > FILTER_WORDS:
         hashed = _possibly_known(hashed, benchmark.shingles)
@@ -178,21 +185,22 @@ def _regions(texts: DataFrame, benchmark: _Benchmark, search: LeakSearch) -> Dat
         F.struct((F.min("place") - margin).alias("low"), (F.max("place") + margin).alias("high")).alias("bounds"),
         F.count("*").alias("n_known"),
     )
-    regions = regions.where(F.col("n_known") >= (1 - foreign_share) * min(benchmark.sizes, default=0))
+    regions = regions.where(F.col("n_known") >= (1 - foreign_share) * benchmark.shortest)
     return regions.groupBy("key").agg(F.collect_list("bounds").alias("regions"))
 
 
 def _stretches(texts: DataFrame, regions: DataFrame, benchmark: _Benchmark, width: int) -> DataFrame:
     """The ``shingles`` of the regions from their ``first`` place on, in stretches of bounded length.
 
+    ``sizes`` are those of the items that have any of a stretch's shingles.
+
     Places beyond the ends of a text hold foreign shingles, so a text that is most of an item still has its window.
     """
-    longest = max(benchmark.sizes, default=0)
-    stride = max(STRETCH_STARTS, longest)
+    stride = max(STRETCH_STARTS, benchmark.longest)
     parts = join_lookup(texts, regions, ["key"]).select("key", "regions", _words().alias("words"))
     parts = parts.select("key", "words", F.inline("regions"))
     parts = parts.withColumn("first", F.explode(F.sequence("low", "high", F.lit(stride))))
-    first, end = F.col("first"), F.least(F.col("first") + stride + longest, F.col("high")) + width
+    first, end = F.col("first"), F.least(F.col("first") + stride + benchmark.longest, F.col("high")) + width
     inside = F.greatest(first, F.lit(0))
     words = F.concat(
         F.array_repeat(F.lit(""), inside - first),
@@ -201,7 +209,8 @@ def _stretches(texts: DataFrame, regions: DataFrame, benchmark: _Benchmark, widt
     )
     placed = _shingles(parts.select(*_STRETCH, words.alias("words")).distinct(), width)
     termed = join_lookup(placed, benchmark.shingles, ["shingle", "hash"], "left").fillna(benchmark.foreign_term, "term")
-    return termed.groupBy(*_STRETCH).agg(_in_order())
+    sizes = F.array_distinct(F.flatten(F.collect_set("sizes"))).alias("sizes")
+    return termed.groupBy(*_STRETCH).agg(_in_order(), sizes)
 
 
 def _running_totals(shingles: str) -> Column:
@@ -220,7 +229,7 @@ def _running_totals(shingles: str) -> Column:
     return F.aggregate(shingles, totals(zero, zero, no_votes()), accumulate)
 
 
-def _windows(stretches: DataFrame, benchmark: _Benchmark, search: LeakSearch) -> DataFrame:
+def _windows(stretches: DataFrame, search: LeakSearch) -> DataFrame:
     """The ``start``, ``size`` and SimHash ``print`` of each window with enough weight on shingles of the benchmark."""
 
     def ends(start: Column, name: str) -> tuple[Column, Column]:
@@ -235,8 +244,8 @@ def _windows(stretches: DataFrame, benchmark: _Benchmark, search: LeakSearch) ->
 
     # A stretch is few bytes but much work, so its size on disk must not decide the number of tasks.
     spread = stretches.repartition(int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_STRETCH)
-    summed = spread.select(*_STRETCH, _running_totals("shingles").alias("running"))
-    sizes = F.filter(F.lit(benchmark.sizes).cast("array<int>"), lambda size: size < F.size("running"))
+    summed = spread.select(*_STRETCH, "sizes", _running_totals("shingles").alias("running"))
+    sizes = F.filter("sizes", lambda size: size < F.size("running"))
     starts = F.filter(F.sequence(F.lit(0), F.size("running") - F.col("size") - 1), may_leak)
     return summed.withColumn("size", F.explode(sizes)).select(*_STRETCH, "size", F.inline(F.transform(starts, window)))
 

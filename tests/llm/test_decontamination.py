@@ -93,6 +93,20 @@ def test_odd_rows_and_disguised_leaks(spark):
     )
 
 
+def test_copies_are_searched_once_and_only_at_the_sizes_of_related_items(spark, monkeypatch):
+    searched, windows = [], decontamination._windows
+
+    def recorded(stretches, search):
+        searched.extend(row.sizes for row in stretches.collect())
+        return windows(stretches, search)
+
+    monkeypatch.setattr(decontamination, "_windows", recorded)
+    items = [prose(number, 10 + number) for number in range(30)]
+    found = found_leaks(spark, [f"{prose('text', 40)} {items[20]}"] * 50, items, LeakSearch())
+    assert_rows(found, [(doc_id, 20, 1.0) for doc_id in range(50)])
+    assert searched == [[len(shingles(items[20]))]]
+
+
 def test_query(spark, sample_tables):
     items = stored(sample_tables, "benchmark", "item_id", "text")
     rows = stored(sample_tables, "documents", "doc_id", "text")
