@@ -24,7 +24,8 @@ _MARKER_CHARS = 32
 
 
 def _escaped(text: Column, entities: dict[str, str]) -> Column:
-    text = F.coalesce(text, F.lit(""))
+    # A character that was cut short would swallow the start of the next marker and shift every later place.
+    text = F.make_valid_utf8(F.coalesce(text, F.lit("")))
     for character, entity in entities.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
@@ -97,7 +98,8 @@ def format_conversations(
     cut between turns into several rows, in the order of ``segment``, so that no task has to hold it.
 
     Every row is a turn, repeated ones too. Turns are in the order of ``turn``, null last, then of role and parts. A
-    null role, text or list of parts is empty. Rows without an id form one conversation. Other columns are ignored.
+    null role, text or list of parts is empty, and broken UTF-8 is replaced. Rows without an id form one conversation.
+    Other columns are ignored.
     """
     turns = turns.select("conv_id", "turn", "role", F.coalesce("parts", F.array()).alias("parts"))
     order = [F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "parts"]

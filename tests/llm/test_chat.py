@@ -61,6 +61,14 @@ def test_any_text_and_role_can_be_read_back(spark, sample_tables):
     assert not re.search("Python|Pandas|InArrow", plan_of(result))
 
 
+def test_a_character_cut_in_half_does_not_shift_the_loss_mask(spark):
+    rows = [(1, 0, "user", "Look 😀".encode()[:-3]), (1, 1, "assistant", b"I see")]
+    turns = frame(spark, rows, "conv_id bigint, turn bigint, role string, text binary")
+    result = chat_round_trip(turns.withColumn("text", F.col("text").cast("string")))
+    listing = "user\nLook \N{REPLACEMENT CHARACTER}\nassistant\nI see\n"
+    assert_rows(result.drop("formatted_chars"), [(1, 2, sha256(listing), 5, sha256("I see"))])
+
+
 def test_a_huge_conversation_is_cut_into_bounded_segments(spark, as_if_large):
     rows = [(1, n // 100, "user", f"{n:03}" * 10) for n in range(300)] + [(1, None, "user", "same")] * 100
     turns = frame(spark, [*rows[::-1], (2, 0, "user", "short")], tables.CONVERSATIONS).withColumn("parts", text_parts())
