@@ -9,14 +9,22 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]*+"
+# How the names of calls end that take a setting's name and then its value or default, such as getenv and setProperty.
+_SETTING_CALLS = ("default", "define", "env", "fetch", "get", "property", "put", "set")
+_AFTER_SETTING_CALL = "|".join(rf"(?<={ending}\()" for ending in _SETTING_CALLS)
+# A line of key material. Other lines of a YAML block are left to be read as assignments of their own.
+_KEY_LINE = r"(?:-----[A-Z ]++-----|[^\s:=]++=*+)(?=\r?\n|\Z)"
+_BEFORE_STRING = r"""(?=[bfru]{0,2}["'])"""
+
 _TARGET = re.compile(
     rf"""
       \b(?:key|name)=["'](?P<setting>{_NAME})["'][ \t]++value=
-    | \#[ \t]*+define[ \t]++(?P<macro>{_NAME})[ \t]++
+    | (?:\#[ \t]*+define|\bENV)[ \t]++(?P<macro>{_NAME})[ \t]++(?!=)
+    | \((?i:{_AFTER_SETTING_CALL})\s*+["'](?P<argument>{_NAME})["']\s*+,\s*+
     | <(?P<element>{_NAME})>
-    | (?<![\w.-])[.-]*+(?P<variable>{_NAME})["']?\]?
+    | (?<![\w.-])[.-]*+(?P<variable>{_NAME})(?:\[\d*+\]|["']?\]?)
       (?::[ \t]*+&?[A-Za-z][\w\[\]]*+(?=[ \t]++=))?
-      [ \t]*+(?::=|=>|<-|=(?!=)|:(?![:/]))[ \t]*+
+      [ \t]*+(?::=|\+=|=>|<-|=(?!=)|:(?![:/]))[ \t]*+(?:\\\r?\n[ \t]*+)?
     """,
     re.VERBOSE | re.ASCII,
 )
@@ -28,6 +36,7 @@ _TERM = re.compile(
         | '(?P<single>(?:[^'\\\n]|\\.)*+)'
         | `(?P<template>[^`]*+)`
       )
+    | [|>][+-]?[ \t]*+\r?\n(?P<indent>[ \t]++)(?P<lines>{_KEY_LINE}(?:\r?\n(?P=indent){_KEY_LINE})*)
     | \$\{{?(?P<reference>{_NAME})\}}?
     | (?P<bare>[^\s"'`,;&<>()\[\]{{}}]++)
     """,
@@ -35,8 +44,10 @@ _TERM = re.compile(
 )
 _ANNOTATION = re.compile(r":[ \t]*+(\w++)[ \t]++=", re.ASCII)
 _CONCATENATION = re.compile(r"""[ \t]*+(?:\+|\|\|)\s*+|[ \t]++\.\.?[ \t]++|(?<=["'])[ \t]*+(?=["'])|(?=\$)""")
+_OPENING_BRACKET = re.compile(rf"\(\s*+{_BEFORE_STRING}")
+_CONCATENATION_IN_BRACKETS = re.compile(rf"\s*+(?:\+\s*+|{_BEFORE_STRING})")
 _INTERPOLATION = re.compile(rf"\$?\{{({_NAME})\}}|\$([A-Za-z_]\w*+)", re.ASCII)
-_MAY_ASSIGN = re.compile(r"[=:<#]")
+_MAY_ASSIGN = re.compile(r"=|:|<|#|\(|ENV")
 
 
 class Term(NamedTuple):
@@ -58,8 +69,10 @@ def find_assignments(text: str) -> Iterator[Assignment]:
     """The assignments in order, including those inside a value, as in a connection string.
 
     Targets are ``name = ``, ``name: ``, ``"name": ``, ``name := ``, ``name => ``, ``name <- ``, ``table["name"] = ``,
-    ``name: type = ``, ``--name=``, ``#define name``, ``<name>`` and ``key="name" value=``. An expression is a
-    concatenation of terms of the kinds ``string``, ``reference`` and ``bare``; a call ends it.
+    ``name: type = ``, ``name[] = ``, ``name += ``, ``--name=``, ``#define name``, ``ENV name``, ``<name>``,
+    ``key="name" value=`` and calls like ``getenv("name", ``. An expression is a concatenation of terms of the kinds
+    ``string``, ``reference`` and ``bare``; a call ends it. In brackets it may run over several lines, and a YAML
+    block of key material is one string.
     """
     for assignment in _assignments_between(text, 0, len(text)):
         yield assignment
@@ -72,17 +85,21 @@ def _assignments_between(text: str, start: int, end: int) -> Iterator[Assignment
         return
     while target := _TARGET.search(text, start, end):
         terms, start = _read_expression(text, target.end(), end)
+        if "+=" in target[0]:
+            terms.insert(0, Term("reference", *target.span("variable")))
         yield Assignment([target[target.lastgroup], *_ANNOTATION.findall(target[0])], terms)
 
 
 def _read_expression(text: str, position: int, end: int) -> tuple[list[Term], int]:
-    terms, next_term = [], position
+    terms, next_term, concatenation = [], position, _CONCATENATION
+    if bracket := _OPENING_BRACKET.match(text, position, end):
+        next_term, concatenation = bracket.end(), _CONCATENATION_IN_BRACKETS
     while (term := _TERM.match(text, next_term, end)) and not _is_next_target(term):
         kind, position = term.lastgroup if term.lastgroup in ("reference", "bare") else "string", term.end()
         if kind == "bare" and text.startswith(("(", "["), position):
             break
         terms.append(Term(kind, *term.span(term.lastgroup)))
-        if not (joint := _CONCATENATION.match(text, position, end)):
+        if not (joint := concatenation.match(text, position, end)):
             break
         next_term = joint.end()
     return terms, position

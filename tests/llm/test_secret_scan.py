@@ -61,6 +61,15 @@ def test_base_findings_follow_their_patterns(spark, sample_tables, tmp_path):
         'url = "Server=db;Pwd={};"',
         'It\'s here. Note: secret = "{}" and (more',
         "Note: secret: {}",
+        'static const char password[32] = "{}";',
+        "define( 'DB_PASSWORD', '{}' );",
+        'value = os.getenv("API_TOKEN", "{}")',
+        'settings.setProperty("db.password",\n    "{}");',
+        "FROM base\nENV DB_PASSWORD {}",
+        'password = \\\n    "{}"',
+        'secret = (\n    "{}"\n)',
+        "db:\r\n  password: >-\r\n    {}\r\n  user: somebody7!X",
+        'settings: |\n  url: "Server=db;Pwd={};"',
     ],
 )
 def test_assignments_are_read_in_many_syntaxes(form):
@@ -73,6 +82,10 @@ def test_assignments_are_read_in_many_syntaxes(form):
         (f'a = "{VALUE}"\nb = a\npassword = b', [VALUE]),
         ('x = "q7!"; y = "Zk#"; unused = "Wm4$"; secret = x + y + "9p"', ["q7!", "Zk#", "9p"]),
         (f'PART={VALUE}\nPASSWORD="${{PART}}"', [VALUE]),
+        ('x = "q7!"\nx += "Zk#"\nsecret = x', ["q7!", "Zk#"]),
+        ('x = "9p"\nsecret = (\n    "q7!"\n    r"Zk#"\n    + x\n)\n"Wm4$"', ["9p", "q7!", "Zk#"]),
+        (f'define("PART", "{VALUE}");\n$password = PART;', [VALUE]),
+        ('select("password", "username"); form.get("password", None); secret = (a1 * 60)', []),
         (f'a = "{VALUE}"\na = read()\npassword = a', []),
         (f'password = a\na = "{VALUE}"', []),
         (f'password_hint = "{VALUE}"; compass = "{VALUE}"; if secret == "{VALUE}"', []),
@@ -83,7 +96,16 @@ def test_constants_reach_sensitive_names(text, expected):
     assert literals(text) == expected
 
 
-@pytest.mark.parametrize("unit", ["a=", "a:", "a: ", 'a="', '"+b="', "a = a + a\n", "-", "<a>", 'a="\\', "a=b("])
+def test_a_key_in_a_yaml_block_is_one_literal():
+    key = "-----BEGIN MADE UP KEY-----\n    bm90IGEgcmVhbCBrZXk+\n    YXQgYWxsIQ==\n    -----END MADE UP KEY-----"
+    assert literals(f"tls:\n  private_key: |\n    {key}\n  note: |\n    {VALUE}\n") == [key]
+
+
+HOSTILE_UNITS = ["a=", "a:", "a: ", 'a="', '"+b="', "a = a + a\n", "-", "<a>", 'a="\\', "a=b("]
+HOSTILE_UNITS += ["a += a\n", 'a=("', "a: |\n ", 'get("a",', "ENV ", "a[1"]
+
+
+@pytest.mark.parametrize("unit", HOSTILE_UNITS)
 def test_hostile_texts_take_linear_time(unit):
     def seconds(n_units):
         started = time.process_time()
