@@ -48,9 +48,9 @@ def market_index(returns: DataFrame, base: str = BASE_MONTH) -> DataFrame:
 
 
 def compare_indices(market: DataFrame, housing: DataFrame, base: str = BASE_MONTH) -> DataFrame:
-    """The market index beside the house-price index, both at 100 in the base month, over their common months."""
+    """A market index that is 100 in the base month, beside house prices rebased to it, over their common months."""
     housing = _rebased(housing.withColumnRenamed("index_value", "housing_index"), "housing_index", base)
-    return join_indices(_rebased(market, "stock_index", base), housing).select("month", *SERIES_LABELS)
+    return join_indices(market, housing).select("month", *SERIES_LABELS)
 
 
 def _rebased(series: DataFrame, value: str, base: str) -> DataFrame:
@@ -125,8 +125,11 @@ def write_comparison(
     base: str = BASE_MONTH,
     date_format: str | None = None,
 ) -> DataFrame:
-    """Compare a stored market index with a housing file. Without the base month it raises and writes nothing."""
-    market = read_monthly_csv(spark, index_folder, schemas.MARKET_INDEX)
+    """Compare a stored market index of any base with a housing file, both at 100 in the base month.
+
+    Without that month it raises and writes nothing.
+    """
+    market = _rebased(read_monthly_csv(spark, index_folder, schemas.MARKET_INDEX), "stock_index", base)
     write_monthly_csv(compare_indices(market, read_macro_index(spark, housing_file, date_format), base), output)
     comparison = read_monthly_csv(spark, output, schemas.COMPARISON)
     log.info("Compared %d months into %s", comparison.count(), output)

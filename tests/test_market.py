@@ -11,7 +11,14 @@ from brickbeta import schemas
 from brickbeta.errors import MissingBaseMonthError
 from brickbeta.operators.returns import monthly_returns
 from brickbeta.plans.index_variants import repeat_sales_index
-from brickbeta.plans.market_index import compare_indices, market_index, write_market_index, write_returns
+from brickbeta.plans.market_index import (
+    compare_indices,
+    market_index,
+    write_comparison,
+    write_market_index,
+    write_monthly_csv,
+    write_returns,
+)
 from brickbeta.queries import assets, market
 from brickbeta.queries.market_sql import INDEX_ROUTE
 from brickbeta.queries.shared_sql import QUOTES, RETURNS
@@ -48,6 +55,14 @@ def test_months_before_the_base_are_rebased_too(spark):
     assert_rows(comparison, [(day("2000-01-01"), 100.0, 100.0), (day("2000-02-01"), 120.0, 105.0)])
 
 
+def test_a_stored_index_can_be_compared_at_another_base(spark, tmp_path):
+    index, housing = str(tmp_path / "index"), tmp_path / "housing.csv"
+    write_monthly_csv(market_index(returns_from(spark, [10, 25], "2000-01")), index)
+    housing.write_text("observation_date,HPI\n2000-01-01,150\n2000-02-01,200\n")
+    comparison = write_comparison(spark, index, str(housing), str(tmp_path / "comparison"), base="2000-02")
+    assert_rows(comparison, [(day("2000-01-01"), 80.0, 75.0), (day("2000-02-01"), 100.0, 100.0)])
+
+
 def test_a_missing_or_zero_base_is_named(spark):
     returns = returns_from(spark, [1, 2], "2000-01")
     with pytest.raises(MissingBaseMonthError, match="1990-01"):
