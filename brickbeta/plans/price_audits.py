@@ -96,21 +96,26 @@ def delivery_agreement(pooled: DataFrame, prices: DataFrame, tolerance: float =
 
 
 def stale_runs(prices: DataFrame, min_days: int = MIN_STALE_DAYS) -> DataFrame:
-    """The stretches of successive observed days on which a ticker closed at exactly the same price."""
+    """The stretches of successive observed days on which a ticker closed at exactly the same price.
+
+    Nearly every day opens a run, so grouping by run would hold a task's days in a hash table. Instead, each day
+    carries the first day of its run along, and the last day reports it.
+    """
     days = day_end_value(timed_quotes(prices).where(is_finite(F.col("close_price"))), "close_price")
     days = with_previous(days, ["close_price"], order="trade_date")
-    has_moved = F.col("close_price") != F.col("prev_close_price")
-    runs = (
-        days.withColumn("run_no", F.count_if(has_moved).over(Window.partitionBy("ticker").orderBy("trade_date")))
-        .groupBy("ticker", "run_no")
-        .agg(
-            F.min("trade_date").alias("start_date"),
-            F.max("trade_date").alias("end_date"),
-            F.count("*").alias("n_days"),
-            F.max("close_price").alias("close_price"),
-        )
+    history, close = Window.partitionBy("ticker").orderBy("trade_date"), F.col("close_price")
+    days = days.withColumns({"day_no": F.row_number().over(history), "next_close": F.lead(close).over(history)})
+    opening = F.when(~close.eqNullSafe(F.col("prev_close_price")), F.struct("day_no", "trade_date", "close_price"))
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumn("first", F.last(opening, ignorenulls=True).over(so_far))
+    runs = days.where(~close.eqNullSafe(F.col("next_close"))).select(
+        "ticker",
+        F.col("first.trade_date").alias("start_date"),
+        F.col("trade_date").alias("end_date"),
+        (F.col("day_no") - F.col("first.day_no") + 1).cast("bigint").alias("n_days"),
+        F.col("first.close_price").alias("close_price"),
     )
-    return runs.where(F.col("n_days") >= min_days).drop("run_no")
+    return runs.where(F.col("n_days") >= min_days)
 
 
 def _monthly_sketches(prices: DataFrame) -> DataFrame:

@@ -94,6 +94,14 @@ def test_a_stale_run_needs_five_days_and_bridges_missing_closes(quotes):
     assert_rows(price_audits.stale_runs(prices), [("A", day("2000-01-05"), day("2000-01-10"), 5, 0.0)])
 
 
+def test_stale_runs_may_touch_each_other_and_the_ends_of_a_history(quotes):
+    closes = {"A": [1, 1, 2, 2, 2, 3, 1, 1], "B": [1, 1], "C": [1]}
+    prices = quotes(*((name, f"2000-01-{n:02}", p) for name, own in closes.items() for n, p in enumerate(own, 1)))
+    runs = price_audits.stale_runs(prices.union(prices), min_days=2)
+    expected = [("A", 1, 2, 2, 1.0), ("A", 3, 5, 3, 2.0), ("A", 7, 8, 2, 1.0), ("B", 1, 2, 2, 1.0)]
+    assert_rows(runs.selectExpr("ticker", "day(start_date)", "day(end_date)", "n_days", "close_price"), expected)
+
+
 def test_control_totals_skip_first_and_blank_lines(delivery):
     files = {"a.csv": ["", "x", "x", " \r"], "b.csv": ["Date", ""], "c.txt": ["Date", "Date"]}
     assert_rows(file_audits.run_counts(delivery(files)), [(3, 8, 3, 1, 2)])
