@@ -3,17 +3,32 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from brickbeta.llm.arrays import slices
 from brickbeta.operators.lookups import join_lookup
+from brickbeta.storage.scratch import at_scope_end
 
 # The arrays made from a text are many times its size, so tasks take their batches in slices of this many bytes.
 SLICE_BYTES = 2 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 512 << 10
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in small batches, to the end of the current ``scratch_scope``, or of the session.
+
+    By default a batch has up to 64 MB, and a task holds several copies of it outside the executor's heap. A row that
+    is larger than a batch still arrives whole. A limit that the session has already set stays.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SMALL_BATCH_BYTES)
+        at_scope_end(lambda: spark.conf.unset(BATCH_SETTING))
+
 
 def valid_text(name: str = "text") -> Column:
     """A text column in which null is empty and broken UTF-8 is replaced."""
@@ -33,6 +48,8 @@ def with_computed(df: DataFrame, function: Callable[..., list], inputs: list[Col
             columns = batch.flatten()
             for part in slices(columns[0], SLICE_BYTES):
                 yield pa.record_batch(function(*(column[part] for column in columns)), schema=layout).to_struct_array()
+        # The worker outlives the task, and Arrow would keep the freed memory through all later stages.
+        pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"input_{number}") for number, column in enumerate(inputs)))
     result = F.arrow_udf(compute, struct)(arguments)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from brickbeta.llm.columns import valid_text, with_looked_up
 from brickbeta.llm.simhash import HammingIndex, add_votes, fingerprint, no_votes
 from brickbeta.operators.lookups import MAX_BROADCAST_ROWS, join_lookup
-from brickbeta.storage.scratch import checkpoint
+from brickbeta.storage.scratch import checkpoint, in_few_files
 
 # A long region is handled in overlapping stretches, each for at least this many window starts.
 STRETCH_STARTS = 256
@@ -112,14 +112,14 @@ def _total_weight(terms: Column) -> Column:
 
 
 def _prepare(benchmark: DataFrame, width: int) -> _Benchmark:
-    distinct = benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id"))
+    distinct = in_few_files(benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id")))
     numbered = distinct.withColumns({"item": F.monotonically_increasing_id(), "size": F.size("words") - width + 1})
     placed = checkpoint(_shingles(numbered, width))
     totals = placed.agg(F.count("*"), F.count_if(F.col("place") == 0), F.min("size"), F.max("size")).first()
     n_shingles, n_items, shortest, longest = (total or 0 for total in totals)
 
-    spread = placed.groupBy("shingle", "hash")
-    spread = spread.agg(F.count_distinct("item").alias("n_items"), F.collect_set("size").alias("sizes"))
+    sizes = F.sort_array(F.collect_set("size")).alias("sizes")
+    spread = in_few_files(placed.groupBy("shingle", "hash").agg(F.count_distinct("item").alias("n_items"), sizes))
     weight = F.length(F.bin(F.floor(n_items / F.col("n_items"))))
     term = (F.monotonically_increasing_id() + 1) * _WEIGHT_RANGE + weight
     shingles = checkpoint(spread.select("shingle", "hash", term.alias("term"), "sizes"))
@@ -133,7 +133,7 @@ def _prepare(benchmark: DataFrame, width: int) -> _Benchmark:
         fingerprint(votes, no_votes()).alias("item_print"),
         F.sort_array("shingles.term").alias("item_terms"),
     )
-    return _Benchmark(shingles, n_shingles, checkpoint(items), shortest, longest, n_items.bit_length())
+    return _Benchmark(shingles, n_shingles, checkpoint(in_few_files(items)), shortest, longest, n_items.bit_length())
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
@@ -186,7 +186,7 @@ def _regions(texts: DataFrame, benchmark: _Benchmark, search: LeakSearch) -> Dat
         F.count("*").alias("n_known"),
     )
     regions = regions.where(F.col("n_known") >= (1 - foreign_share) * benchmark.shortest)
-    return regions.groupBy("key").agg(F.collect_list("bounds").alias("regions"))
+    return in_few_files(regions.groupBy("key").agg(F.sort_array(F.collect_list("bounds")).alias("regions")))
 
 
 def _stretches(texts: DataFrame, regions: DataFrame, benchmark: _Benchmark, width: int) -> DataFrame:
@@ -209,8 +209,8 @@ def _stretches(texts: DataFrame, regions: DataFrame, benchmark: _Benchmark, widt
     )
     placed = _shingles(parts.select(*_STRETCH, words.alias("words")).distinct(), width)
     termed = join_lookup(placed, benchmark.shingles, ["shingle", "hash"], "left").fillna(benchmark.foreign_term, "term")
-    sizes = F.array_distinct(F.flatten(F.collect_set("sizes"))).alias("sizes")
-    return termed.groupBy(*_STRETCH).agg(_in_order(), sizes)
+    sizes = F.sort_array(F.array_distinct(F.flatten(F.collect_set("sizes")))).alias("sizes")
+    return in_few_files(termed.groupBy(*_STRETCH).agg(_in_order(), sizes))
 
 
 def _running_totals(shingles: str) -> Column:

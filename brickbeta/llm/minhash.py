@@ -24,7 +24,7 @@ from brickbeta.llm.columns import valid_text, with_computed
 from brickbeta.llm.groups import merge_labels, with_components
 from brickbeta.operators.components import connected_components
 from brickbeta.operators.lookups import join_lookup
-from brickbeta.storage.scratch import checkpoint
+from brickbeta.storage.scratch import checkpoint, in_few_files
 
 # A tile is two blocks, and a block holds about this many texts or this many shingles, whichever is reached first.
 BLOCK_TEXTS = 512
@@ -154,7 +154,7 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = linkable.groupBy("digest").agg(F.min("doc_id").alias("root"), F.max("doc_id").alias("last"))
-    copies = copies.where(F.col("root") < F.col("last")).drop("last")
+    copies = in_few_files(copies.where(F.col("root") < F.col("last")).drop("last"))
     linkable = join_lookup(linkable, copies, ["digest"], "left").withColumn("root", F.coalesce("root", "doc_id"))
     originals = linkable.where(F.col("root") == F.col("doc_id"))
 
@@ -168,7 +168,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     Rows without an id or without words link with nothing and stay.
     """
     ids = group_near_duplicates(docs, minhash).dropna(subset="doc_id").groupBy("doc_id")
-    exceptions = checkpoint(ids.agg(F.count_if("kept").alias("n_kept")).where(F.col("n_kept") != 1))
+    exceptions = checkpoint(in_few_files(ids.agg(F.count_if("kept").alias("n_kept")).where(F.col("n_kept") != 1)))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     kept = join_lookup(rows, exceptions.select("doc_id"), ["doc_id"], "anti").select("row.*")
     repeated_ids = exceptions.where(F.col("n_kept") > 1).select("doc_id")
@@ -184,12 +184,12 @@ def _near_links(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> Data
     load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS)).alias("load")
     banded = sketches.select(*_TEXT, load, F.explode(minhash.buckets()).alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    shared = buckets.where(F.col("leader") < F.col("last")).drop("last")
+    shared = in_few_files(buckets.where(F.col("leader") < F.col("last")).drop("last"))
     by_text = join_lookup(banded, shared, ["bucket"]).groupBy(*_TEXT, "load")
     # The smallest id in any of a text's buckets names a circle, which most of its candidates are in as well.
-    candidates = checkpoint(by_text.agg(F.min("leader").alias("circle"), F.collect_set("bucket").alias("buckets")))
-    signatures = sketches.select(*_TEXT, "signature").join(candidates, _TEXT, "semi").distinct()
-    contents = checkpoint(join_lookup(texts, signatures, _TEXT).distinct())
+    candidates = checkpoint(in_few_files(by_text.agg(F.min("leader").alias("circle"), _bucket_list())))
+    signatures = in_few_files(sketches.select(*_TEXT, "signature").join(candidates, _TEXT, "semi").distinct())
+    contents = checkpoint(in_few_files(join_lookup(texts, signatures, _TEXT).distinct()))
 
     blocks = _in_blocks(candidates, F.col("circle"))
     roots = connected_components(_link_tiles(_first_tiles(blocks), contents, minhash), "node", "root")
@@ -200,6 +200,10 @@ def _near_links(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> Data
     return roots.union(_link_tiles(_remaining_tiles(unsettled), contents, minhash))
 
 
+def _bucket_list() -> Column:
+    return F.sort_array(F.collect_set("bucket")).alias("buckets")
+
+
 def _in_blocks(texts: DataFrame, team: Column) -> DataFrame:
     """Divide the texts of each ``team`` into ``n_parts`` blocks of bounded load, and add each text's ``part``."""
     teams = texts.withColumn("team", team)
@@ -222,7 +226,7 @@ def _unsettled(blocks: DataFrame) -> DataFrame:
     varies = {name: F.min(name) < F.max(name) for name in ("component", "team", "part")}
     buckets = members.groupBy("bucket").agg((varies["component"] & (varies["team"] | varies["part"])).alias("is_open"))
     by_text = join_lookup(members, buckets.where("is_open"), ["bucket"]).groupBy(*_TEXT, "load", "circle", "component")
-    return checkpoint(by_text.agg(F.collect_set("bucket").alias("buckets")))
+    return checkpoint(in_few_files(by_text.agg(_bucket_list())))
 
 
 def _remaining_tiles(texts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from brickbeta.llm.arrays import binary_array, bytes_of, list_array
 from brickbeta.llm.columns import valid_text, with_computed
 from brickbeta.llm.crf import Chains, minimise
 from brickbeta.llm.line_features import N_FEATURES, describe_lines
-from brickbeta.storage.scratch import checkpoint, scratch_scope
+from brickbeta.storage.scratch import checkpoint, in_few_files, scratch_scope
 
 MIN_SCORE = 0.7
 
@@ -84,7 +84,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max
     n_lines = (F.octet_length("features") / _LINE_BYTES).alias("n_lines")
     examples = described.select(F.xxhash64("doc_id", "text").alias("draw"), "quality", "features", n_lines).distinct()
     with scratch_scope():
-        examples = checkpoint(examples).where(F.col("n_lines") <= max_lines)
+        examples = checkpoint(in_few_files(examples)).where(F.col("n_lines") <= max_lines)
         sizes = examples.select("draw", "n_lines").orderBy("draw").limit(max_documents)
         totals = sizes.select("draw", F.sum("n_lines").over(Window.orderBy("draw")).alias("total"))
         chosen = F.broadcast(totals.where(F.col("total") <= max_lines))

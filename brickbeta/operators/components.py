@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickbeta.operators.lookups import join_lookup
-from brickbeta.storage.scratch import checkpoint
+from brickbeta.storage.scratch import checkpoint, in_few_files
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """Map each linked ``node`` to the smallest node of its component, its ``root``. Roots get no row."""
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    edges = checkpoint(edges.distinct())
+    edges = checkpoint(in_few_files(edges.distinct()))
     while not _is_forest_of_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = checkpoint(in_few_files(_small_star(_large_star(edges))))
     return edges
 
 
@@ -28,7 +28,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+    return in_few_files(edges.groupBy("node").agg(F.min("root").alias("smallest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from brickbeta.storage.paths import OwnFolder, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MERGE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -75,3 +76,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     Besides cutting the lineage, a Parquet copy lets later scans prune columns and lets the planner see its size.
     """
     return Checkpoint.of(df).rows
+
+
+def in_few_files(df: DataFrame) -> DataFrame:
+    """Deal rows that are about to be saved out to one partition per core, unless Spark merges small partitions itself.
+
+    Otherwise every shuffle partition becomes a file, however few rows it has. The rows are dealt in turn, so a retried
+    task must give exactly the same ones: sort collected arrays first, and number the rows afterwards.
+    """
+    spark = df.sparkSession
+    if all(spark.conf.get(name).lower() == "true" for name in _MERGE_SETTINGS):
+        return df
+    return df.repartition(spark.sparkContext.defaultParallelism)

@@ -2,6 +2,9 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder that holds the labels
 and the benchmark. All but the last return the columns that they were given. An empty table stays empty.
+
+The stages share their executors. Once the joins have filled the heap, Python has only the memory beside it, so the
+stages that run Python take their texts in small batches.
 """
 
 import argparse
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickbeta.llm.bpe import encode_and_decode
-from brickbeta.llm.columns import valid_text
+from brickbeta.llm.columns import use_small_batches, valid_text
 from brickbeta.llm.decontamination import drop_contaminated
 from brickbeta.llm.minhash import MinHash, drop_near_duplicates
 from brickbeta.llm.quality import drop_low_quality
@@ -24,11 +27,13 @@ from brickbeta.storage.sinks import write_parquet
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model of the corpus's labels rejects, which includes null and blank texts."""
+    use_small_batches(spark)
     return drop_low_quality(docs, corpus_quality_model(Corpus(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of texts that are at least 80% alike. Rows without an id or words are in no group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, MinHash(threshold=0.8, shingle_words=5))
 
 
@@ -39,11 +44,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the secrets in every text and bring ``n_chars`` up to date. All rows stay, and a null text stays null."""
+    use_small_batches(spark)
     return mask_secrets(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``token_ids``, none for a null text, and whether decoding them ``restores_text``."""
+    use_small_batches(spark)
     decoded = encode_and_decode(docs.select("doc_id", "text"))
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return decoded.select("doc_id", "token_ids", n_tokens, (F.col("decoded") == valid_text()).alias("restores_text"))

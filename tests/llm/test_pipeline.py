@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from brickbeta.llm.bpe import decode_ids, encode_texts
+from brickbeta.llm.columns import with_computed
 from brickbeta.llm.decontamination import find_leaks
 from brickbeta.llm.embeddings import group_similar_vectors
 from brickbeta.llm.licenses import scan_licenses
@@ -19,7 +20,7 @@ from brickbeta.llm.secret_scan import scan_secrets
 from brickbeta.llm.substrings import remove_repeated_passages
 from brickbeta.llm.tables import Corpus
 from brickbeta.llm.token_store import read_token_store, write_token_store
-from brickbeta.storage.scratch import checkpoint, scratch_folder
+from brickbeta.storage.scratch import checkpoint, scratch_folder, scratch_scope
 from tests.llm.support import documents, prose, stored
 from tests.support import assert_rows
 
@@ -27,6 +28,7 @@ CLASHING = """
     key row salt Score count kept n_kept place words leaks contaminated text_key runs root node original masked
     token_ids decoded n_words parts a.b
 """.split()
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def paragraphs(seed):
@@ -55,6 +57,29 @@ def test_each_stage_takes_effect(spark, sample_tables, tmp_path):
     assert result.where("restores_text").count() == result.count() > 0.6 * corpus.documents.count()
 
 
+@pytest.mark.parametrize("name", ["quality", "near_duplicates", "secrets", "tokens"])
+def test_a_stage_has_whole_texts_reach_python_in_small_batches(spark, sample_tables, name):
+    def measure(texts):
+        return [[texts.get_total_buffer_size()] * len(texts), list(map(len, texts.to_pylist()))]
+
+    session = spark.newSession()
+    texts = session.range(0, 1001, 1, 1).selectExpr("repeat('a', IF(id = 500, 1000000, 10000)) AS text")
+    with scratch_scope():
+        STAGES[name](session, documents(session, [paragraphs(0)]), sample_tables)
+        measured = with_computed(texts, measure, [F.col("text")], "batch_bytes bigint, n_chars bigint")
+        largest_batch, n_chars = measured.agg(F.max("batch_bytes"), F.sum("n_chars")).first()
+    assert largest_batch < 2_000_000 and n_chars == 11_000_000
+    assert session.conf.get(BATCH_LIMIT, None) is None
+
+
+def test_a_stage_keeps_the_batch_limit_of_the_session(spark, sample_tables):
+    session = spark.newSession()
+    session.conf.set(BATCH_LIMIT, "8m")
+    with scratch_scope():
+        corpus_pipeline.mask_credentials(session, documents(session, [paragraphs(0)]), sample_tables)
+    assert session.conf.get(BATCH_LIMIT) == "8m"
+
+
 def store_and_read(spark, docs, _):
     path = scratch_folder(spark, "tokens")
     write_token_store(docs, path, end_id=0)

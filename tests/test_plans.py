@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from brickbeta.operators.components import connected_components
 from brickbeta.plans.ingest import consolidate_prices
 from brickbeta.queries import all_queries
 from brickbeta.sources.combined import parse_exports
@@ -51,6 +52,22 @@ def test_quotes_are_pruned_filtered_and_combined_before_the_first_shuffle(spark,
     assert "TakeOrderedAndProject" in plan
 
 
+def test_stale_runs_keep_no_hash_table_of_days(spark, sample_tables):
+    plan = plan_of(all_queries()["stale_price_runs"](spark, sample_tables))
+    after_last_shuffle = plan.partition("Exchange hashpartitioning(ticker")[0]
+    assert "Aggregate" not in after_last_shuffle
+    assert after_last_shuffle.count("Sort [") == 1
+
+
+def test_components_are_saved_in_few_files_where_spark_merges_no_partitions(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 3 * n_cores}
+    with settings(spark, unmerged):
+        roots = connected_components(spark.range(1, 1000).selectExpr("id", "0L AS hub"), "id", "hub")
+    assert len(roots.inputFiles()) <= n_cores
+    assert sorted(roots.collect()) == [(node, 0) for node in range(1, 1000)]
+
+
 def test_a_large_file_is_never_read_whole(spark, tmp_path):
     folder = write_files(tmp_path, {"A.csv": ["x" * 99] * 40})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
