@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,6 +41,9 @@ class StreamJob(ABC):
     interval: str | None = None
     partitioning: Partitioning | None = None
 
+    # Settings that suit one kind of job. They apply where the session leaves them open.
+    state_settings: ClassVar[Mapping[str, str]] = {}
+
     @abstractmethod
     def start(self, *inputs: DataFrame) -> StreamingQuery:
         """Start or resume the job on its input streams."""
@@ -89,7 +93,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": _state_partitions(self.spark)}
         # A query copies the session's settings as it starts.
-        with _STARTING, session_defaults(self.spark, defaults):
+        with _STARTING, session_defaults(self.spark, {**defaults, **self.state_settings}):
             return writer.option("checkpointLocation", self.path("progress")).trigger(**trigger).start()
 
 

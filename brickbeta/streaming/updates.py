@@ -130,7 +130,17 @@ class OutlierAlerts(StreamJob):
 
 
 class ReleaseReactions(StreamJob):
-    """Appends each match of an index publication with a quote in the window after it, whichever arrives first."""
+    """Appends each match of an index publication with a quote in the window after it, whichever arrives first.
+
+    Its progress reports leave ``numRowsTotal`` at zero, unless the session turns ``trackTotalNumberOfRows`` on.
+    """
+
+    state_settings = {
+        # Each quote takes three writes to state, and counting the rows would add a read to every one of them.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # The job has several stores per partition, and each would reserve 4 MB of disk, however little it holds.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    }
 
     def start(
         self,

@@ -13,7 +13,20 @@ from brickbeta.storage.partitioned import PartitionedTable, by_month
 from brickbeta.streaming import prices, updates
 from brickbeta.streaming.runtime import replay
 from tests.awkward_tables import MONTHS, walk
-from tests.support import HEADER, assert_rows, day, frame, quote, run_sql, settings, stop_at_call, update, write_files
+from tests.support import (
+    HEADER,
+    NAN,
+    assert_rows,
+    day,
+    frame,
+    moment,
+    quote,
+    run_sql,
+    settings,
+    stop_at_call,
+    update,
+    write_files,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -126,6 +139,51 @@ def test_reactions_match_whichever_side_comes_first(spark, awkward_tables, tmp_p
     assert_rows(job.result().select("update_id", "seconds_after"), [(11, 0), (12, 72 * 3600 - 1)])
 
 
+@pytest.fixture
+def react(spark, tmp_path):
+    """Deliver national releases and updates to one job. Gives its matches so far and its state operators' reports."""
+    layouts = [schemas.RELEASES, schemas.PRICE_UPDATES]
+    landings = [Landing(frame(spark, [], layout), tmp_path / f"landing{n}") for n, layout in enumerate(layouts)]
+    job = updates.ReleaseReactions(spark, str(tmp_path / "job"))
+
+    def deliver(published, messages):
+        releases = [(n, "NATIONAL", day("2014-11-01"), moment(time), value) for n, time, value in published]
+        for landing, rows, layout in zip(landings, [releases, messages], layouts):
+            landing.deliver(frame(spark, rows, layout))
+        query = job.start(*(landing.stream for landing in landings))
+        query.awaitTermination()
+        return job.result().select("update_id", "seconds_after"), query.lastProgress.stateOperators
+
+    return deliver
+
+
+def test_reactions_read_no_state_just_to_count_it(spark, react):
+    before = spark.conf.getAll
+    _, operators = react([], [update(n, "2015-01-05", "A", "2015-01-05", 1) for n in range(100)])
+    dedupes = [operator for operator in operators if operator.operatorName == "dedupe"]
+    assert sum(dedupe.customMetrics["rocksdbGetCount"] for dedupe in dedupes) == 100
+    assert not any(operator.numRowsTotal for operator in operators)
+    assert spark.conf.getAll == before
+
+
+def test_reactions_resume_from_counted_state_and_skip_nulls_and_repeated_ids(spark, react):
+    def message(update_id, time, ticker="A", price=1, is_delete=False):
+        return update(update_id, "2015-02-01", ticker, time, price, is_delete)
+
+    first = [message(1, "2015-01-05 00:01"), message(1, "2015-01-05 00:01"), message(2, "2015-01-20")]
+    with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        matches, operators = react([], first)
+    assert_rows(matches, [])
+    assert sum(operator.numRowsTotal for operator in operators) > 0
+
+    published = [(1, "2015-01-05", 1.0), (2, "2015-01-05", 2.0), (3, "2015-01-04", NAN), (4, None, 1.0)]
+    unusable = [message(3, None), message(4, "2015-01-05", ticker=None), message(5, "2015-01-05", price=NAN)]
+    unusable += [message(6, "2015-01-05", is_delete=True), message(7, "2015-01-05", is_delete=None)]
+    repeated = [first[0], message(2, "2015-01-05"), message(None, "2015-01-05"), message(None, "2015-01-05")]
+    assert_rows(react(published, unusable + repeated)[0], [(1, 60), (None, 0)])
+    assert_rows(react([], [])[0], [(1, 60), (None, 0)])
+
+
 def test_each_price_file_is_ingested_once(spark, tmp_path):
     job = prices.PriceFileIngest(spark, str(tmp_path / "job"))
     for name in ("^A+.csv", "B B.csv"):
