Build daily_price_bars with one shuffle

Symptom: daily_price_bars shuffled 375 MB for 69 MB of quotes.
Evidence: Quotes were shuffled once to drop copies (161 MB) and again as partial bars (214 MB), which hardly combine when a day has few quotes.
Fix: Quotes are shuffled once by ticker and day, and one sort serves both the dedupe and the bars. An extra scan of the two key columns finds very busy days, which still take the two-step route so that no task gets one whole; their list is stored in scratch space and has a fixed bound.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 578 -> 463 s, shuffle 4.06 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.80 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 2306 -> 1835 s, shuffle 24.45 -> 10.15 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.77 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 201 MB; with hot keys, at 1 GB of input CPU 587 -> 422 s, shuffle 4.05 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.79 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -1,6 +1,6 @@
 """Histories of single assets: daily bars, a gapless panel, growth, drawdowns and volatility."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickbeta.defaults import BASE_MONTH
@@ -12,6 +12,7 @@ from brickbeta.operators.joins import join_on_month
 from brickbeta.operators.relational import drop_incomplete
 from brickbeta.operators.returns import RETURN, month_ends, monthly_returns
 from brickbeta.operators.series import clean_prices, day_end_value, timed_quotes, with_previous
+from brickbeta.operators.skew import split_hot_keys
 from brickbeta.schemas import PRICE_COLUMNS
 
 # Day-to-day ratios of the adjustment factor: those within the first pair are rounding, those beyond the second splits.
@@ -20,11 +21,32 @@ SPLIT_RATIOS = (0.8, 1.2)
 
 
 def daily_bars(prices: DataFrame) -> DataFrame:
-    """One bar per ticker and day from its distinct quotes. Non-finite prices and negative volumes count as missing."""
-    usable = {column: finite(F.col(column)) for column in PRICE_COLUMNS}
+    """One bar per ticker and day from its distinct quotes. Non-finite prices and negative volumes count as missing.
+
+    A day's quotes are shuffled once, to the task that builds its bar. Those of a very busy day are spread over all
+    tasks instead, and only partial bars come together.
+    """
+    # Adding zero turns -0.0 into 0.0, so it does not matter which of two equal quotes is kept.
+    usable = {column: finite(F.col(column)) + 0.0 for column in PRICE_COLUMNS}
     usable["volume"] = F.when(F.col("volume") >= 0, F.col("volume"))
-    quotes = timed_quotes(prices).withColumns(usable).distinct()
-    return quotes.groupBy("ticker", F.to_date("quoted_at").alias("trade_date")).agg(
+    day = F.to_date("quoted_at")
+    ordinary, busy = split_hot_keys(timed_quotes(prices).withColumns(usable), "ticker", day)
+    return _bars(_distinct_by_day(ordinary, day)).unionByName(_bars(busy.distinct().withColumn("trade_date", day)))
+
+
+def _distinct_by_day(quotes: DataFrame, day: Column) -> DataFrame:
+    """The distinct quotes, partitioned and sorted by ticker and ``trade_date``.
+
+    The bars need that sort anyway, whereas ``distinct`` would also hold the task's quotes in two hash tables.
+    """
+    in_order = Window.partitionBy("ticker", "trade_date").orderBy(*quotes.drop("ticker").columns)
+    is_copy = F.row_number().over(in_order) > F.rank().over(in_order)
+    days = quotes.repartition("ticker", day).withColumn("trade_date", day)
+    return days.withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")
+
+
+def _bars(quotes: DataFrame) -> DataFrame:
+    return quotes.groupBy("ticker", "trade_date").agg(
         F.count("*").alias("n_quotes"),
         earliest("quoted_at", "open_price")["open_price"].alias("open_price"),
         F.max("high_price").alias("high_price"),

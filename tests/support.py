@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from brickbeta import schemas
 from brickbeta.frames import local_frame
-from brickbeta.operators import lookups, ordering, quantiles
+from brickbeta.operators import lookups, ordering, quantiles, skew
 
 NAN, INF = math.nan, math.inf
 HEADER = "Date,Adj Close,Close,High,Low,Open,Volume"
@@ -114,6 +114,8 @@ def large_data_paths(spark):
         patch.setattr(lookups, "ROWS_PER_SALT", 3)
         patch.setattr(ordering, "SINGLE_BLOCK_BYTES", 0)
         patch.setattr(quantiles, "MAX_EXACT_VALUES", 5)
+        patch.setattr(skew, "SIZE_SAMPLE", 0.5)
+        patch.setattr(skew, "HOT_KEY_ROWS", 3)
         yield
 
 
