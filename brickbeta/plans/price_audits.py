Shuffle the rows of price_quality_audit once

Symptom: price_quality_audit shuffled 263 MB for 69 MB of quotes.
Evidence: Rows were shuffled by all columns to find repeats (155 MB) and again by ticker and time to find conflicts (106 MB); neither step combined even 1% of them.
Fix: One shuffle and one sort by ticker and time now find both. An extra scan of the two key columns finds hot keys, null ones included, which still take the combining route so that no task gets one whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 427 -> 335 s, shuffle 3.02 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.80 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 1651 -> 1107 s, shuffle 18.99 -> 11.23 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.77 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 604 -> 319 MB; with hot keys, at 1 GB of input CPU 384 -> 297 s, shuffle 3.01 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.79 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -1,5 +1,7 @@
 """Profiles of the price table: coverage, faults, stale stretches and activity."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from brickbeta.functions.months import month_label, month_number, month_start
 from brickbeta.functions.numeric import finite, is_finite
 from brickbeta.operators.lookups import attach_scalars
 from brickbeta.operators.series import day_end_value, timed_quotes, with_previous
+from brickbeta.operators.skew import split_hot_keys
 from brickbeta.schemas import QUOTE_KEY, QUOTE_VALUES
 from brickbeta.storage.scratch import checkpoint
 
@@ -46,8 +49,8 @@ def history_coverage(prices: DataFrame, short: int = SHORT_HISTORY) -> DataFrame
 def quality_audit(prices: DataFrame) -> DataFrame:
     """Per ticker, null included, the numbers of missing, impossible, repeated and conflicting rows.
 
-    Rows are counted per distinct row, then per time, then per ticker. Every step combines before it shuffles, so
-    neither a busy ticker nor a flood of copies lands on one task.
+    The rows of a ticker and time are compared in one task, unless there are very many. So neither a busy ticker,
+    nor rows without a time, nor a flood of copies land on one task.
     """
     close = finite(F.col("close_price"))
     faults = {
@@ -57,6 +60,30 @@ def quality_audit(prices: DataFrame) -> DataFrame:
         "n_high_below_low": finite(F.col("high_price")) < finite(F.col("low_price")),
         "n_negative_volume": F.col("volume") < 0,
     }
+    ordinary, hot = split_hot_keys(prices.select(*QUOTE_KEY, *QUOTE_VALUES), *QUOTE_KEY)
+    counts = _counts_per_row(ordinary, close, faults).unionByName(_counts_per_time(hot, close, faults))
+    totals = (F.sum(name).alias(name) for name in ("n_rows", *faults, "n_repeats"))
+    return counts.groupBy("ticker").agg(*totals, F.count_if("has_conflict").alias("n_conflicts"))
+
+
+def _counts_per_row(prices: DataFrame, close: Column, faults: Mapping[str, Column]) -> DataFrame:
+    """What each row adds to the audit, from one shuffle and one sort. The first row of a time reports its conflict."""
+    in_order = Window.partitionBy(*QUOTE_KEY).orderBy(*QUOTE_VALUES)
+    same_time = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    row_no = F.row_number().over(in_order)
+    closes_differ = F.min(close).over(same_time) < F.max(close).over(same_time)
+    # The window's own shuffle would carry the finite close as a further column.
+    return prices.repartition(*QUOTE_KEY).select(
+        "ticker",
+        F.lit(1).alias("n_rows"),
+        *(F.when(fault, 1).otherwise(0).alias(name) for name, fault in faults.items()),
+        (row_no > F.rank().over(in_order)).cast("int").alias("n_repeats"),
+        (F.col("quoted_at").isNotNull() & (row_no == 1) & closes_differ).alias("has_conflict"),
+    )
+
+
+def _counts_per_time(prices: DataFrame, close: Column, faults: Mapping[str, Column]) -> DataFrame:
+    """What each ticker and time adds to the audit. Both steps combine before they shuffle, which suits hot keys."""
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -68,8 +95,7 @@ def quality_audit(prices: DataFrame) -> DataFrame:
         F.sum(F.col("count") - 1).alias("n_repeats"),
         (F.col("quoted_at").isNotNull() & (F.min(close) < F.max(close))).alias("has_conflict"),
     )
-    totals = (F.sum(name).alias(name) for name in ("n_rows", *faults, "n_repeats"))
-    return times.groupBy("ticker").agg(*totals, F.count_if("has_conflict").alias("n_conflicts"))
+    return times.drop("quoted_at")
 
 
 def delivery_agreement(pooled: DataFrame, prices: DataFrame, tolerance: float = 1e-6) -> DataFrame:

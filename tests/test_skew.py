@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from brickbeta import schemas
 from brickbeta.operators import skew
 from brickbeta.plans.asset_history import daily_bars
+from brickbeta.plans.price_audits import quality_audit
 from brickbeta.sources.tables import Tables
 from tests.support import INF, NAN, assert_rows, day, frame, moment, plan_of, quote
 
@@ -64,3 +65,33 @@ def test_a_bar_takes_negative_zero_for_zero(spark, any_route):
     (bar,) = daily_bars(frame(spark, [quote("A", "2000-01-03", p) for p in (-0.0, 0.0)], schemas.PRICES)).collect()
     assert bar.n_quotes == 1
     assert [math.copysign(1, price) for price in bar[3:7]] == [1] * 4
+
+
+def test_the_audit_shuffles_ordinary_rows_once_and_then_only_totals(spark, sample_tables):
+    plan = executed_plan(quality_audit(Tables(spark, sample_tables).prices))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+", "", plan))
+    assert shuffles == ["ticker", "ticker, quoted_at"]
+    assert plan.count("Sort [") == plan.count("FileScan") == 1
+    assert not re.search(r"keys=\[[^]]*quoted_at", plan)
+
+
+def test_the_audit_of_odd_rows_is_the_same_on_any_route(spark, any_route):
+    closes = {
+        ("A", "2000-01-03"): [NAN, NAN, None, None, INF, 1],
+        ("A", "2000-01-04"): [3, 1, 2, 1, -INF],
+        ("A", "2000-01-05"): [0.0, -0.0],
+        ("A", None): [1, 2, 2],
+        ("", "2000-01-03"): [-1],
+        (None, "2000-01-03"): [1, 2],
+        (None, None): [1, 1, 2],
+    }
+    rows = [quote(*key, close) for key, values in closes.items() for close in values]
+    rows += [("a", moment("2000-01-03"), 1.0, 1.0, 1.0, 2.0, 1.0, volume) for volume in (-1, -2, None)]
+    expected = [
+        ("A", 16, 3, 6, 2, 0, 0, 5, 1),
+        ("", 1, 0, 0, 1, 0, 0, 0, 0),
+        (None, 5, 3, 0, 0, 0, 0, 1, 1),
+        ("a", 3, 0, 0, 0, 3, 2, 0, 0),
+    ]
+    assert_rows(quality_audit(frame(spark, rows, schemas.PRICES)), expected)
+    assert_rows(quality_audit(frame(spark, [], schemas.PRICES)), [])
